@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payfold.operators.ranking import broadcast_if_small, exact_median, number_within_groups
+from payfold.operators.ranking import exact_median, number_within_groups
 
 BY_PERIOD = ("period",)
 
@@ -149,7 +149,8 @@ def filter_experience(df: DataFrame, lo: float | None = None, hi: float | None =
     if lo is not None and hi is not None:
         return df.where(x.between(lo, hi))
     b = bounds if bounds is not None else experience_bounds(df, by, column)
-    b = broadcast_if_small(b.select(*by, F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
+    # One row per period: bounded by the number of months, so always broadcast.
+    b = F.broadcast(b.select(*by, F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
     low = F.lit(lo) if lo is not None else F.col("_lo")
     high = F.lit(hi) if hi is not None else F.col("_hi")
     return df.join(b, list(by), "inner").where(x.between(low, high)).drop("_lo", "_hi")

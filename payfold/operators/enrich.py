@@ -2,9 +2,11 @@
 promotions and grade levels.
 
 Every merge of the pay pipeline is a left outer equi-join, and missing IDs match each other
-(through the ``_ek`` key). Lookup tables that are small by nature (rates, grade levels) are
-broadcast after a row count proves them small; employee-level tables are joined on
-``(period, _ek)``, the partitioning their dedup window already produced.
+(through the ``_ek`` key). Lookup tables read from small files (rates, grade levels) are
+broadcast by the planner, which checks their size estimate against the broadcast threshold
+and falls back to a shuffle join beyond it (adaptive execution re-checks the real size);
+employee-level tables are joined on ``(period, _ek)``, the partitioning their dedup window
+already produced.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from payfold.functions import employee_key, serial_to_date
 from payfold.operators.populations import KEY, first_rows, last_rows
-from payfold.operators.ranking import broadcast_if_small, top_row
+from payfold.operators.ranking import top_row
 from payfold.schemas import ROSTER_ATTRIBUTES
 
 
@@ -52,8 +54,7 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str = "ctc",
     When the amount is null or the currency has no rate, both are null. Product of a
     ``decimal(18,4)`` amount and a ``decimal(19,10)`` rate is an exact ``decimal(38,14)``.
     """
-    r = broadcast_if_small(rates.select(F.col("currency").alias("_fx_currency"),
-                                        F.col("rate").alias("_fx_rate")))
+    r = rates.select(F.col("currency").alias("_fx_currency"), F.col("rate").alias("_fx_rate"))
     joined = df.join(r, F.col(currency) == F.col("_fx_currency"), "left")
     ok = F.col(amount).isNotNull() & F.col("_fx_rate").isNotNull()
     return joined.withColumns({
@@ -133,7 +134,6 @@ def attach_level(df: DataFrame, grade_levels: DataFrame, grade: str = "grade") -
     listed twice yields two rows; no match keeps the row once with a null level. Only the
     lookup's ``grade`` and ``level`` columns are read.
     """
-    lk = broadcast_if_small(grade_levels.select(F.col("grade").alias("_lk_grade"),
-                                                F.col("level").alias("_lk_level")))
+    lk = grade_levels.select(F.col("grade").alias("_lk_grade"), F.col("level").alias("_lk_level"))
     return (df.join(lk, F.col(grade).eqNullSafe(F.col("_lk_grade")), "left")
             .withColumnRenamed("_lk_level", "level").drop("_lk_grade"))

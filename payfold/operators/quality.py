@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payfold.operators.ranking import broadcast_if_small
 
 MONEY_COLUMNS = ("ctc", "base_pay", "pf", "gratuity", "superannuation", "variable_pay",
                  "retention_bonus", "other_benefits")
@@ -44,8 +43,9 @@ def duplicate_ids(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def known_currencies(rates: DataFrame) -> DataFrame:
-    """Currencies with a rate, broadcast when counted small (one row per currency)."""
-    return broadcast_if_small(rates.select(F.col("currency").alias("_rc")).distinct())
+    """Currencies with a rate (one row per currency; the planner broadcasts it when its
+    size estimate is under the broadcast threshold)."""
+    return rates.select(F.col("currency").alias("_rc")).distinct()
 
 
 def with_rate_flag(df: DataFrame, known: DataFrame, currency: str = "currency") -> DataFrame:
@@ -97,9 +97,8 @@ def roster_gaps(feeds: Mapping[str, DataFrame], roster: DataFrame) -> DataFrame:
 def grade_level_gaps(employees: DataFrame, grade_levels: DataFrame) -> DataFrame:
     """Grades per period that the lookup cannot map: no lookup row ('unmapped') or only
     rows with a null level ('blank level'). ``employees`` counts rows of ``employees``."""
-    lk = broadcast_if_small(grade_levels.where(F.col("grade").isNotNull())
-                            .groupBy("grade")
-                            .agg(F.max(F.col("level").isNotNull()).alias("_leveled")))
+    lk = (grade_levels.where(F.col("grade").isNotNull()).groupBy("grade")
+          .agg(F.max(F.col("level").isNotNull()).alias("_leveled")))
     per = employees.where(F.col("grade").isNotNull()).groupBy("period", "grade") \
         .agg(F.count(F.lit(1)).alias("employees"))
     joined = per.join(lk, "grade", "left").where(~F.coalesce(F.col("_leveled"), F.lit(False)))

@@ -66,20 +66,28 @@ ss AS (
          coalesce(s.bu_code, '') || ' / ' || coalesce(s.bu_name, '') AS label
   FROM {_current('salary_feed')} s LEFT JOIN rates r ON s.currency = r.currency)"""
 
-POPULATION = f"""pop AS (
-  SELECT period, employee_id, 'Active' AS source, 1 AS rnk, row_seq, currency, ctc, country
-    FROM {_current('salary_feed')}
-  UNION ALL SELECT period, employee_id, 'HostCountry', 2, row_seq, currency, ctc, country
-    FROM {_current('host_feed')}
+def _population(salary_extra: str = "NULL", host_extra: str = "NULL",
+                overseas_extra: str = "NULL", retainer_extra: str = "NULL") -> str:
+    """Current rows of the four pay feeds stacked (``pop``) and the precedence winners
+    (``win``); ``extra`` carries one more per-source expression."""
+    return f"""pop AS (
+  SELECT period, employee_id, 'Active' AS source, 1 AS rnk, row_seq, currency, ctc, country,
+         {salary_extra} AS extra FROM {_current('salary_feed')}
+  UNION ALL SELECT period, employee_id, 'HostCountry', 2, row_seq, currency, ctc, country,
+         {host_extra} FROM {_current('host_feed')}
   UNION ALL SELECT period, employee_id, 'OverseasCompensation', 3, row_seq, currency, ctc,
-    country FROM {_current('overseas_feed')}
+         country, {overseas_extra} FROM {_current('overseas_feed')}
   UNION ALL SELECT period, {_normalized_id('raw_id')}, 'Retainers', 4, row_seq, currency,
-    {_annual_fee('fee', 'fee_frequency')}, NULL FROM {_current('retainer_feed')}),
+         {_annual_fee('fee', 'fee_frequency')}, NULL, {retainer_extra}
+    FROM {_current('retainer_feed')}),
 win AS (
   SELECT * FROM pop
   QUALIFY row_number() OVER (PARTITION BY period, employee_id
                              ORDER BY rnk DESC, row_seq DESC) = 1)"""
 
+
+POPULATION = _population()
+
 ROSTER_FIRST = f"""rf AS (
   SELECT * FROM {_current('roster')}
   QUALIFY row_number() OVER (PARTITION BY period, employee_id ORDER BY row_seq) = 1)"""
@@ -286,3 +294,224 @@ SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value)
 FROM v"""
 
 SALARY_CURRENT_PERIOD = f"""SELECT * FROM {_current('salary_feed')} WHERE period = '2025-06'"""
+
+_PAY_IDS = f"""ids AS (
+  SELECT 'salary_feed' AS feed, period, employee_id, row_seq, currency, ctc
+    FROM {_current('salary_feed')}
+  UNION ALL SELECT 'host_feed', period, employee_id, row_seq, currency, ctc
+    FROM {_current('host_feed')}
+  UNION ALL SELECT 'overseas_feed', period, employee_id, row_seq, currency, ctc
+    FROM {_current('overseas_feed')}
+  UNION ALL SELECT 'retainer_feed', period, {_normalized_id('raw_id')}, row_seq, currency,
+    {_annual_fee('fee', 'fee_frequency')} FROM {_current('retainer_feed')})"""
+
+DUPLICATE_EMPLOYEE_ROWS = f"""WITH {_PAY_IDS},
+all5 AS (SELECT feed, period, employee_id, row_seq FROM ids
+         UNION ALL SELECT 'roster', period, employee_id, row_seq FROM {_current('roster')})
+SELECT feed, period, employee_id, count(*) AS rows, count(DISTINCT row_seq) AS distinct_rows
+FROM all5 WHERE employee_id IS NOT NULL
+GROUP BY feed, period, employee_id HAVING count(*) >= 2"""
+
+FEED_QUALITY = f"""WITH {RATES}, {_PAY_IDS},
+n AS (SELECT feed, period, employee_id, count(*) OVER (PARTITION BY feed, period, employee_id) AS k,
+             ctc, currency FROM ids)
+SELECT feed, period, count(*) AS rows, count_if(employee_id IS NULL) AS null_id,
+       count_if(ctc IS NULL) AS null_ctc,
+       count_if(currency IS NULL OR currency NOT IN (SELECT currency FROM rates)) AS no_rate,
+       count_if(employee_id IS NOT NULL AND k > 1) AS duplicate_id
+FROM n GROUP BY feed, period"""
+
+ROSTER_COVERAGE_GAPS = f"""WITH {_PAY_IDS},
+r AS (SELECT DISTINCT period, employee_id FROM {_current('roster')} WHERE employee_id IS NOT NULL)
+SELECT i.feed, i.period, i.employee_id, count(*) AS rows
+FROM ids i
+WHERE i.feed <> 'retainer_feed' AND i.employee_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.period = i.period AND r.employee_id = i.employee_id)
+GROUP BY i.feed, i.period, i.employee_id"""
+
+MISSING_FX_CURRENCIES = f"""WITH {RATES}, {_PAY_IDS}
+SELECT currency, count(*) AS rows, list_sort(list(DISTINCT feed)) AS feeds
+FROM ids WHERE currency IS NOT NULL AND currency NOT IN (SELECT currency FROM rates)
+GROUP BY currency"""
+
+SALARY_QUARANTINE = f"""WITH {RATES}
+SELECT row_seq, period,
+  list_filter([CASE WHEN employee_id IS NULL THEN 'null_id' END,
+               CASE WHEN ctc IS NULL THEN 'null_ctc' END,
+               CASE WHEN currency IS NULL OR currency NOT IN (SELECT currency FROM rates)
+                    THEN 'no_rate' END,
+               CASE WHEN ctc < 0 OR base_pay < 0 OR pf < 0 OR gratuity < 0 OR superannuation < 0
+                      OR variable_pay < 0 OR retention_bonus < 0 OR other_benefits < 0
+                    THEN 'negative_amount' END], lambda x: x IS NOT NULL) AS reasons,
+  len(list_filter([CASE WHEN employee_id IS NULL THEN 'null_id' END,
+               CASE WHEN ctc IS NULL THEN 'null_ctc' END,
+               CASE WHEN currency IS NULL OR currency NOT IN (SELECT currency FROM rates)
+                    THEN 'no_rate' END,
+               CASE WHEN ctc < 0 OR base_pay < 0 OR pf < 0 OR gratuity < 0 OR superannuation < 0
+                      OR variable_pay < 0 OR retention_bonus < 0 OR other_benefits < 0
+                    THEN 'negative_amount' END], lambda x: x IS NOT NULL)) > 0 AS quarantined
+FROM {_current('salary_feed')}"""
+
+_UPLOADS = """up AS (
+  SELECT 'salary_feed' AS feed, period, uploaded_at, count(*) AS rows FROM salary_feed GROUP BY ALL
+  UNION ALL SELECT 'roster', period, uploaded_at, count(*) FROM roster GROUP BY ALL
+  UNION ALL SELECT 'host_feed', period, uploaded_at, count(*) FROM host_feed GROUP BY ALL
+  UNION ALL SELECT 'overseas_feed', period, uploaded_at, count(*) FROM overseas_feed GROUP BY ALL
+  UNION ALL SELECT 'retainer_feed', period, uploaded_at, count(*) FROM retainer_feed GROUP BY ALL
+  UNION ALL SELECT 'promotions', period, uploaded_at, count(*) FROM promotions GROUP BY ALL
+  UNION ALL SELECT 'increments', period, uploaded_at, count(*) FROM increments GROUP BY ALL)"""
+
+LATE_UPLOADS = f"""WITH {_UPLOADS}
+SELECT feed, period, uploaded_at, rows,
+  CAST(floor(epoch_us(uploaded_at - (CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH)::TIMESTAMP)
+             / 86400000000.0) AS INTEGER) AS days_late,
+  CAST(row_number() OVER (PARTITION BY feed, period ORDER BY uploaded_at) AS INTEGER) AS sequence
+FROM up"""
+
+PERIOD_READINESS = f"""WITH {_UPLOADS}
+SELECT period, bool_or(feed = 'salary_feed') AS has_salary, bool_or(feed = 'roster') AS has_roster,
+  bool_or(feed = 'host_feed') AS has_host, bool_or(feed = 'overseas_feed') AS has_overseas,
+  bool_or(feed = 'retainer_feed') AS has_retainers, bool_or(feed = 'promotions') AS has_promotions,
+  bool_or(feed = 'increments') AS has_increments,
+  bool_or(feed = 'salary_feed') AND bool_or(feed = 'roster') AND bool_or(feed = 'host_feed')
+    AND bool_or(feed = 'overseas_feed') AS ready,
+  count(*) AS uploads
+FROM up GROUP BY period"""
+
+PERIODS_TO_REBUILD = f"""WITH {_UPLOADS}
+SELECT period,
+       list_sort(list(DISTINCT feed) FILTER (WHERE uploaded_at > TIMESTAMPTZ '2025-12-31 00:00:00+00'))
+         AS changed_feeds,
+       bool_or(feed = 'salary_feed') AND bool_or(feed = 'roster') AND bool_or(feed = 'host_feed')
+         AND bool_or(feed = 'overseas_feed') AS ready
+FROM up GROUP BY period
+HAVING bool_or(uploaded_at > TIMESTAMPTZ '2025-12-31 00:00:00+00')"""
+
+JOINERS_AND_LEAVERS = f"""WITH {POPULATION},
+m AS (SELECT DISTINCT period, employee_id FROM win WHERE employee_id IS NOT NULL),
+months AS (SELECT strftime(d, '%Y-%m') AS period FROM range(
+    (SELECT CAST(min(period) || '-01' AS DATE) FROM pop) + INTERVAL 1 MONTH,
+    (SELECT CAST(max(period) || '-01' AS DATE) FROM pop) + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(d)),
+prev AS (SELECT strftime(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS period,
+                employee_id FROM m)
+SELECT period, employee_id, 'joined' AS change FROM m
+WHERE period IN (SELECT period FROM months)
+  AND NOT EXISTS (SELECT 1 FROM prev p WHERE p.period = m.period AND p.employee_id = m.employee_id)
+UNION ALL
+SELECT period, employee_id, 'left' FROM prev
+WHERE period IN (SELECT period FROM months)
+  AND NOT EXISTS (SELECT 1 FROM m WHERE m.period = prev.period AND m.employee_id = prev.employee_id)"""
+
+SALARY_COST_MONTH_OVER_MONTH = f"""WITH l AS (
+  SELECT period, employee_id, ctc FROM {_current('salary_feed')} WHERE employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY period, employee_id ORDER BY row_seq DESC) = 1)
+SELECT a.period, a.employee_id, a.ctc, b.ctc AS prev_ctc, (a.ctc - b.ctc)::DECIMAL(19,4) AS change
+FROM l a LEFT JOIN l b ON a.employee_id = b.employee_id
+  AND b.period = strftime(CAST(a.period || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+SALARY_RESTATEMENTS = """WITH u AS (
+  SELECT period, uploaded_at, row_number() OVER (PARTITION BY period ORDER BY uploaded_at DESC) AS k
+  FROM (SELECT DISTINCT period, uploaded_at FROM salary_feed)),
+e AS (SELECT s.period, u.k, s.employee_id, s.ctc FROM salary_feed s
+      JOIN u ON s.period = u.period AND s.uploaded_at = u.uploaded_at
+      WHERE u.k <= 2 AND s.employee_id IS NOT NULL
+        AND s.period IN (SELECT period FROM u WHERE k = 2)
+      QUALIFY row_number() OVER (PARTITION BY s.period, u.k, s.employee_id ORDER BY s.row_seq DESC) = 1),
+n AS (SELECT * FROM e WHERE k = 1), o AS (SELECT * FROM e WHERE k = 2)
+SELECT coalesce(n.period, o.period) AS period, coalesce(n.employee_id, o.employee_id) AS employee_id,
+  CASE WHEN o.employee_id IS NULL THEN 'added' WHEN n.employee_id IS NULL THEN 'removed'
+       ELSE 'changed' END AS change, o.ctc AS old_ctc, n.ctc AS new_ctc
+FROM n FULL OUTER JOIN o ON n.period = o.period AND n.employee_id = o.employee_id
+WHERE o.employee_id IS NULL OR n.employee_id IS NULL OR o.ctc IS DISTINCT FROM n.ctc"""
+
+EMPLOYEE_CURRENT_ATTRIBUTES = f"""WITH {ROSTER_FIRST}
+SELECT employee_id, period AS last_period, work_site, grade, bu_code, country, experience
+FROM rf WHERE employee_id IS NOT NULL AND employee_id <> 9999999
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY period DESC) = 1"""
+
+EMPLOYEE_ATTRIBUTE_HISTORY = f"""WITH {ROSTER_FIRST},
+s AS (SELECT employee_id, period, grade, bu_code, country,
+        date_diff('month', DATE '2000-01-01', CAST(period || '-01' AS DATE)) AS m
+      FROM rf WHERE employee_id IS NOT NULL AND employee_id <> 9999999),
+f AS (SELECT *, CASE WHEN lag(m) OVER w = m - 1
+                      AND lag(grade) OVER w IS NOT DISTINCT FROM grade
+                      AND lag(bu_code) OVER w IS NOT DISTINCT FROM bu_code
+                      AND lag(country) OVER w IS NOT DISTINCT FROM country THEN 0 ELSE 1 END AS st
+      FROM s WINDOW w AS (PARTITION BY employee_id ORDER BY m)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY employee_id ORDER BY m) AS v FROM f),
+ver AS (SELECT employee_id, min(period) AS valid_from, max(period) AS valid_to,
+               any_value(grade) AS grade, any_value(bu_code) AS bu_code, any_value(country) AS country
+        FROM g GROUP BY employee_id, v)
+SELECT *, valid_to = max(valid_to) OVER (PARTITION BY employee_id) AS is_current FROM ver"""
+
+_SHEETS = """sr AS (SELECT DISTINCT ON (file_name, sheet_row) * FROM sheet_rows),
+hr AS (SELECT file_name, CASE WHEN starts_with(file_name, 'HostCountry') THEN 1 ELSE 2 END AS h
+       FROM (SELECT DISTINCT file_name FROM sr)),
+heads AS (
+  SELECT sr.file_name, CAST(i - 1 AS INTEGER) AS column_index,
+         regexp_replace(sr.cells[i], '^[\\s\\x0b]+|[\\s\\x0b]+$', '', 'g') AS column_name
+  FROM sr JOIN hr ON sr.file_name = hr.file_name AND sr.sheet_row = hr.h,
+       range(1, len(sr.cells) + 1) t(i)
+  WHERE sr.cells[i] IS NOT NULL
+    AND regexp_replace(sr.cells[i], '^[\\s\\x0b]+|[\\s\\x0b]+$', '', 'g') <> ''),
+cells AS (
+  SELECT sr.file_name, sr.sheet_row, CAST(i - 1 AS INTEGER) AS column_index, sr.cells[i] AS value
+  FROM sr JOIN hr ON sr.file_name = hr.file_name AND sr.sheet_row > hr.h,
+       range(1, len(sr.cells) + 1) t(i)
+  WHERE sr.cells[i] IS NOT NULL
+    AND regexp_replace(sr.cells[i], '^[\\s\\x0b]+|[\\s\\x0b]+$', '', 'g')
+        NOT IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan'))"""
+
+WORKBOOK_CELLS = f"""WITH {_SHEETS}
+SELECT c.file_name, c.sheet_row, c.column_index, h.column_name, c.value
+FROM cells c JOIN heads h ON c.file_name = h.file_name AND c.column_index = h.column_index"""
+
+WORKBOOK_HEADER_CHECK = f"""WITH {_SHEETS},
+f AS (SELECT DISTINCT file_name FROM sheet_rows),
+n AS (SELECT f.file_name, split_part(f.file_name, '_', 1) AS kind,
+             coalesce(list(h.column_name) FILTER (WHERE h.column_name IS NOT NULL), []) AS names
+      FROM f LEFT JOIN heads h ON f.file_name = h.file_name GROUP BY f.file_name),
+m AS (SELECT file_name, kind,
+        list_sort(CASE WHEN kind = 'HostCountry' THEN
+          list_filter(['PS Number', 'Name', 'Current Category', 'Company Code', 'Base BU',
+                       'Business Unit', 'Country', 'Assignment CTC', 'Currency', 'VC'],
+                      lambda x: NOT list_contains(names, x))
+          WHEN kind = 'Retainers' AND NOT list_has_any(names, ['PS_Number', 'P. S. Number',
+               'PS Number', 'P.S. Number', 'P. S. No', 'PS No']) THEN ['ID']
+          ELSE [] END) AS missing_columns FROM n)
+SELECT file_name, kind, missing_columns, len(missing_columns) = 0 AS accepted FROM m"""
+
+_MONTHS = ("CASE lower(split_part(file_name, '_', 2)) " + " ".join(
+    f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(
+        ["january", "february", "march", "april", "may", "june", "july", "august",
+         "september", "october", "november", "december"], 1)) + " END")
+_PERIOD = (f"(CASE WHEN regexp_full_match(split_part(file_name, '_', 3), '[0-9]{{4}}') "
+           f"AND {_MONTHS} IS NOT NULL THEN split_part(file_name, '_', 3) || '-' || {_MONTHS} END)")
+
+WORKBOOK_PERIODS = f"SELECT DISTINCT file_name, {_PERIOD} AS period FROM sheet_rows"
+
+RETAINER_WORKBOOK_ROWS = f"""WITH {_SHEETS},
+idc AS (SELECT file_name, CASE
+          WHEN list_contains(list(column_name), 'PS_Number') THEN 'PS_Number'
+          WHEN list_contains(list(column_name), 'P. S. Number') THEN 'P. S. Number'
+          WHEN list_contains(list(column_name), 'PS Number') THEN 'PS Number'
+          WHEN list_contains(list(column_name), 'P.S. Number') THEN 'P.S. Number'
+          WHEN list_contains(list(column_name), 'P. S. No') THEN 'P. S. No'
+          WHEN list_contains(list(column_name), 'PS No') THEN 'PS No' END AS id_col
+        FROM heads GROUP BY file_name),
+named AS (SELECT c.file_name, c.sheet_row, c.column_index, h.column_name, c.value
+          FROM cells c JOIN heads h ON c.file_name = h.file_name AND c.column_index = h.column_index
+          WHERE starts_with(c.file_name, 'Retainers')),
+r AS (SELECT n.file_name, n.sheet_row,
+        arg_min(n.value, n.column_index) FILTER (WHERE n.column_name = i.id_col) AS raw_id,
+        arg_min(n.value, n.column_index) FILTER (WHERE n.column_name = 'Currency') AS currency,
+        arg_min(n.value, n.column_index) FILTER (WHERE n.column_name = 'Frequency Service Fee')
+          AS fee_frequency,
+        arg_min(n.value, n.column_index) FILTER (WHERE n.column_name = 'Service Fee') AS fee
+      FROM named n LEFT JOIN idc i ON n.file_name = i.file_name GROUP BY n.file_name, n.sheet_row)
+SELECT file_name, sheet_row, {_PERIOD} AS period, {_normalized_id('raw_id')} AS employee_id,
+       currency, fee_frequency, {_decimal_text('fee')} AS fee_amount
+FROM r"""
+
+VARIABLE_PAY_BY_SOURCE = f"""WITH {_population("coalesce(variable_pay, 0)", "vc", "NULL", "NULL")}
+SELECT period, employee_id, source, extra::DECIMAL(18,4) AS variable_pay FROM win"""
