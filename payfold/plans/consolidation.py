@@ -243,3 +243,8 @@ def fee_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Typed retainer fees read as numbers, unparsable ones null."""
     return read_table(spark, root, "retainer_feed") \
         .select("row_seq", parse_decimal_text("fee").alias("fee_amount"))
+
+
+def fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed US-dollar rate per source currency."""
+    return load_rates(spark, root)

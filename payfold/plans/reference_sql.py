@@ -515,3 +515,87 @@ FROM r"""
 
 VARIABLE_PAY_BY_SOURCE = f"""WITH {_population("coalesce(variable_pay, 0)", "vc", "NULL", "NULL")}
 SELECT period, employee_id, source, extra::DECIMAL(18,4) AS variable_pay FROM win"""
+
+USD_RATES = f"""WITH {RATES} SELECT currency, rate FROM rates"""
+
+_WINNER_PAY = _population(
+    "{'fixed': coalesce(base_pay, 0), 'retirals': 12 * (coalesce(pf, 0) + coalesce(gratuity, 0)"
+    " + coalesce(superannuation, 0)), 'variable': coalesce(variable_pay, 0),"
+    " 'retention': coalesce(retention_bonus, 0), 'other': other_benefits,"
+    " 'total': coalesce(base_pay, 0) + 12 * (coalesce(pf, 0) + coalesce(gratuity, 0)"
+    " + coalesce(superannuation, 0)) + coalesce(variable_pay, 0) + coalesce(retention_bonus, 0)}",
+    "{'fixed': ctc - vc, 'retirals': NULL, 'variable': vc, 'retention': NULL, 'other': NULL,"
+    " 'total': ctc + vc}",
+    "{'fixed': fixed_pay, 'retirals': NULL, 'variable': NULL, 'retention': retention_bonus,"
+    " 'other': NULL, 'total': fixed_pay + variable_comp + retention_bonus + social_security}",
+    "{'fixed': fixed_pay, 'retirals': retirals, 'variable': NULL, 'retention': retention_bonus,"
+    " 'other': other_benefits, 'total': total_pay}")
+
+CONSOLIDATED_PAY = f"""WITH {RATES}, {_WINNER_PAY}
+SELECT w.period, w.employee_id, w.source, w.currency, w.ctc,
+  w.extra.fixed::DECIMAL(18,4) AS fixed_pay, w.extra.retirals::DECIMAL(18,4) AS retirals,
+  w.extra.variable::DECIMAL(18,4) AS variable_pay, w.extra.retention::DECIMAL(18,4) AS retention_bonus,
+  w.extra.other::DECIMAL(18,4) AS other_benefits, w.extra.total::DECIMAL(18,4) AS total_pay,
+  CASE WHEN w.ctc IS NOT NULL THEN r.rate END AS fx_rate,
+  CASE WHEN w.ctc IS NOT NULL THEN w.ctc * r.rate END AS ctc_usd
+FROM win w LEFT JOIN rates r ON w.currency = r.currency"""
+
+_WINNER_ATTRS = _population(
+    "{'gender': gender, 'job_family': job_family, 'company_code': company_code, 'grade': grade,"
+    " 'bu_name': bu_name, 'bu_code': bu_code}",
+    "{'gender': NULL, 'job_family': NULL, 'company_code': company_code, 'grade': NULL,"
+    " 'bu_name': bu_name, 'bu_code': NULL}",
+    "{'gender': NULL, 'job_family': NULL, 'company_code': company_code, 'grade': NULL,"
+    " 'bu_name': bu_name, 'bu_code': bu_code}",
+    "{'gender': NULL, 'job_family': NULL, 'company_code': NULL, 'grade': NULL,"
+    " 'bu_name': NULL, 'bu_code': NULL}")
+
+CONSOLIDATED_ATTRIBUTES = f"""WITH {_WINNER_ATTRS}, {ROSTER_FIRST},
+a AS (SELECT w.period, w.employee_id, r.work_site,
+        coalesce(w.extra.gender, r.gender) AS gender,
+        coalesce(w.extra.job_family, r.job_family) AS job_family,
+        coalesce(w.extra.company_code, r.company_code) AS company_code,
+        coalesce(w.country, r.country) AS country, coalesce(w.extra.grade, r.grade) AS grade,
+        coalesce(w.extra.bu_name, r.bu_name) AS bu_name,
+        coalesce(w.extra.bu_code, r.bu_code) AS bu_code, r.experience
+      FROM win w LEFT JOIN rf r
+        ON w.period = r.period AND w.employee_id IS NOT DISTINCT FROM r.employee_id)
+SELECT *, coalesce(bu_code, '') || ' / ' || coalesce(bu_name, '') AS bu_label FROM a"""
+
+COUNTRY_BY_SOURCE = f"""WITH {POPULATION}, {ROSTER_FIRST},
+c AS (SELECT w.period, coalesce(w.country, r.country) AS country, w.source
+      FROM win w LEFT JOIN rf r
+        ON w.period = r.period AND w.employee_id IS NOT DISTINCT FROM r.employee_id)
+SELECT period, country, count_if(source = 'Active') AS active,
+       count_if(source = 'HostCountry') AS host_country,
+       count_if(source = 'OverseasCompensation') AS overseas_compensation,
+       count_if(source = 'Retainers') AS retainers
+FROM c GROUP BY period, country"""
+
+EMPLOYEE_LATEST_PROMOTION = f"""WITH {POPULATION},
+p AS (SELECT period, employee_id, row_seq, promotion_grade, {_SERIAL_DATE} AS promotion_date
+      FROM {_current('promotions')}
+      QUALIFY row_number() OVER (PARTITION BY period, employee_id
+                                 ORDER BY promotion_date DESC NULLS LAST, row_seq) = 1),
+s AS (SELECT period, employee_id, grade FROM {_current('salary_feed')}
+      QUALIFY row_number() OVER (PARTITION BY period, employee_id ORDER BY row_seq DESC) = 1)
+SELECT w.period, w.employee_id, p.row_seq AS promotion_row_seq, p.promotion_date,
+       CASE WHEN p.row_seq IS NULL THEN NULL
+            WHEN p.promotion_grade IS NULL OR p.promotion_grade = '' THEN s.grade
+            ELSE p.promotion_grade END AS promotion_grade
+FROM win w
+LEFT JOIN p ON w.period = p.period AND w.employee_id IS NOT DISTINCT FROM p.employee_id
+LEFT JOIN s ON w.period = s.period AND w.employee_id IS NOT DISTINCT FROM s.employee_id"""
+
+SUMMARY_ROW_SET = f"""WITH {_WINNER_ATTRS}, {ROSTER_FIRST},
+g AS (SELECT w.period, w.employee_id, coalesce(w.extra.grade, r.grade) AS grade
+      FROM win w LEFT JOIN rf r
+        ON w.period = r.period AND w.employee_id IS NOT DISTINCT FROM r.employee_id),
+pr AS ({PROMOTION_GRADE_FILL}),
+pd AS (SELECT row_seq, {_SERIAL_DATE} AS promotion_date FROM {_current('promotions')})
+SELECT g.period, g.employee_id, pr.row_seq AS promotion_row_seq, pr.salary_row_seq,
+       pr.promotion_grade, pd.promotion_date, lv.level
+FROM g
+LEFT JOIN pr ON g.period = pr.period AND g.employee_id IS NOT DISTINCT FROM pr.employee_id
+LEFT JOIN pd ON pr.row_seq = pd.row_seq
+LEFT JOIN grade_levels lv ON g.grade IS NOT DISTINCT FROM lv.grade"""
