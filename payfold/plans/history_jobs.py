@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from payfold.operators.analytics import approx_distinct
 from payfold.operators.history import (PLACEHOLDER_ID, merge_history, month_over_month,
@@ -17,24 +18,20 @@ from payfold.session import work_dir
 from payfold.sources.tables import FeedSet, read_table
 
 
-def _consolidated_ids(spark: SparkSession, root: str) -> DataFrame:
-    fs = FeedSet(spark, root)
-    fs.resolve(PAY_FEEDS)
-    win = resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
-    return win.select("period", "employee_id")
-
-
 def joiners_and_leavers(spark: SparkSession, root: str, first: str | None = None,
                         last: str | None = None) -> DataFrame:
     """Employees joining or leaving the consolidated population month over month.
 
     The months run from ``first`` to ``last``; by default from the earliest to the latest
-    period of the current pay feeds.
+    period with current pay rows, read from the upload index rather than the rows.
     """
-    pop = _consolidated_ids(spark, root)
-    if first is None or last is None:
-        lo, hi = pop.agg(F.min("period"), F.max("period")).first()
-        first, last = first or lo, last or hi
+    fs = FeedSet(spark, root)
+    fs.resolve(PAY_FEEDS)
+    periods = sorted({p for n in PAY_FEEDS for p in fs.latest(n)})
+    first = first or (periods[0] if periods else None)
+    last = last or (periods[-1] if periods else None)
+    win = resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
+    pop = win.select("period", "employee_id")
     if first is None:
         return pop.select("period", "employee_id", F.lit(None).cast("string").alias("change")) \
             .where(F.lit(False))
@@ -119,7 +116,7 @@ def _read_optional(spark: SparkSession, pointer: str) -> DataFrame | None:
     """The table version a pointer file names, or None when nothing is stored yet."""
     try:
         row = spark.read.text(pointer).first()
-    except Exception:
+    except AnalysisException:  # no pointer yet: nothing stored
         return None
     return spark.read.parquet(row.value) if row else None
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payfold.operators.quality import quarantine_reasons
 from payfold.sources.fx import read_fx_rates
 from payfold.sources.tables import FeedSet, read_table, table_path
 
@@ -39,20 +41,30 @@ def load_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, root: str, feeds: FeedSet | None = None,
-                optional: bool = True) -> PayInputs:
-    """Current feeds under ``root``; with ``optional=False`` only the four required ones."""
+                optional: bool = True, drop_quarantined: bool = False) -> PayInputs:
+    """Current feeds under ``root``; with ``optional=False`` only the four required ones.
+
+    With ``drop_quarantined`` the salary feed keeps only rows without a quarantine reason
+    (missing ID or cost, no rate, negative amount).
+    """
     fs = feeds or FeedSet(spark, root)
     names = ["salary_feed", "roster", "host_feed", "overseas_feed"]
     if optional:
         names += ["retainer_feed", "promotions", "increments"]
     fs.resolve(names)
     get = fs.current
-    return PayInputs(
-        salary=get("salary_feed"), roster=get("roster"), host=get("host_feed"),
+    rates = load_rates(spark, root)
+    salary = get("salary_feed")
+    if drop_quarantined:
+        salary = quarantine_reasons(salary, rates).where(~F.col("quarantined")) \
+            .drop("reasons", "quarantined")
+    inputs = PayInputs(
+        salary=salary, roster=get("roster"), host=get("host_feed"),
         overseas=get("overseas_feed"),
         retainers=get("retainer_feed") if optional else None,
         promotions=get("promotions") if optional else None,
         increments=get("increments") if optional else None,
-        rates=load_rates(spark, root) if optional else None,
+        rates=rates if optional else None,
         grade_levels=read_table(spark, root, "grade_levels") if optional else None,
     )
+    return inputs

@@ -125,3 +125,30 @@ def test_dimension_upsert_is_order_free(spark):
     one = sorted(tuple(r) for r in upsert_latest(upsert_latest(None, a), b).collect())
     two = sorted(tuple(r) for r in upsert_latest(upsert_latest(None, b), a).collect())
     assert one == two == [(1, "2025-03", "G2"), (2, "2025-01", "G5")]
+
+
+def test_rebuild_rewrites_ready_changed_periods_then_records_the_run(spark, data_root):
+    from payfold.plans.monthly import rebuild_changed_periods
+    from payfold.plans.feed_checks import periods_to_rebuild
+    root = f"{data_root}/sf0.001"
+    base = fresh()
+    since = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
+    expected = sorted(r.period for r in periods_to_rebuild(spark, root, since).collect()
+                      if r.ready)
+    done = rebuild_changed_periods(spark, root, f"{base}/summary", f"{base}/state", since)
+    assert done == expected
+    stored = sorted(r.period for r in
+                    spark.read.parquet(f"{base}/summary").select("period").distinct().collect())
+    assert stored == expected
+    # The run is recorded: nothing changed since, so nothing is rebuilt again.
+    assert rebuild_changed_periods(spark, root, f"{base}/summary", f"{base}/state", since) == []
+
+
+def test_summary_can_skip_quarantined_salary_rows(spark, data_root):
+    from payfold.plans.inputs import load_inputs
+    from payfold.plans.summary import build_summary
+    root = f"{data_root}/sf0.001"
+    clean = build_summary(load_inputs(spark, root, drop_quarantined=True))
+    active = clean.where(F.col("source") == "Active")
+    assert active.where(F.col("employee_id").isNull() | F.col("ctc").isNull()
+                        | F.col("ctc_usd").isNull()).count() == 0
