@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and the column order of the pay summary.
 
 Feeds are read with these schemas rather than inferred ones, so a feed whose file drifts
-from its contract fails at the scan instead of deep inside a job.
+from its declared layout fails at the scan instead of deep inside a job.
 """
 
 from __future__ import annotations
