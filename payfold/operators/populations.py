@@ -43,14 +43,17 @@ PAY_LAYOUT: list[tuple[str, str]] = [
 
 
 def _layout(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Select the pay-row layout in order, null-padding columns the feed lacks."""
-    cols = []
-    for name, typ in PAY_LAYOUT:
-        c = exprs.get(name)
-        if c is None:
-            c = F.col(name) if name in df.columns else F.lit(None)
-        cols.append(c.cast(typ).alias(name))
-    return df.select(*cols)
+    """Select the pay-row layout in order, null-padding columns the feed lacks.
+
+    Plain and null columns are written as one SQL projection (one call into the JVM);
+    only the derived columns are built as expressions.
+    """
+    present = set(df.columns)
+    derived = {f"_d_{n}": exprs[n] for n, _ in PAY_LAYOUT if n in exprs}
+    source = {n: (f"`_d_{n}`" if f"_d_{n}" in derived else f"`{n}`" if n in present else "NULL")
+              for n, _ in PAY_LAYOUT}
+    return df.withColumns(derived).selectExpr(
+        *[f"CAST({source[n]} AS {t}) AS `{n}`" for n, t in PAY_LAYOUT])
 
 
 def salary_pay_rows(salary: DataFrame) -> DataFrame:

@@ -91,11 +91,10 @@ def summary_frame(inputs: PayInputs, promotions: str = "all") -> DataFrame:
 
 def project_summary(df: DataFrame) -> DataFrame:
     """``period`` and the 24 summary columns in order, typed, null-padded."""
-    cols = [F.col("period")]
-    for name, typ in SUMMARY_COLUMNS:
-        c = F.col(name) if name in df.columns else F.lit(None)
-        cols.append(c.cast(typ).alias(name))
-    return df.select(*cols)
+    present = set(df.columns)
+    return df.selectExpr("period", *[
+        f"CAST({'`' + n + '`' if n in present else 'NULL'} AS {t.simpleString()}) AS `{n}`"
+        for n, t in SUMMARY_COLUMNS])
 
 
 def build_summary(inputs: PayInputs, promotions: str = "all") -> DataFrame:

@@ -41,17 +41,22 @@ def latest_uploads(feed: DataFrame) -> DataFrame:
     return feed.groupBy("period").agg(F.max("uploaded_at").alias("uploaded_at"))
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _index_filter(latest: dict[str, int]) -> Column:
     """Literal predicate keeping rows whose upload is their period's newest.
 
-    The ``isin`` parts are pushed to the Parquet scan; the map lookup makes the match exact
-    when two periods share an upload instant.
+    The ``IN`` parts are pushed to the Parquet scan; the map lookup makes the match exact
+    when two periods share an upload instant. Built as one SQL expression, so it costs one
+    call into the JVM however many periods there are.
     """
-    stamps = {us: F.timestamp_micros(F.lit(us)) for us in set(latest.values())}
-    newest = F.create_map(*[x for p, us in latest.items() for x in (F.lit(p), stamps[us])])
-    return (F.col("period").isin(list(latest))
-            & F.col("uploaded_at").isin(list(stamps.values()))
-            & (F.col("uploaded_at") == F.try_element_at(newest, F.col("period"))))
+    periods = ", ".join(_sql_text(p) for p in latest)
+    stamps = ", ".join(f"timestamp_micros({us})" for us in sorted(set(latest.values())))
+    pairs = ", ".join(f"{_sql_text(p)}, timestamp_micros({us})" for p, us in latest.items())
+    return F.expr(f"period IN ({periods}) AND uploaded_at IN ({stamps}) "
+                  f"AND uploaded_at = try_element_at(map({pairs}), period)")
 
 
 class FeedSet:
@@ -65,9 +70,13 @@ class FeedSet:
         self.spark = spark
         self.root = root
         self._index: dict[str, dict[str, int] | None] = {}
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """All rows of ``name``; the DataFrame (and its file listing) is made once."""
+        if name not in self._raw:
+            self._raw[name] = read_table(self.spark, self.root, name)
+        return self._raw[name]
 
     def resolve(self, names: Iterable[str]) -> None:
         """Compute the upload indexes of ``names`` that are not known yet, in one job."""
