@@ -12,6 +12,7 @@ more periods than ``MAX_INDEX_PERIODS``, the same result comes from a left-semi
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Iterable
 
@@ -79,20 +80,32 @@ class FeedSet:
         return self._raw[name]
 
     def resolve(self, names: Iterable[str]) -> None:
-        """Compute the upload indexes of ``names`` that are not known yet, in one job."""
+        """Compute the upload indexes of ``names`` that are not known yet, in one job.
+
+        One scan reads just ``period`` and ``uploaded_at`` of all the feeds' files; rows are
+        reduced per file and period first (the file is constant within a task), then mapped
+        to their table by path and reduced again, so the result has one row per feed and
+        period.
+        """
         todo = [n for n in dict.fromkeys(names) if n not in self._index]
         if not todo:
             return
-        parts = [latest_uploads(self.raw(n)).select(F.lit(n).alias("feed"), "period",
-                                                    F.unix_micros("uploaded_at").alias("us"))
-                 for n in todo]
-        index = parts[0]
-        for p in parts[1:]:
-            index = index.unionByName(p)
+        paths = [table_path(self.root, n) for n in todo]
+        stamps = self.spark.read.schema("period string, uploaded_at timestamp").parquet(*paths)
+        if len(todo) == 1:
+            index = stamps.groupBy("period").agg(
+                F.lit(todo[0]).alias("feed"), F.unix_micros(F.max("uploaded_at")).alias("us"))
+        else:
+            per_file = stamps.groupBy(F.col("_metadata.file_path").alias("file"), "period") \
+                .agg(F.max("uploaded_at").alias("uploaded_at"))
+            names_re = "|".join(re.escape(n) for n in todo)
+            table = F.regexp_extract("file", f"^.*/({names_re})\\.parquet(/|$)", 1)
+            index = per_file.groupBy(table.alias("feed"), "period") \
+                .agg(F.unix_micros(F.max("uploaded_at")).alias("us"))
         rows = index.limit(MAX_INDEX_PERIODS * len(todo) + 1).collect()
         found: dict[str, dict[str, int]] = {n: {} for n in todo}
         for r in rows:
-            if r.period is not None:
+            if r.period is not None and r.feed in found:
                 found[r.feed][r.period] = r.us
         too_big = len(rows) > MAX_INDEX_PERIODS * len(todo)
         for n in todo:
