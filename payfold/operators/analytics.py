@@ -101,6 +101,21 @@ def kpi_report(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
         "sum_fixed", "sum_total")
 
 
+def filtered_kpi_report(summary: DataFrame, selections: Mapping[str, Sequence] | None = None,
+                        lo: float | None = None, hi: float | None = None,
+                        by: Sequence[str] = BY_PERIOD) -> DataFrame:
+    """Headline figures of the rows chosen on the filter panel.
+
+    Facet selections (OR within a facet, AND across facets) and the experience range (missing
+    counted as 0; omitted bounds from the unfiltered summary's default range per group) are
+    applied, then ``kpi_report``. A group with no matching rows gives no report row.
+    """
+    bounds = experience_bounds(summary, by)
+    kept = filter_experience(filter_facets(summary, selections or {}), lo, hi, bounds=bounds,
+                             by=by)
+    return kpi_report(kept, by)
+
+
 def usd_cost_by_bu(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
     """Rows, sum and mean of US-dollar cost per business-unit label."""
     return df.groupBy(*by, "bu_label").agg(
