@@ -125,19 +125,20 @@ def usd_cost_by_bu(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
     )
 
 
-def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
+def facet_values(df: DataFrame, facets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Sorted distinct non-null values of each facet, numbered from 1 per facet.
 
     One scan unpivots all facets; values are compared as text in code-point order, so
-    case and blanks are kept. Facets do not narrow one another.
+    case and blanks are kept. Facets do not narrow one another. With ``by`` (for example
+    ``period``) the lists are made per group.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value"))
         for f in facets]))
-    vals = (df.select(pairs.alias("_fv")).select("_fv.facet", "_fv.value")
+    vals = (df.select(*by, pairs.alias("_fv")).select(*by, "_fv.facet", "_fv.value")
             .where(F.col("value").isNotNull()).distinct())
-    numbered = number_within_groups(vals, ["facet"], [F.col("value").asc()])
-    return numbered.select("facet", "value", F.col("position").cast("int"))
+    numbered = number_within_groups(vals, [*by, "facet"], [F.col("value").asc()])
+    return numbered.select(*by, "facet", "value", F.col("position").cast("int"))
 
 
 def experience_bounds(df: DataFrame, by: Sequence[str] = BY_PERIOD,
