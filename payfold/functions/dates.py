@@ -50,5 +50,8 @@ def shift_period(period: Column | str, months: int) -> Column:
 
 
 def period_start(period: Column | str) -> Column:
-    """First instant (UTC) of the month a ``yyyy-MM`` key names, as a timestamp."""
-    return F.to_timestamp(F.concat(_col(period), F.lit("-01 00:00:00")))
+    """First instant (UTC) of the month a ``yyyy-MM`` key names, whatever the session's
+    time zone."""
+    parts = F.split(_col(period), "-")
+    return F.make_timestamp(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
+                            F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

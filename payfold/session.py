@@ -32,6 +32,9 @@ def build_session(app_name: str = "payfold", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Push upload-index filters (one instant per period) to Parquet as exact values
+        # rather than a min-max range, so row groups of older uploads are skipped.
+        "spark.sql.parquet.pushdown.inFilterThreshold": "2000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
