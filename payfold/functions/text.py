@@ -28,10 +28,11 @@ def bu_label(code: Column | str, name: Column | str) -> Column:
 def format_amount(c: Column | str, prefix: str = "") -> Column:
     """Whole-number text with a comma every three digits, halves rounded to even.
 
-    ``format_number`` rounds half to even (2.5 gives ``2``) and writes a leading ``-`` for
-    negative amounts. Null stays null.
+    Rounding is half to even (2.5 gives ``2``); negative amounts get a leading ``-``, but a
+    value that rounds to zero is ``0``. Null stays null.
     """
-    text = F.format_number(_col(c), 0)
+    whole = F.bround(_col(c), 0)
+    text = F.when(whole == 0, F.lit("0")).otherwise(F.format_number(whole, 0))
     return F.concat(F.lit(prefix), text) if prefix else text
 
 

@@ -67,10 +67,12 @@ def test_annualize_fee(spark):
 
 def test_bu_label_and_format(spark):
     df = spark.createDataFrame([(None, "Alpha", Decimal("2.5")), ("7", None, Decimal("1234567.5")),
-                                (None, None, None)],
+                                (None, None, None), ("", "", Decimal("-0.4")),
+                                ("", "", Decimal("-1234567.5"))],
                                "c string, n string, a decimal(18,4)")
     got = [(r[0], r[1]) for r in df.select(bu_label("c", "n"), format_amount("a")).collect()]
-    assert got == [(" / Alpha", "2"), ("7 / ", "1,234,568"), (" / ", None)]
+    assert got == [(" / Alpha", "2"), ("7 / ", "1,234,568"), (" / ", None), (" / ", "0"),
+                   (" / ", "-1,234,568")]
 
 
 def test_serial_dates_and_period_keys(spark):
