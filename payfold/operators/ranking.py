@@ -70,9 +70,10 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     if count_name:
         offsets = offsets.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*groups)))
         carried.append(count_name)
-    # One row per (partition, group): bounded by the partition count times the groups.
-    offsets = F.broadcast(offsets.select(*[F.col(c).alias(f"_o{c}")
-                                           for c in ["_part", *groups, *carried]]))
+    # One row per (partition, group): small for periods or facets, but a caller may pass
+    # fine-grained groups, so it is broadcast only after counting it.
+    offsets = broadcast_if_small(offsets.select(*[F.col(c).alias(f"_o{c}")
+                                                  for c in ["_part", *groups, *carried]]))
     cond = [tagged["_part"] == offsets["_o_part"]] + \
         [tagged[g].eqNullSafe(offsets[f"_o{g}"]) for g in groups]
     out = tagged.join(offsets, cond).withColumn(

@@ -248,3 +248,16 @@ def fee_amounts(spark: SparkSession, root: str) -> DataFrame:
 def fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """The parsed US-dollar rate per source currency."""
     return load_rates(spark, root)
+
+
+def usd_cost_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated employees, total and mean US-dollar cost per winning source and period.
+
+    Local-currency means mix currencies; these figures compare the populations in one.
+    """
+    fs = _pay_inputs(spark, root)
+    w = convert_currency(_winner_rows(fs), load_rates(spark, root))
+    return w.groupBy("period", "source").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.coalesce(F.sum("ctc_usd"), F.lit(0)).cast("double").alias("sum_usd"),
+        F.avg("ctc_usd").cast("double").alias("avg_usd"))

@@ -599,3 +599,9 @@ FROM g
 LEFT JOIN pr ON g.period = pr.period AND g.employee_id IS NOT DISTINCT FROM pr.employee_id
 LEFT JOIN pd ON pr.row_seq = pd.row_seq
 LEFT JOIN grade_levels lv ON g.grade IS NOT DISTINCT FROM lv.grade"""
+
+USD_COST_BY_SOURCE = f"""WITH {RATES}, {POPULATION}
+SELECT w.period, w.source, count(*) AS employees,
+       coalesce(sum(w.ctc * r.rate), 0)::DOUBLE AS sum_usd, avg(w.ctc * r.rate)::DOUBLE AS avg_usd
+FROM win w LEFT JOIN rates r ON w.currency = r.currency
+GROUP BY w.period, w.source"""
