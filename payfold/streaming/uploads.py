@@ -7,6 +7,9 @@ period only when it is newer than what is stored; an older upload arriving late
 nothing. The replacement is a dynamic partition overwrite, so re-running a batch after a
 stop writes the same rows again: with the checkpointed offsets, no row is lost or repeated.
 
+An upload is expected to arrive as one file (as the feeds are delivered), or with all its
+files in the same micro-batch; the stream does not merge one upload split over batches.
+
 The live headcount job recomputes the per-period figures for the periods a batch touched,
 from the maintained current rows, so a correction retracts the replaced upload's
 contribution by construction.
@@ -59,9 +62,13 @@ def apply_upload_batch(batch: DataFrame, current_path: str) -> list[str]:
 
 def start_upload_resolution(spark: SparkSession, source: str, current_path: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
-                            on_periods=None) -> StreamingQuery:
+                            on_periods=None, every: str | None = None) -> StreamingQuery:
     """Stream salary uploads from ``source`` (a folder or glob of Parquet files) into the
-    current-rows table at ``current_path``."""
+    current-rows table at ``current_path``.
+
+    By default the stream processes what has arrived and stops (a scheduled run); with
+    ``every`` (such as ``"5 minutes"``) it keeps running and polls at that interval.
+    """
     reader = spark.readStream.schema(FEED_SCHEMAS["salary_feed"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,8 +79,9 @@ def start_upload_resolution(spark: SparkSession, source: str, current_path: str,
         if on_periods is not None and periods:
             on_periods(batch.sparkSession, periods)
 
-    return (stream.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def headcount(current: DataFrame) -> DataFrame:
@@ -87,7 +95,8 @@ def headcount(current: DataFrame) -> DataFrame:
 
 def start_live_headcount(spark: SparkSession, source: str, current_path: str,
                          headcount_path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         every: str | None = None) -> StreamingQuery:
     """Maintain current rows and the per-period headcount table together."""
     def refresh(session: SparkSession, periods: list[str]) -> None:
         cur = session.read.schema(FEED_SCHEMAS["salary_feed"]).parquet(current_path) \
@@ -95,7 +104,7 @@ def start_live_headcount(spark: SparkSession, source: str, current_path: str,
         write_partitioned(headcount(cur), headcount_path)
 
     return start_upload_resolution(spark, source, current_path, checkpoint,
-                                   max_files_per_trigger, refresh)
+                                   max_files_per_trigger, refresh, every)
 
 
 def _salary_glob(root: str) -> str:
