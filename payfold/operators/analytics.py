@@ -21,6 +21,11 @@ from payfold.operators.ranking import exact_median, number_within_groups
 BY_PERIOD = ("period",)
 
 
+def _few(by: Sequence[str]) -> bool:
+    """Groups by period (or nothing) are few: one per month."""
+    return set(by) <= {"period"}
+
+
 def _dbl(c: Column) -> Column:
     return c.cast("double")
 
@@ -42,7 +47,7 @@ def usd_kpis(df: DataFrame, by: Sequence[str] = BY_PERIOD, value: str = "ctc_usd
 def usd_median(df: DataFrame, by: Sequence[str] = BY_PERIOD, value: str = "ctc_usd") -> DataFrame:
     """Exact median of US-dollar cost per group; null for a group without a value."""
     groups = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    med = exact_median(df, by, value, "median_usd")
+    med = exact_median(df, by, value, "median_usd", few_groups=_few(by))
     return groups.join(med, list(by), "left").select(*by, "median_usd")
 
 
@@ -95,7 +100,7 @@ def kpi_report(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
         _dbl(_sum0("fixed_pay")).alias("sum_fixed"),
         _dbl(_sum0("total_pay")).alias("sum_total"),
     )
-    med = exact_median(df, by, "ctc_usd", "median_usd")
+    med = exact_median(df, by, "ctc_usd", "median_usd", few_groups=_few(by))
     return kpis.join(med, list(by), "left").select(
         *by, "rows", "avg_usd", "min_usd", "max_usd", "sum_usd", "median_usd",
         "sum_fixed", "sum_total")
@@ -137,7 +142,8 @@ def facet_values(df: DataFrame, facets: Sequence[str], by: Sequence[str] = ()) -
         for f in facets]))
     vals = (df.select(*by, pairs.alias("_fv")).select(*by, "_fv.facet", "_fv.value")
             .where(F.col("value").isNotNull()).distinct())
-    numbered = number_within_groups(vals, [*by, "facet"], [F.col("value").asc()])
+    numbered = number_within_groups(vals, [*by, "facet"], [F.col("value").asc()],
+                                    few_groups=_few(by))
     return numbered.select(*by, "facet", "value", F.col("position").cast("int"))
 
 
@@ -225,7 +231,7 @@ def sort_summary(df: DataFrame, by: Sequence[Column] | None = None,
     """Number rows per group in order (employee ID ascending, missing last, then file
     order by default) and return them sorted by group and position."""
     order = list(by) if by else [F.col("employee_id").asc_nulls_last(), F.col("row_seq").asc()]
-    numbered = number_within_groups(df, groups, order, name=name)
+    numbered = number_within_groups(df, groups, order, name=name, few_groups=_few(groups))
     return numbered.orderBy(*groups, name)
 
 

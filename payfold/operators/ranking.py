@@ -41,7 +41,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                         name: str = "position", count_name: str | None = None) -> DataFrame:
+                         name: str = "position", count_name: str | None = None,
+                         few_groups: bool = False) -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order``, without a per-group task.
 
     Rows are range-partitioned and sorted on (groups, order), so a large group spans many
@@ -52,6 +53,8 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
 
     ``order`` must be a total order within a group (add a unique column to break ties) for
     the numbering to be reproducible. With ``count_name`` each row also gets its group size.
+    ``few_groups`` declares that the groups are few by nature (periods, facets), so the
+    offsets table is broadcast without counting it first.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
@@ -71,9 +74,9 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
         offsets = offsets.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*groups)))
         carried.append(count_name)
     # One row per (partition, group): small for periods or facets, but a caller may pass
-    # fine-grained groups, so it is broadcast only after counting it.
-    offsets = broadcast_if_small(offsets.select(*[F.col(c).alias(f"_o{c}")
-                                                  for c in ["_part", *groups, *carried]]))
+    # fine-grained groups, so unless declared few it is broadcast only after counting it.
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in ["_part", *groups, *carried]])
+    offsets = F.broadcast(offsets) if few_groups else broadcast_if_small(offsets)
     cond = [tagged["_part"] == offsets["_o_part"]] + \
         [tagged[g].eqNullSafe(offsets[f"_o{g}"]) for g in groups]
     out = tagged.join(offsets, cond).withColumn(
@@ -84,7 +87,7 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str,
-                 name: str = "median") -> DataFrame:
+                 name: str = "median", few_groups: bool = False) -> DataFrame:
     """Exact median of non-null ``value`` per group, as a double.
 
     With an even count it is the mean of the two middle values. Groups without a value are
@@ -93,7 +96,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str,
     """
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
     ranked = number_within_groups(vals, groups, [F.col("_v").asc()], name="_pos",
-                                  count_name="_cnt")
+                                  count_name="_cnt", few_groups=few_groups)
     lo = F.floor((F.col("_cnt") + 1) / 2)
     hi = F.floor(F.col("_cnt") / 2) + 1
     middle = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
