@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.functions import NULL_ID_KEY, parse_decimal_text
+from payfold.functions import NULL_ID_KEY
 from payfold.operators.analytics import avg_ctc_by_source, pivot_table
 from payfold.operators.enrich import (attach_increment, attach_level, attach_promotions,
                                       convert_currency, enrich_from_roster,
                                       fill_promotion_grade, latest_increment,
                                       latest_promotion, with_promotion_date)
 from payfold.operators.populations import (KEY, first_rows, pay_rows, resolve_precedence,
-                                           retainer_first_rows, retainer_ids,
-                                           roster_first_rows, with_fee)
-from payfold.plans.inputs import load_inputs, load_rates
+                                           retainer_first_rows, roster_first_rows, with_fee)
+from payfold.plans.inputs import PayInputs, load_inputs, load_rates
 from payfold.plans.summary import build_summary, consolidated, summary_frame
 from payfold.schemas import PAY_FEEDS
 from payfold.sources.tables import FeedSet, read_table
@@ -32,6 +31,11 @@ def _pay_inputs(spark: SparkSession, root: str, roster: bool = False):
     return fs
 
 
+def _winner_rows(fs: FeedSet) -> DataFrame:
+    """One pay row per employee and period after source precedence."""
+    return resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
+
+
 def current_population(spark: SparkSession, root: str) -> DataFrame:
     """Stacked current rows of the four pay feeds, conformed to one layout."""
     fs = _pay_inputs(spark, root)
@@ -87,13 +91,6 @@ def headcount_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.col("_ek") == F.lit(NULL_ID_KEY)).alias("null_id_group"))
 
 
-def _winners(spark: SparkSession, root: str, with_roster: bool = False):
-    fs = _pay_inputs(spark, root, roster=with_roster)
-    inputs = load_inputs(spark, root, fs, optional=False)
-    inputs.retainers = fs.current("retainer_feed")
-    return fs, inputs
-
-
 def salary_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Current salary rows with nine attributes filled from the period's roster."""
     fs = FeedSet(spark, root)
@@ -129,10 +126,6 @@ def employees_with_promotions(spark: SparkSession, root: str) -> DataFrame:
                                           "promotion_date")
 
 
-def _winner_rows(fs: FeedSet) -> DataFrame:
-    return resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
-
-
 def employees_with_increment(spark: SparkSession, root: str) -> DataFrame:
     """The latest increment strata attached to each consolidated employee."""
     fs = _pay_inputs(spark, root)
@@ -180,8 +173,10 @@ def consolidated_pay(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidated_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive columns of each consolidated employee: own values, then the roster's."""
-    fs, inputs = _winners(spark, root, with_roster=True)
-    inputs.rates = None
+    fs = _pay_inputs(spark, root, roster=True)
+    inputs = PayInputs(salary=fs.current("salary_feed"), roster=fs.current("roster"),
+                       host=fs.current("host_feed"), overseas=fs.current("overseas_feed"),
+                       retainers=fs.current("retainer_feed"))
     df = consolidated(inputs)
     return df.select("period", "employee_id", "work_site", "gender", "job_family",
                      "company_code", "country", "grade", "bu_name", "bu_code", "experience",
@@ -234,17 +229,6 @@ def population_overlap(spark: SparkSession, root: str) -> DataFrame:
     return multi.join(win, KEY).select("period", "employee_id", "sources", "winner")
 
 
-def retainer_ids_job(spark: SparkSession, root: str) -> DataFrame:
-    """Retainer employee numbers read from the typed IDs, all uploads."""
-    return retainer_ids(read_table(spark, root, "retainer_feed")).select("row_seq", "employee_id")
-
-
-def fee_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed retainer fees read as numbers, unparsable ones null."""
-    return read_table(spark, root, "retainer_feed") \
-        .select("row_seq", parse_decimal_text("fee").alias("fee_amount"))
-
-
 def fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """The parsed US-dollar rate per source currency."""
     return load_rates(spark, root)

@@ -4,7 +4,6 @@ and plain SQL on the small tables; and checks of the physical plans."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from payfold.plans import consolidation as C
 from payfold.plans import history_jobs as H
@@ -14,10 +13,10 @@ from payfold.plans import salary_reports as S
 from payfold.streaming import uploads as U
 from tests.compare import assert_same, duck_rows
 
-CURRENT_SALARY_ROWS = f"""SELECT period, row_seq, uploaded_at FROM salary_feed s
+CURRENT_SALARY_ROWS = """SELECT period, row_seq, uploaded_at FROM salary_feed s
 WHERE uploaded_at = (SELECT max(uploaded_at) FROM salary_feed u WHERE u.period = s.period)"""
 
-CURRENT_SALARY_HEADCOUNT = f"""SELECT period, count(*) AS rows, count(DISTINCT employee_id) AS employees,
+CURRENT_SALARY_HEADCOUNT = """SELECT period, count(*) AS rows, count(DISTINCT employee_id) AS employees,
        coalesce(sum(ctc), 0)::DECIMAL(38,4) AS sum_ctc, max(uploaded_at) AS as_of
 FROM salary_feed s
 WHERE uploaded_at = (SELECT max(uploaded_at) FROM salary_feed u WHERE u.period = s.period)
