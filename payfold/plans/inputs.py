@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payfold.operators.quality import quarantine_reasons
 from payfold.sources.fx import read_fx_rates
-from payfold.sources.tables import FeedSet, read_table, table_path
+from payfold.sources.tables import FeedSet, read_table, table_exists, table_path
 
 
 @dataclass
@@ -44,27 +44,34 @@ def load_inputs(spark: SparkSession, root: str, feeds: FeedSet | None = None,
                 optional: bool = True, drop_quarantined: bool = False) -> PayInputs:
     """Current feeds under ``root``; with ``optional=False`` only the four required ones.
 
-    With ``drop_quarantined`` the salary feed keeps only rows without a quarantine reason
+    A missing required feed raises an error naming it. Optional inputs (retainers,
+    promotions, increments, grade levels) that are absent are left out, so their summary
+    columns are null; a missing rate file gives no rates and a warning. With
+    ``drop_quarantined`` the salary feed keeps only rows without a quarantine reason
     (missing ID or cost, no rate, negative amount).
     """
     fs = feeds or FeedSet(spark, root)
-    names = ["salary_feed", "roster", "host_feed", "overseas_feed"]
-    if optional:
-        names += ["retainer_feed", "promotions", "increments"]
-    fs.resolve(names)
-    get = fs.current
+    required = ["salary_feed", "roster", "host_feed", "overseas_feed"]
+    missing = [n for n in required if not table_exists(spark, root, n)]
+    if missing:
+        raise ValueError(f"required feed missing: {', '.join(missing)}")
+    extra = [n for n in ("retainer_feed", "promotions", "increments")
+             if optional and table_exists(spark, root, n)]
+    fs.resolve(required + extra)
+
+    def get(name: str) -> DataFrame | None:
+        return fs.current(name) if name in required or name in extra else None
+
     rates = load_rates(spark, root)
     salary = get("salary_feed")
     if drop_quarantined:
         salary = quarantine_reasons(salary, rates).where(~F.col("quarantined")) \
             .drop("reasons", "quarantined")
-    inputs = PayInputs(
+    levels = (read_table(spark, root, "grade_levels")
+              if optional and table_exists(spark, root, "grade_levels") else None)
+    return PayInputs(
         salary=salary, roster=get("roster"), host=get("host_feed"),
-        overseas=get("overseas_feed"),
-        retainers=get("retainer_feed") if optional else None,
-        promotions=get("promotions") if optional else None,
-        increments=get("increments") if optional else None,
-        rates=rates if optional else None,
-        grade_levels=read_table(spark, root, "grade_levels") if optional else None,
+        overseas=get("overseas_feed"), retainers=get("retainer_feed"),
+        promotions=get("promotions"), increments=get("increments"),
+        rates=rates if optional else None, grade_levels=levels,
     )
-    return inputs

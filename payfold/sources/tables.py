@@ -18,6 +18,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from payfold.schemas import FEED_SCHEMAS, LOOKUP_SCHEMAS
 
@@ -37,6 +38,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the table ``name`` is present under ``root`` (a file listing, no data read)."""
+    try:
+        spark.read.schema("period string").parquet(table_path(root, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
+
+
 def latest_uploads(feed: DataFrame) -> DataFrame:
     """One row per period with its newest ``uploaded_at``."""
     return feed.groupBy("period").agg(F.max("uploaded_at").alias("uploaded_at"))

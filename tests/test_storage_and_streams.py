@@ -152,3 +152,25 @@ def test_summary_can_skip_quarantined_salary_rows(spark, data_root):
     active = clean.where(F.col("source") == "Active")
     assert active.where(F.col("employee_id").isNull() | F.col("ctc").isNull()
                         | F.col("ctc_usd").isNull()).count() == 0
+
+
+def test_summary_without_optional_tables(spark, data_root):
+    """A folder holding only the four required feeds still gives the 24-column summary."""
+    from payfold.plans.inputs import load_inputs
+    from payfold.plans.summary import build_summary
+    from payfold.sources.tables import read_table
+    src = f"{data_root}/sf0.001"
+    root = fresh()
+    for name in ("salary_feed", "roster", "host_feed", "overseas_feed"):
+        read_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    with pytest.warns(UserWarning, match="rate file"):
+        s = build_summary(load_inputs(spark, root))
+    assert len(s.columns) == 25
+    assert s.where(F.col("ctc_usd").isNotNull() | F.col("level").isNotNull()
+                   | F.col("promotion_date").isNotNull() | (F.col("source") == "Retainers")
+                   ).count() == 0
+    other = fresh()
+    for name in ("salary_feed", "host_feed", "overseas_feed"):
+        read_table(spark, src, name).write.parquet(f"{other}/{name}.parquet")
+    with pytest.raises(ValueError, match="required feed missing: roster"):
+        load_inputs(spark, other)
