@@ -52,11 +52,11 @@ def load_inputs(spark: SparkSession, root: str, feeds: FeedSet | None = None,
     """
     fs = feeds or FeedSet(spark, root)
     required = ["salary_feed", "roster", "host_feed", "overseas_feed"]
-    missing = [n for n in required if not table_exists(spark, root, n)]
+    missing = [n for n in required if not fs.has(n)]
     if missing:
         raise ValueError(f"required feed missing: {', '.join(missing)}")
     extra = [n for n in ("retainer_feed", "promotions", "increments")
-             if optional and table_exists(spark, root, n)]
+             if optional and fs.has(n)]
     fs.resolve(required + extra)
 
     def get(name: str) -> DataFrame | None:

@@ -91,6 +91,18 @@ class FeedSet:
             self._raw[name] = read_table(self.spark, self.root, name)
         return self._raw[name]
 
+    def has(self, name: str) -> bool:
+        """Whether ``name`` exists under the root; a present table's DataFrame is kept."""
+        if name in self._raw:
+            return True
+        try:
+            self.raw(name)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+        return True
+
     def resolve(self, names: Iterable[str]) -> None:
         """Compute the upload indexes of ``names`` that are not known yet, in one job.
 
