@@ -72,20 +72,26 @@ def missing_fx_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_salary_rows(spark: SparkSession, root: str,
                            quarantine_path: str | None = None) -> DataFrame:
-    """Flag current salary rows that cannot enter the summary cleanly.
+    """Flag current salary rows that cannot enter the summary cleanly, and store the checks.
 
-    Quarantined rows and their reasons are written to ``quarantine_path`` (a new folder
-    under the shared folder when omitted), partitioned by period and replacing the periods
-    written, so a rerun does not duplicate them. Returns every row with its reasons.
+    Every checked row is written with its reasons and ``quarantined`` flag to
+    ``quarantine_path`` (a new folder under the shared folder when omitted), partitioned by
+    period. Rewriting a period replaces its checks whole, so a rerun neither duplicates
+    quarantined rows nor keeps rows that have since become clean; the quarantine is
+    ``where quarantined``. Returns every row with its reasons.
     """
     flagged = quarantine_reasons(FeedSet(spark, root).current("salary_feed"),
                                  load_rates(spark, root))
     path = quarantine_path or work_dir(spark, "salary_quarantine")
-    write_partitioned(flagged.where("quarantined").drop("quarantined"), path,
-                      allow_empty=True)
+    write_partitioned(flagged, path, allow_empty=True)
     return flagged.select("row_seq", "period", "reasons", "quarantined")
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a stored checks table, with their reasons."""
+    return spark.read.parquet(path).where("quarantined")
+
+
 def clean_salary_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current salary rows with no quarantine reason, the ones a summary should use."""
     flagged = quarantine_reasons(FeedSet(spark, root).current("salary_feed"),

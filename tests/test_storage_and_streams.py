@@ -174,3 +174,13 @@ def test_summary_without_optional_tables(spark, data_root):
         read_table(spark, src, name).write.parquet(f"{other}/{name}.parquet")
     with pytest.raises(ValueError, match="required feed missing: roster"):
         load_inputs(spark, other)
+
+
+def test_quarantine_rerun_replaces_period_checks(spark, data_root):
+    from payfold.plans.feed_checks import quarantine_salary_rows, read_quarantine
+    root = f"{data_root}/sf0.001"
+    path = f"{fresh()}/checks"
+    first = quarantine_salary_rows(spark, root, path).where("quarantined").count()
+    quarantine_salary_rows(spark, root, path)
+    assert read_quarantine(spark, path).count() == first > 0
+    assert spark.read.parquet(path).count() == quarantine_salary_rows(spark, root, path).count()
