@@ -32,12 +32,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--since", help="last run date (UTC) when no marker exists (rebuild)")
     p.add_argument("--promotions", choices=["all", "latest"], default="all")
     p.add_argument("--drop-quarantined", action="store_true")
+    p.add_argument("--null-ids", choices=["group", "keep"], default="group",
+                   help="rows without an employee ID: one shared employee, or each its own")
     p.add_argument("--master")
     a = p.parse_args(argv)
     spark = build_session(master=a.master)
     if a.command in ("summary", "kpis"):
         summary = build_summary(load_inputs(spark, a.root, drop_quarantined=a.drop_quarantined),
-                                a.promotions)
+                                a.promotions, a.null_ids)
         if a.command == "summary":
             if not a.out:
                 p.error("summary needs --out")

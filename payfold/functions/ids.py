@@ -46,3 +46,15 @@ def employee_key(c: Column | str = "employee_id") -> Column:
     """Non-null join key: the ID itself, or one shared value for all missing IDs."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col, F.lit(NULL_ID_KEY).cast("bigint"))
+
+
+def own_key(tag: int, c: Column | str = "employee_id", seq: Column | str = "row_seq") -> Column:
+    """Employee key under which a row without an ID is its own employee.
+
+    Rows with an ID use the ID; a row without one gets a negative key from its ``row_seq``
+    and a small per-table ``tag`` (0-15), so it never groups with or matches another row.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    s = F.col(seq) if isinstance(seq, str) else seq
+    own = -(s.cast("bigint") * F.lit(16) + F.lit(tag)) - F.lit(2**62)
+    return F.coalesce(col, own)

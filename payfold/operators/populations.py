@@ -42,6 +42,12 @@ PAY_LAYOUT: list[tuple[str, str]] = [
 ]
 
 
+def _key(df: DataFrame) -> Column:
+    """The employee key: kept when the caller has already set one, else the ID with all
+    missing IDs as one group."""
+    return F.col("_ek") if "_ek" in df.columns else employee_key()
+
+
 def _layout(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Select the pay-row layout in order, null-padding columns the feed lacks.
 
@@ -59,13 +65,13 @@ def _layout(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 def salary_pay_rows(salary: DataFrame) -> DataFrame:
     """Salaried staff: missing pay components count as zero."""
     pay = salaried_pay()
-    return _layout(salary, {"source": F.lit("Active"), "_ek": employee_key(), **pay})
+    return _layout(salary, {"source": F.lit("Active"), "_ek": _key(salary), **pay})
 
 
 def host_pay_rows(host: DataFrame) -> DataFrame:
     """Host-country assignees: fixed = cost - VC, total = cost + VC, variable pay = VC."""
     pay = host_pay()
-    return _layout(host, {"source": F.lit("HostCountry"), "_ek": employee_key(),
+    return _layout(host, {"source": F.lit("HostCountry"), "_ek": _key(host),
                           "variable_pay": F.col("vc"), "retention_bonus": F.lit(None),
                           **pay})
 
@@ -73,7 +79,7 @@ def host_pay_rows(host: DataFrame) -> DataFrame:
 def overseas_pay_rows(overseas: DataFrame) -> DataFrame:
     """Overseas staff: total is the sum of four components; no variable pay column."""
     return _layout(overseas, {"source": F.lit("OverseasCompensation"),
-                              "_ek": employee_key(), "total_pay": overseas_pay()})
+                              "_ek": _key(overseas), "total_pay": overseas_pay()})
 
 
 def retainer_ids(retainers: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def retainer_ids(retainers: DataFrame) -> DataFrame:
 def retainer_pay_rows(retainers: DataFrame) -> DataFrame:
     """Retainers: annual cost from fee and frequency; other amounts pass through."""
     r = retainers if "employee_id" in retainers.columns else retainer_ids(retainers)
-    return _layout(r, {"source": F.lit("Retainers"), "_ek": employee_key(),
+    return _layout(r, {"source": F.lit("Retainers"), "_ek": _key(r),
                        "ctc": annualize_fee("fee", "fee_frequency")})
 
 

@@ -17,15 +17,18 @@ broadcast). Promotions join last because they multiply rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payfold.functions import bu_label
+from payfold.functions import bu_label, own_key
 from payfold.operators.enrich import (attach_increment, attach_level, attach_promotions,
                                       attach_roster_attributes, convert_currency,
                                       fill_promotion_grade, latest_increment,
                                       latest_promotion)
-from payfold.operators.populations import (first_rows, pay_rows, resolve_precedence)
+from payfold.operators.populations import (first_rows, pay_rows, resolve_precedence,
+                                           retainer_ids)
 from payfold.plans.inputs import PayInputs
 from payfold.schemas import SUMMARY_COLUMNS
 
@@ -51,15 +54,45 @@ def consolidated(inputs: PayInputs) -> DataFrame:
                           "ctc_usd": F.lit(None).cast("decimal(38,14)")})
 
 
-def summary_frame(inputs: PayInputs, promotions: str = "all") -> DataFrame:
+# Table tags that keep the own keys of rows without an ID apart across tables.
+_KEY_TAGS = {"salary": 1, "roster": 2, "host": 3, "overseas": 4, "retainers": 5,
+             "promotions": 6, "increments": 7}
+
+
+def keep_null_ids(inputs: PayInputs) -> PayInputs:
+    """Inputs in which every row without an employee ID is its own employee.
+
+    By default rows without an ID form one employee that matches the ID-less rows of the
+    other feeds and of the roster, promotions and increments, as the monthly job always
+    did. Under this rule they match nothing, so no group of ID-less rows is paired with
+    another.
+    """
+    def keyed(name: str, df: DataFrame | None) -> DataFrame | None:
+        if df is None:
+            return None
+        if name == "retainers" and "employee_id" not in df.columns:
+            df = retainer_ids(df)
+        return df.withColumn("_ek", own_key(_KEY_TAGS[name]))
+
+    return replace(inputs, **{n: keyed(n, getattr(inputs, n)) for n in _KEY_TAGS})
+
+
+def summary_frame(inputs: PayInputs, promotions: str = "all",
+                  null_ids: str = "group") -> DataFrame:
     """The summary with its row-set columns (``promotion_row_seq``, ``salary_row_seq``).
 
     ``promotions="all"`` pairs every promotion of the period with every raw salary row of
     the employee, as the monthly job always did, so p promotions and s salary rows give
     p x max(s, 1) rows. ``promotions="latest"`` keeps one row per employee: the newest
     promotion, its blank grade filled from the employee's last salary row.
+    ``null_ids="keep"`` makes each row without an ID its own employee (see
+    ``keep_null_ids``); the default ``"group"`` treats all of them as one employee.
     """
     inputs.check()
+    if null_ids == "keep":
+        inputs = keep_null_ids(inputs)
+    elif null_ids != "group":
+        raise ValueError(f"null_ids must be 'group' or 'keep', not {null_ids!r}")
     df = consolidated(inputs)
     if inputs.increments is not None:
         df = attach_increment(df, latest_increment(inputs.increments))
@@ -97,6 +130,7 @@ def project_summary(df: DataFrame) -> DataFrame:
         for n, t in SUMMARY_COLUMNS])
 
 
-def build_summary(inputs: PayInputs, promotions: str = "all") -> DataFrame:
+def build_summary(inputs: PayInputs, promotions: str = "all",
+                  null_ids: str = "group") -> DataFrame:
     """The 24-column pay summary of every period present in the inputs."""
-    return project_summary(summary_frame(inputs, promotions))
+    return project_summary(summary_frame(inputs, promotions, null_ids))

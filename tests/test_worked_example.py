@@ -131,3 +131,29 @@ def test_report_without_rates_and_without_rows(inputs, spark):
     k = kpi_report(build_summary(bare)).collect()[0]
     assert k.sum_usd == 0.0 and k.avg_usd is None and k.median_usd is None
     assert kpi_report(build_summary(bare).where(F.lit(False))).count() == 0
+
+
+def test_rows_without_ids_can_stand_alone(spark, data_root):
+    from payfold.plans.inputs import load_inputs
+    root = f"{data_root}/odd"
+    grouped = build_summary(load_inputs(spark, root))
+    alone = build_summary(load_inputs(spark, root), null_ids="keep")
+
+    def rows(df):
+        return sorted(map(str, df.where(F.col("employee_id").isNotNull()).collect()))
+
+    assert rows(alone) == rows(grouped)
+    loose = alone.where(F.col("employee_id").isNull())
+    inputs = load_inputs(spark, root)
+    from payfold.operators.enrich import attach_level
+    from payfold.operators.populations import pay_rows
+    loose_pay = pay_rows({"salary_feed": inputs.salary, "host_feed": inputs.host,
+                          "overseas_feed": inputs.overseas, "retainer_feed": inputs.retainers}) \
+        .where(F.col("employee_id").isNull())
+    # Each row stands alone; only a grade listed twice in the lookup repeats it.
+    expected = attach_level(loose_pay, inputs.grade_levels).count()
+    assert loose.count() == expected > 0
+    assert loose.where(F.col("promotion_date").isNotNull()
+                       | F.col("work_site").isNotNull()).count() == 0
+    with pytest.raises(ValueError, match="null_ids"):
+        build_summary(inputs, null_ids="drop")
