@@ -90,8 +90,15 @@ def kpi_report(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
 
     Mean, minimum, maximum and median of US-dollar cost (null without a value), and the
     sums of US-dollar cost and of local fixed and total pay (0 without a value).
+
+    The rows are ranked once by US-dollar cost (missing last) and checkpointed; the sums
+    and the median are both read from that, so the input is computed once for the ranking
+    (plus the range sample) rather than again for the sums.
     """
-    kpis = df.groupBy(*by).agg(
+    narrow = df.select(*by, "ctc_usd", "fixed_pay", "total_pay")
+    ranked = number_within_groups(narrow, by, [F.col("ctc_usd").asc_nulls_last()],
+                                  name="_pos", few_groups=_few(by))
+    kpis = ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         _dbl(F.avg("ctc_usd")).alias("avg_usd"),
         _dbl(F.min("ctc_usd")).alias("min_usd"),
@@ -99,8 +106,15 @@ def kpi_report(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
         _dbl(_sum0("ctc_usd")).alias("sum_usd"),
         _dbl(_sum0("fixed_pay")).alias("sum_fixed"),
         _dbl(_sum0("total_pay")).alias("sum_total"),
+        F.count("ctc_usd").alias("_n"),
     )
-    med = exact_median(df, by, "ctc_usd", "median_usd", few_groups=_few(by))
+    # Values come first within a group, so the middle ranks of the n values are fixed.
+    sizes = kpis.select(*by, "_n")
+    sizes = F.broadcast(sizes) if _few(by) else sizes
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    med = (ranked.join(sizes, list(by)).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+           .groupBy(*by).agg(_dbl(F.avg("ctc_usd")).alias("median_usd")))
     return kpis.join(med, list(by), "left").select(
         *by, "rows", "avg_usd", "min_usd", "max_usd", "sum_usd", "median_usd",
         "sum_fixed", "sum_total")
