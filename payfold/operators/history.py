@@ -34,14 +34,17 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-def population_changes(population: DataFrame, first: str, last: str) -> DataFrame:
+def population_changes(population: DataFrame, first: str, last: str,
+                       unique: bool = False) -> DataFrame:
     """Joiners and leavers for each month after ``first`` up to ``last``.
 
-    ``population`` holds ``(period, employee_id)`` members. A member of month m absent in
-    m-1 'joined' in m; a member of m-1 absent in m 'left' in m.
+    ``population`` holds ``(period, employee_id)`` members (``unique`` when each appears
+    once, which saves a deduplication). A member of month m absent in m-1 'joined' in m; a
+    member of m-1 absent in m 'left' in m.
     """
-    pop = population.where(F.col("employee_id").isNotNull()) \
-        .select("period", "employee_id").distinct()
+    pop = population.where(F.col("employee_id").isNotNull()).select("period", "employee_id")
+    if not unique:
+        pop = pop.distinct()
     months = month_range(first, last)[1:]
     now = pop.where(F.col("period").isin(months)).withColumn("_now", F.lit(True))
     before = (pop.select(shift_period("period", 1).alias("period"), "employee_id")

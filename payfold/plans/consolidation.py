@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfold.functions import NULL_ID_KEY
-from payfold.operators.analytics import avg_ctc_by_source, pivot_table
+from payfold.operators.analytics import avg_ctc_by_source
 from payfold.operators.enrich import (attach_increment, attach_level, attach_promotions,
                                       convert_currency, enrich_from_roster,
                                       fill_promotion_grade, latest_increment,
@@ -206,16 +206,19 @@ def source_mean_ctc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidated headcount: countries down, winning source across."""
+    """Consolidated headcount: countries down, winning source across.
+
+    The sources are known, so the cross-tab is one aggregation of conditional counts (an
+    empty cell is 0) rather than a grouping followed by a pivot.
+    """
     fs = _pay_inputs(spark, root, roster=True)
     w = _winner_rows(fs)
     r = first_rows(fs.current("roster")).select(*KEY, F.col("country").alias("_rc"))
     df = w.join(r, KEY, "left").withColumn("country", F.coalesce("country", "_rc"))
     names = {"Active": "active", "HostCountry": "host_country",
              "OverseasCompensation": "overseas_compensation", "Retainers": "retainers"}
-    out = pivot_table(df, ["period", "country"], "source", list(names),
-                      F.count(F.lit(1)), names, fill=0)
-    return out.select("period", "country", *[F.col(n).cast("bigint") for n in names.values()])
+    return df.groupBy("period", "country").agg(
+        *[F.count_if(F.col("source") == s).alias(n) for s, n in names.items()])
 
 
 def population_overlap(spark: SparkSession, root: str) -> DataFrame:

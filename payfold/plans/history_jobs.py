@@ -35,7 +35,8 @@ def joiners_and_leavers(spark: SparkSession, root: str, first: str | None = None
     if first is None:
         return pop.select("period", "employee_id", F.lit(None).cast("string").alias("change")) \
             .where(F.lit(False))
-    return population_changes(pop, first, last)
+    # Precedence keeps one row per employee and month, so members are already unique.
+    return population_changes(pop, first, last, unique=True)
 
 
 def ctc_month_over_month(spark: SparkSession, root: str) -> DataFrame:

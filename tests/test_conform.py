@@ -68,3 +68,19 @@ def test_filtered_kpis(spark):
     assert (k.rows, k.sum_usd) == (1, 10.0)
     assert filtered_kpi_report(rows, {"country": ["FR"]}).count() == 0
     assert kpi_report(rows).first().rows == 4
+
+
+def test_pivot_and_rollup_operators(spark):
+    from payfold.operators.analytics import group_rollup, pivot_table
+    df = spark.createDataFrame(
+        [("2025-01", "IN", "Active", 1), ("2025-01", "IN", "HostCountry", 2),
+         ("2025-01", None, "Active", 3), ("2025-01", "IN", "Active", 4)],
+        "period string, country string, source string, ctc int")
+    p = pivot_table(df, ["period", "country"], "source", ["Active", "HostCountry", "Retainers"],
+                    F.sum("ctc"), {"HostCountry": "host"}, fill=0)
+    got = sorted((r.country or "", r.Active, r.host, r.Retainers) for r in p.collect())
+    assert got == [("", 3, 0, 0), ("IN", 5, 2, 0)]
+    r = group_rollup(df, ["country", "source"], [F.count(F.lit(1)).alias("rows")])
+    levels = sorted((x.level, x.country or "", x.source or "", x.rows) for x in r.collect())
+    assert levels == [(0, "", "", 4), (1, "", "", 1), (1, "IN", "", 3), (2, "", "Active", 1),
+                      (2, "IN", "Active", 2), (2, "IN", "HostCountry", 1)]
