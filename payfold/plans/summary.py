@@ -4,15 +4,16 @@ One lazy plan per build::
 
     salary    -> salaried pay  -+
     host      -> host pay      -+-> union -> precedence -> roster attributes -> BU label
-    overseas  -> overseas pay  -+      -> US-dollar cost -> increment -> promotions -> level
+    overseas  -> overseas pay  -+      -> increment -> promotions -> US-dollar cost -> level
     retainers -> annual fee    -+
 
 The roster is joined once, after precedence, rather than once per population: the roster
 row per employee is unique, the winner depends only on source and file order, and no pay
 formula reads a roster attribute, so the result is the same with a quarter of the joins.
 Every employee-level join is on ``(period, _ek)``, the partitioning of the precedence
-window, so after the first shuffle the plan joins without moving data again (lookups are
-broadcast). Promotions join last because they multiply rows.
+window, so after the first shuffle the plan joins without moving data again. The lookups
+(rates and grade levels) come after them: they are broadcast when small, and if one were
+too large it would cost a single shuffle rather than break the shared partitioning.
 """
 
 from __future__ import annotations
@@ -44,14 +45,20 @@ def winners(inputs: PayInputs) -> DataFrame:
     return resolve_precedence(population(inputs))
 
 
-def consolidated(inputs: PayInputs) -> DataFrame:
-    """Winners with roster-filled attributes, the BU label and the US-dollar cost."""
+def consolidated(inputs: PayInputs, convert: bool = True) -> DataFrame:
+    """Winners with roster-filled attributes, the BU label and (with ``convert``) the
+    US-dollar cost."""
     w = attach_roster_attributes(winners(inputs), first_rows(inputs.roster))
     w = w.withColumn("bu_label", bu_label("bu_code", "bu_name"))
+    return usd_cost(w, inputs) if convert else w
+
+
+def usd_cost(df: DataFrame, inputs: PayInputs) -> DataFrame:
+    """Add ``fx_rate`` and ``ctc_usd``; both null when no rate table is given."""
     if inputs.rates is not None:
-        return convert_currency(w, inputs.rates)
-    return w.withColumns({"fx_rate": F.lit(None).cast("decimal(19,10)"),
-                          "ctc_usd": F.lit(None).cast("decimal(38,14)")})
+        return convert_currency(df, inputs.rates)
+    return df.withColumns({"fx_rate": F.lit(None).cast("decimal(19,10)"),
+                           "ctc_usd": F.lit(None).cast("decimal(38,14)")})
 
 
 # Table tags that keep the own keys of rows without an ID apart across tables.
@@ -93,7 +100,9 @@ def summary_frame(inputs: PayInputs, promotions: str = "all",
         inputs = keep_null_ids(inputs)
     elif null_ids != "group":
         raise ValueError(f"null_ids must be 'group' or 'keep', not {null_ids!r}")
-    df = consolidated(inputs)
+    # Employee-keyed joins first, on the precedence window's partitioning; the lookups
+    # (rates, then levels) last, so a lookup too large to broadcast costs one shuffle each.
+    df = consolidated(inputs, convert=False)
     if inputs.increments is not None:
         df = attach_increment(df, latest_increment(inputs.increments))
     else:
@@ -114,6 +123,7 @@ def summary_frame(inputs: PayInputs, promotions: str = "all",
         df = attach_promotions(df, pairs, cols)
     else:
         raise ValueError(f"promotions must be 'all' or 'latest', not {promotions!r}")
+    df = usd_cost(df, inputs)
     if inputs.grade_levels is not None:
         df = attach_level(df, inputs.grade_levels, "grade")
     else:
