@@ -13,7 +13,6 @@ more periods than ``MAX_INDEX_PERIODS``, the same result comes from a left-semi
 from __future__ import annotations
 
 import re
-import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,7 +162,3 @@ def current_rows_by_join(feed: DataFrame) -> DataFrame:
 def current_rows(feed: DataFrame) -> DataFrame:
     """Rows of each period's newest upload, for a feed DataFrame of any origin."""
     return current_rows_by_join(feed)
-
-
-def warn(message: str) -> None:
-    warnings.warn(message, stacklevel=2)
