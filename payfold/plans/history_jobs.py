@@ -27,11 +27,15 @@ def joiners_and_leavers(spark: SparkSession, root: str, first: str | None = None
     """
     fs = FeedSet(spark, root)
     fs.resolve(PAY_FEEDS)
-    periods = sorted({p for n in PAY_FEEDS for p in fs.latest(n)})
-    first = first or (periods[0] if periods else None)
-    last = last or (periods[-1] if periods else None)
     win = resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
     pop = win.select("period", "employee_id")
+    if first is None or last is None:
+        try:
+            periods = sorted({p for n in PAY_FEEDS for p in fs.latest(n)})
+            lo, hi = (periods[0], periods[-1]) if periods else (None, None)
+        except ValueError:  # more periods than the in-memory index holds
+            lo, hi = pop.agg(F.min("period"), F.max("period")).first()
+        first, last = first or lo, last or hi
     if first is None:
         return pop.select("period", "employee_id", F.lit(None).cast("string").alias("change")) \
             .where(F.lit(False))
