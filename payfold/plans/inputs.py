@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payfold.operators.quality import quarantine_reasons
 from payfold.sources.fx import read_fx_rates
-from payfold.sources.tables import FeedSet, read_table, table_path
+from payfold.sources.tables import FeedSet, table_path
 
 
 @dataclass
@@ -67,8 +67,7 @@ def load_inputs(spark: SparkSession, root: str, feeds: FeedSet | None = None,
     if drop_quarantined:
         salary = quarantine_reasons(salary, rates).where(~F.col("quarantined")) \
             .drop("reasons", "quarantined")
-    levels = (read_table(spark, root, "grade_levels")
-              if optional and table_exists(spark, root, "grade_levels") else None)
+    levels = fs.raw("grade_levels") if optional and fs.has("grade_levels") else None
     return PayInputs(
         salary=salary, roster=get("roster"), host=get("host_feed"),
         overseas=get("overseas_feed"), retainers=get("retainer_feed"),

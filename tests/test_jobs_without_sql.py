@@ -4,6 +4,7 @@ and plain SQL on the small tables; and checks of the physical plans."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from payfold.plans import consolidation as C
 from payfold.plans import history_jobs as H
@@ -113,3 +114,11 @@ def test_summary_plan_is_jvm_only_and_limits_before_shuffle(spark, data_root):
 def test_numbering_does_not_run_a_month_in_one_task(spark, data_root):
     plan = _plan(S.sorted_summary_job(spark, f"{data_root}/sf0.001"))
     assert "Window [row_number()" not in plan
+
+
+def test_rebuilt_rows_are_the_summary_of_changed_ready_periods(spark, root):
+    from payfold.plans.feed_checks import periods_to_rebuild
+    ready = sorted(r.period for r in periods_to_rebuild(spark, root).collect() if r.ready)
+    got = M.rebuilt_summary_rows(spark, root)
+    built = C.summary_job(spark, root).where(F.col("period").isin(ready))
+    assert sorted(map(str, got.collect())) == sorted(map(str, built.collect()))
