@@ -16,13 +16,15 @@ comparisons therefore grow with the size of a group of copies, not with its squa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payfold.llm.bitmap import bitmap_of, marked
 from payfold.llm.components import connected_components
 from payfold.llm.words import WordHasher, mix, shingle_set, slices
 from payfold.session import ensure_checkpoint_dir
@@ -57,21 +59,15 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
             ends, hashes, _, _ = hasher.words(batch.column(0))
             for lo, hi in zip(ends, ends[1:]):
                 np.add.at(total, _cells(shingle_set(hashes[lo:hi], width)), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"cell": [used.astype(np.int32).tobytes()],
-                                          "n": [total[used].tobytes()]})
-
-    def merged(a, b):
-        cells, where = np.unique(np.concatenate([np.frombuffer(x[0], np.int32) for x in (a, b)]),
-                                 return_inverse=True)
-        n = np.zeros(len(cells), np.int64)
-        np.add.at(n, where, np.concatenate([np.frombuffer(x[1], np.int64) for x in (a, b)]))
-        return cells.tobytes(), n.tobytes()
-
-    parts = docs.select(text).mapInArrow(counts, "cell binary, n binary").rdd.map(tuple)
-    cell, n = parts.treeReduce(merged, depth=3) if parts.getNumPartitions() else (b"", b"")
-    total = np.zeros(1 << COUNTER_BITS)
-    total[np.frombuffer(cell, np.int32)] = np.frombuffer(n, np.int64)
+        yield pa.RecordBatch.from_pydict({"n": [zlib.compress(total.tobytes(), 1)]})
+
+    def merged(a: bytes, b: bytes) -> bytes:
+        x, y = (np.frombuffer(zlib.decompress(c), np.int64) for c in (a, b))
+        return zlib.compress((x + y).tobytes(), 1)
+
+    parts = docs.select(text).mapInArrow(counts, "n binary").rdd.map(lambda row: bytes(row.n))
+    total = (np.frombuffer(zlib.decompress(parts.treeReduce(merged)), np.int64)
+             if parts.getNumPartitions() else np.zeros(1 << COUNTER_BITS, np.int64))
     rare = max(32.0, 2 * total.mean())
     return np.where(total < rare, 0, 1 + 4 * np.log2(np.maximum(total, rare) / rare)).astype(np.uint8)
 
@@ -150,8 +146,63 @@ def shingled(docs: DataFrame, id_col: str, text: str, width: int, percent: int)
         rows, f"id {kind}, n_shingles bigint, set_key bigint, need int, entries array<bigint>")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets reach the similarity, by exact comparison."""
+def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int, ids: DataFrame) -> DataFrame:
+    """``(set_key, shingles)`` of the documents in ``ids``, read from their texts again.
+
+    A bitmap of the ids picks the documents, so texts need no shuffle. Documents that pass
+    without being wanted add unused sets.
+    """
+    wanted = bitmap_of(ids.select(F.xxhash64("id")))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = WordHasher(), set()
+        for batch in batches:
+            keep = marked(wanted.value, batch.column(1).to_numpy())
+            for part in slices([batch.filter(pa.array(keep))], 0):
+                ends, hashes, _, _ = hasher.words(part.column(0))
+                own = [shingle_set(hashes[lo:hi], width) for lo, hi in zip(ends, ends[1:])]
+                new = {k: x for x in own if (k := set_key(x)) not in seen}
+                seen.update(new)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(new, pa.int64()), pa.array([x.tobytes() for x in new.values()], pa.binary())],
+                    ["set_key", "shingles"])
+
+    return (docs.select(docs[text], F.xxhash64(docs[id_col]))
+            .mapInArrow(rows, "set_key bigint, shingles binary"))
+
+
+def shared_entries(found: DataFrame) -> DataFrame:
+    """The index entries that sets have in common, a row per entry and set.
+
+    Nearly all entries belong to one set alone. A bitmap of the shared ones removes those
+    before the entries are joined with their sets.
+    """
+    indexed = found.where("entries is not null")
+    shared = (indexed.select("set_key", F.explode("entries").alias("entry"))
+              .groupBy("entry").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b"))
+              .where("_a <> _b").select("entry").checkpoint())
+    bitmap = bitmap_of(shared)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = batch.column(3)
+            values = entries.flatten().to_numpy()
+            keep = marked(bitmap.value, values)
+            row = np.repeat(np.arange(len(batch)), entries.value_lengths().to_numpy())[keep]
+            rest = batch.select([0, 1, 2]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(values[keep])],
+                                             ["set_key", "size", "need", "entry"])
+
+    return (indexed.select("set_key", "n_shingles", "need", "entries")
+            .mapInArrow(rows, "set_key bigint, size bigint, need int, entry bigint")
+            .join(shared, "entry", "left_semi").distinct())
+
+
+def similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose shingle sets reach the similarity, by exact comparison.
+
+    ``sets_of`` gives the ``(set_key, shingles)`` of the keys in a one-column frame.
+    """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,10 +214,12 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(p) + len(q) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.select("a", "b").checkpoint()
+    sets = sets_of(pairs.select("a").union(pairs.select("b")).distinct()).checkpoint()
     x = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y")
-            .mapInArrow(linked, "a bigint, b bigint"))
+    return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+            .mapInArrow(linked, "a bigint, b bigint").checkpoint())
 
 
 def _grouped(postings: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,7 +236,7 @@ def _near_size(percent: int):
     return F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
 
 
-def set_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def set_links(postings: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links between set keys that join the same groups as all links would.
 
     ``postings`` has a row per index entry and set. While entries hold many sets of different
@@ -206,9 +259,10 @@ def set_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             F.min_by(F.struct(*side("b")), F.xxhash64("group", F.lit(turn))).alias("hub"))
         met = (postings.select("entry", *side("a")).join(chosen, "entry").select("*", "hub.*")
                .where("a_group <> b_group").where(_near_size(percent))
-               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-        found = similar(met, sets, percent).checkpoint()
+               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
+                                      F.min(F.least("a_need", "b_need")).alias("need"))
+               .where("n >= need").groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+        found = similar(met, sets_of, percent)
         if turn > 2 and found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -218,7 +272,7 @@ def set_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
                                     F.min(F.least("a_need", "b_need")).alias("need"))
              .where("n >= need"))
-    rest = similar(pairs, sets, percent)
+    rest = similar(pairs, sets_of, percent)
     return rest if links is None else links.union(rest)
 
 
@@ -237,30 +291,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         raise ValueError("percent must lie over 50 and at most at 100")
     ensure_checkpoint_dir(docs.sparkSession)
     found = shingled(docs, id_col, text, width, percent).checkpoint()
-    entries = found.where("entries is not null").select(
-        "set_key", F.col("n_shingles").alias("size"), "need", F.explode("entries").alias("entry"))
-    shared = (entries.groupBy("entry").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b"))
-              .where("_a <> _b").select("entry"))
-    postings = (entries.join(shared, "entry", "left_semi").distinct()
-                .withColumn("group", F.col("set_key")).checkpoint())
-    holders = (found.where("entries is not null")
-               .join(postings.select("set_key").distinct(), "set_key", "left_semi")
-               .groupBy("set_key").agg(F.min("id").alias("id")).select("id").distinct())
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in slices(batches, 0):
-            ends, hashes, _, _ = hasher.words(batch.column(0))
-            own = [shingle_set(hashes[lo:hi], width) for lo, hi in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(x) for x in own], pa.int64()),
-                 pa.array([x.tobytes() for x in own], pa.binary())], ["set_key", "shingles"])
-
-    same_id = docs[id_col].eqNullSafe(holders["id"])
-    sets = (docs.join(holders, same_id, "left_semi").select(text)
-            .mapInArrow(sets_of, "set_key bigint, shingles binary")
-            .dropDuplicates(["set_key"]).checkpoint())
-    groups = connected_components(set_links(postings, sets, percent)).withColumnRenamed("node", "set_key")
+    postings = shared_entries(found).withColumn("group", F.col("set_key")).checkpoint()
+
+    def sets_of(keys: DataFrame) -> DataFrame:
+        ids = (found.where("entries is not null").join(keys.toDF("set_key"), "set_key", "left_semi")
+               .groupBy("set_key").agg(F.min("id").alias("id")))
+        return shingle_sets(docs, id_col, text, width, ids)
+
+    groups = connected_components(set_links(postings, sets_of, percent)).withColumnRenamed("node", "set_key")
     named = found.join(groups, "set_key", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("_g"))
     smallest = named.where("_g is not null").groupBy("_g").agg(F.min("id").alias("_least"))
