@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payfold.llm.bitmap import bitmap_of, marked
@@ -31,7 +31,9 @@ from payfold.session import ensure_checkpoint_dir
 
 COUNTER_BITS = 20
 EXTRA_SHARED = 4
-PAIRS_PER_ENTRY = 8
+# Smallest shingles by hash that bring close copies together, and how many of them must agree.
+FIRST_SHINGLES, FIRST_SHARED = 6, 3
+HUBS = 4
 _COMBINE = np.array([0xD6E8FEB86659FD93, 0xA3B195354A39B70D, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -45,6 +47,16 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total])).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of shingles, whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as these bits, so far-apart sets are told from
+    four numbers each.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """How frequent shingles are over all documents, as a table of 2**COUNTER_BITS levels.
 
@@ -97,7 +109,7 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tup
     step = n.bit_length() - 1
     entries = [rare]
     for s in (step, step + 1) if 100 * n >= percent << (step + 1) else (step,):
-        kind = mix(frequent ^ _COMBINE[2]) % np.uint64(max(1, (1 << s) // 8))
+        kind = mix(frequent ^ _COMBINE[2]) % np.uint64(max(1, (1 << s) // 4))
         first = np.zeros(len(frequent), dtype=bool)
         first[np.unique(kind, return_index=True)[1]] = True
         end = int(np.searchsorted(np.cumsum(~first), spare + 1 - len(rare))) + 1
@@ -117,7 +129,7 @@ def shingled(docs: DataFrame, id_col: str, text: str, width: int, percent: int)
     """Per document its number of shingles, a key of its shingle set and its index entries.
 
     Documents with equal sets have equal keys and stand for each other from here on. A task
-    gives the entries of a set only once; ``entries`` is null on its other copies.
+    gives the entries of a set only once; they are null on its other copies.
     """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, text, width))
 
@@ -125,7 +137,7 @@ def shingled(docs: DataFrame, id_col: str, text: str, width: int, percent: int)
         hasher, seen = WordHasher(), set()
         for batch in slices(batches, 1):
             ends, hashes, _, _ = hasher.words(batch.column(1))
-            sizes, keys, need, entries = [], [], [], []
+            sizes, keys, need, bits, first, entries = [], [], [], [], [], []
             for lo, hi in zip(ends, ends[1:]):
                 own = shingle_set(hashes[lo:hi], width)
                 key = set_key(own)
@@ -135,15 +147,19 @@ def shingled(docs: DataFrame, id_col: str, text: str, width: int, percent: int)
                 sizes.append(len(own))
                 keys.append(key)
                 need.append(least)
+                bits.append(parity_bits(own) if new else None)
+                first.append(own[:FIRST_SHINGLES].view(np.int64) if new else None)
                 entries.append(None if found is None else found.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(need, pa.int32()), pa.array(entries, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_key", "need", "entries"])
+                 pa.array(need, pa.int32()), pa.array(bits, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64())),
+                 pa.array(entries, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_key", "need", "bits", "first", "entries"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text).mapInArrow(
-        rows, f"id {kind}, n_shingles bigint, set_key bigint, need int, entries array<bigint>")
+        rows, f"id {kind}, n_shingles bigint, set_key bigint, need int, bits array<bigint>, "
+              "first array<bigint>, entries array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int, ids: DataFrame) -> DataFrame:
@@ -171,30 +187,30 @@ def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int, ids: DataF
             .mapInArrow(rows, "set_key bigint, shingles binary"))
 
 
-def shared_entries(found: DataFrame) -> DataFrame:
-    """The index entries that sets have in common, a row per entry and set.
+def shared_entries(indexed: DataFrame) -> DataFrame:
+    """The index entries in which sets of different groups meet, a row per entry and set.
 
-    Nearly all entries belong to one set alone. A bitmap of the shared ones removes those
-    before the entries are joined with their sets.
+    Nearly all entries belong to one set or group alone. A bitmap of the shared ones removes
+    those before the entries are joined with their sets.
     """
-    indexed = found.where("entries is not null")
-    shared = (indexed.select("set_key", F.explode("entries").alias("entry"))
-              .groupBy("entry").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b"))
+    shared = (indexed.select("group", F.explode("entries").alias("entry"))
+              .groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
               .where("_a <> _b").select("entry").checkpoint())
     bitmap = bitmap_of(shared)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = batch.column(3)
+            entries = batch.column(5)
             values = entries.flatten().to_numpy()
             keep = marked(bitmap.value, values)
             row = np.repeat(np.arange(len(batch)), entries.value_lengths().to_numpy())[keep]
-            rest = batch.select([0, 1, 2]).take(pa.array(row))
+            rest = batch.select([0, 1, 2, 3, 4]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(values[keep])],
-                                             ["set_key", "size", "need", "entry"])
+                                             ["set_key", "size", "need", "bits", "group", "entry"])
 
-    return (indexed.select("set_key", "n_shingles", "need", "entries")
-            .mapInArrow(rows, "set_key bigint, size bigint, need int, entry bigint")
+    return (indexed.select("set_key", "size", "need", "bits", "group", "entries")
+            .mapInArrow(rows, "set_key bigint, size bigint, need int, bits array<bigint>, "
+              "group bigint, entry bigint")
             .join(shared, "entry", "left_semi").distinct())
 
 
@@ -222,58 +238,64 @@ def similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent
             .mapInArrow(linked, "a bigint, b bigint").checkpoint())
 
 
-def _grouped(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """The postings with the current group of each set; entries inside one group are gone."""
+def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the current ``group`` of each ``set_key``."""
     groups = connected_components(links).withColumnRenamed("node", "set_key")
-    named = (postings.drop("group").join(groups, "set_key", "left")
-             .withColumn("group", F.coalesce("component", "set_key")).drop("component"))
-    open_entries = (named.groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
-                    .where("_a <> _b").select("entry"))
-    return named.join(open_entries, "entry", "left_semi").checkpoint()
+    return (rows.drop("group").join(groups, "set_key", "left")
+            .withColumn("group", F.coalesce("component", "set_key")).drop("component"))
+
+
+def _side(name: str) -> list[Column]:
+    return [F.col("set_key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "need", "bits", "group"))]
 
 
-def _near_size(percent: int):
-    return F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+def _could_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` are in different groups and may be similar by size and bits."""
+    unequal = " + ".join(f"bit_count(a_bits[{i}] ^ b_bits[{i}])" for i in range(4))
+    return F.expr(f"a_group <> b_group and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size) "
+                  f"and ({unequal}) * {100 + percent} <= {100 - percent} * (a_size + b_size)")
 
 
-def set_links(postings: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def hub_links(postings: DataFrame, sets_of: Callable, percent: int, turn: int) -> DataFrame:
+    """Links between sets and the hubs of their entries.
+
+    Each entry has a few sets as its hubs, others at each turn. Of the hubs that it meets, a set
+    is compared with the one that has the most equal parity bits.
+    """
+    hub = F.struct(*_side("b"))
+    hubs = postings.groupBy("entry").agg(*[
+        F.min_by(hub, F.xxhash64("set_key", F.lit(turn * HUBS + k))).alias(f"_{k}") for k in range(HUBS)])
+    hubs = hubs.select("entry", F.explode(F.array_distinct(F.array(*[f"_{k}" for k in range(HUBS)]))).alias("hub"))
+    apart = F.expr(" + ".join(f"bit_count(a_bits[{i}] ^ b_bits[{i}])" for i in range(4)))
+    met = (postings.select("entry", *_side("a")).join(hubs.select("entry", "hub.*"), "entry")
+           .where(_could_link(percent)).groupBy("a", "b")
+           .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a_need", "b_need")).alias("need"),
+                F.min(apart).alias("apart"))
+           .where("n >= need").groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")))
+    return similar(met, sets_of, percent)
+
+
+def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links between set keys that join the same groups as all links would.
 
-    ``postings`` has a row per index entry and set. While entries hold many sets of different
-    groups, each set is compared with the one it meets most among one chosen set per entry.
-    Then every pair of sets that share entries and are still in different groups is compared.
+    Close copies are first brought together by their smallest shingles, so the entries that they
+    all share need no attention later. Two more turns of hubs, over the whole index, join most
+    of what remains. At last every pair of sets that share enough entries and are still in
+    different groups is compared.
     """
-    side = lambda p: [F.col("set_key").alias(p), F.col("size").alias(f"{p}_n"),
-                      F.col("need").alias(f"{p}_need"), F.col("group").alias(f"{p}_group")]
-    links, turn = None, 0
-    while True:
-        sizes = postings.groupBy("entry", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        cross, total = (sizes.groupBy("entry").agg(F.sum("n").alias("n"), F.sum(F.expr("n * n")).alias("nn"))
-                        .agg(F.sum(F.expr("(n * n - nn) / 2")), F.sum("n")).first())
-        if not total:
-            return links if links is not None else postings.select(
-                F.col("set_key").alias("a"), F.col("set_key").alias("b")).limit(0)
-        if cross <= PAIRS_PER_ENTRY * total:
-            break
-        chosen = postings.groupBy("entry").agg(
-            F.min_by(F.struct(*side("b")), F.xxhash64("group", F.lit(turn))).alias("hub"))
-        met = (postings.select("entry", *side("a")).join(chosen, "entry").select("*", "hub.*")
-               .where("a_group <> b_group").where(_near_size(percent))
-               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
-                                      F.min(F.least("a_need", "b_need")).alias("need"))
-               .where("n >= need").groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-        found = similar(met, sets_of, percent)
-        if turn > 2 and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        postings, turn = _grouped(postings, links), turn + 1
-    pairs = (postings.select("entry", *side("a")).join(postings.select("entry", *side("b")), "entry")
-             .where("a < b and a_group <> b_group").where(_near_size(percent))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
-                                    F.min(F.least("a_need", "b_need")).alias("need"))
+    traits = ["set_key", "size", "need", "bits", "group"]
+    first = (indexed.withColumn("need", F.least(F.lit(FIRST_SHARED), F.size("first")))
+             .select(*traits, F.explode("first").alias("entry")).distinct().checkpoint())
+    links = hub_links(first, sets_of, percent, 0)
+    postings = shared_entries(_with_groups(indexed, links)).checkpoint()
+    for turn in (1, 2):
+        links = links.union(hub_links(postings, sets_of, percent, turn))
+        postings = _with_groups(postings, links).checkpoint()
+    pairs = (postings.select("entry", *_side("a")).join(postings.select("entry", *_side("b")), "entry")
+             .where("a < b").where(_could_link(percent)).groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a_need", "b_need")).alias("need"))
              .where("n >= need"))
-    rest = similar(pairs, sets_of, percent)
-    return rest if links is None else links.union(rest)
+    return links.union(similar(pairs, sets_of, percent))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -291,16 +313,28 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         raise ValueError("percent must lie over 50 and at most at 100")
     ensure_checkpoint_dir(docs.sparkSession)
     found = shingled(docs, id_col, text, width, percent).checkpoint()
-    postings = shared_entries(found).withColumn("group", F.col("set_key")).checkpoint()
+    indexed = found.where("entries is not null").select(
+        "set_key", F.col("n_shingles").alias("size"), "need", "bits", F.col("set_key").alias("group"), "first", "entries")
 
     def sets_of(keys: DataFrame) -> DataFrame:
         ids = (found.where("entries is not null").join(keys.toDF("set_key"), "set_key", "left_semi")
                .groupBy("set_key").agg(F.min("id").alias("id")))
         return shingle_sets(docs, id_col, text, width, ids)
 
-    groups = connected_components(set_links(postings, sets_of, percent)).withColumnRenamed("node", "set_key")
+    groups = connected_components(set_links(indexed, sets_of, percent)).withColumnRenamed("node", "set_key")
     named = found.join(groups, "set_key", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("_g"))
     smallest = named.where("_g is not null").groupBy("_g").agg(F.min("id").alias("_least"))
     return named.join(smallest, "_g", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("_least", "id").alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5,
+                  percent: int = 80) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest id.
+
+    Documents without words and those with null ids stay, and so do repeated rows of one id.
+    """
+    groups = similar_groups(docs, id_col, text, width, percent)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
