@@ -114,24 +114,32 @@ def changed_periods(uploads: DataFrame, since: Column) -> DataFrame:
             .groupBy("period").agg(F.array_sort(F.collect_set("feed")).alias("changed_feeds")))
 
 
-def restatement_diff(rows: DataFrame, key: str = "employee_id", value: str = "ctc") -> DataFrame:
+def last_two_uploads(feed: DataFrame) -> DataFrame:
+    """The rows of each period's newest upload (``upload`` 1) and of the one before it (2).
+
+    Periods with a single upload are left out. All rows count, so an upload without a single
+    employee number is an upload too.
+    """
+    uploads = feed.groupBy("period", "uploaded_at").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    place = F.row_number().over(Window.partitionBy("period").orderBy(F.desc("uploaded_at")))
+    ranked = (uploads.withColumn("upload", place)
+              .withColumn("_uploads", F.count(F.lit(1)).over(Window.partitionBy("period")))
+              .where("upload <= 2 and _uploads > 1").drop("_uploads"))
+    # Two rows per period.
+    return feed.join(F.broadcast(ranked), ["period", "uploaded_at"])
+
+
+def restatement_diff(tagged: DataFrame, key: str = "employee_id", value: str = "ctc") -> DataFrame:
     """What the newest upload of each period changed against the upload before it.
 
-    ``rows`` holds every upload's rows with one row per (period, uploaded_at, key).
-    Periods with a single upload give nothing. Change is 'added', 'removed' or 'changed'
-    (``value`` differs, null-safely).
+    ``tagged`` holds rows of ``last_two_uploads``, one per (period, upload, key). Change is
+    'added', 'removed' or 'changed' (``value`` differs, null-safely).
     """
-    uploads = rows.select("period", "uploaded_at").distinct()
-    w = Window.partitionBy("period").orderBy(F.desc("uploaded_at"))
-    ranked = uploads.withColumn("_k", F.row_number().over(w)).where("_k <= 2")
-    tagged = rows.join(F.broadcast(ranked), ["period", "uploaded_at"])
-    new = tagged.where("_k = 1").select("period", key, F.col(value).alias(f"new_{value}"),
+    new = tagged.where("upload = 1").select("period", key, F.col(value).alias(f"new_{value}"),
                                         F.lit(True).alias("_in_new"))
-    old = tagged.where("_k = 2").select("period", key, F.col(value).alias(f"old_{value}"),
+    old = tagged.where("upload = 2").select("period", key, F.col(value).alias(f"old_{value}"),
                                         F.lit(True).alias("_in_old"))
-    has_old = ranked.where("_k = 2").select("period")
-    both = new.join(F.broadcast(has_old), "period", "left_semi") \
-        .join(old, ["period", key], "full_outer")
+    both = new.join(old, ["period", key], "full_outer")
     change = (F.when(F.col("_in_old").isNull(), "added")
               .when(F.col("_in_new").isNull(), "removed")
               .when(~F.col(f"old_{value}").eqNullSafe(F.col(f"new_{value}")), "changed"))
@@ -150,32 +158,15 @@ def _values_equal(cols: Sequence[str], a: str, b: str) -> Column:
     return eq
 
 
-def merge_history(history: DataFrame | None, snapshots: DataFrame,
-                  columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
-    """Merge monthly attribute snapshots into a type-2 history.
+def attribute_versions(months: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
+    """Type-2 history of monthly attributes.
 
-    ``snapshots`` holds one row per (employee_id, period) with ``columns``; ``history``
-    holds versions (employee_id, valid_from, valid_to, columns..., is_current) or is None.
-    A version is a maximal run of consecutive months with equal values (null-safe); an
-    absent month or a change starts a new one. Months already covered by a stored version
-    are ignored, so merging a period twice changes nothing, and periods may arrive in any
-    order. Only employees with new snapshots are rebuilt; the others pass through.
+    ``months`` holds one row per (employee_id, period) with ``columns``. A version is a maximal
+    run of consecutive months with equal values (null-safe); an absent month or a change starts
+    a new one.
     """
-    snaps = snapshots.select("employee_id", F.col("period").alias("valid_from"),
-                             F.col("period").alias("valid_to"), *columns)
-    if history is None:
-        runs = snaps
-        untouched = None
-    else:
-        stored = history.select("employee_id", "valid_from", "valid_to", *columns)
-        covered = snaps.alias("s").join(
-            stored.alias("h"),
-            (F.col("s.employee_id") == F.col("h.employee_id"))
-            & F.col("s.valid_from").between(F.col("h.valid_from"), F.col("h.valid_to")),
-            "left_anti")
-        touched = covered.select("employee_id").distinct()
-        runs = covered.unionByName(stored.join(touched, "employee_id", "left_semi"))
-        untouched = history.join(touched, "employee_id", "left_anti")
+    runs = months.select("employee_id", F.col("period").alias("valid_from"),
+                         F.col("period").alias("valid_to"), *columns)
     w = Window.partitionBy("employee_id").orderBy("valid_from")
     prev = {f"_p_{c}": F.lag(c).over(w) for c in ("valid_to", *columns)}
     runs = runs.withColumns(prev)
@@ -190,18 +181,11 @@ def merge_history(history: DataFrame | None, snapshots: DataFrame,
     latest = Window.partitionBy("employee_id")
     versions = versions.withColumn(
         "is_current", F.col("valid_to") == F.max("valid_to").over(latest)).drop("_version")
-    out = versions.select("employee_id", "valid_from", "valid_to", *columns, "is_current")
-    return out if untouched is None else out.unionByName(untouched.select(*out.columns))
-
+    return versions.select("employee_id", "valid_from", "valid_to", *columns, "is_current")
 
-def upsert_latest(dimension: DataFrame | None, updates: DataFrame, key: str = "employee_id",
-                  order: str = "last_period") -> DataFrame:
-    """Upsert rows keyed by ``key``, keeping the row with the greatest ``order``.
 
-    Applying updates in any order gives the same table, because the kept row depends only
-    on ``order`` (ties keep equal rows).
-    """
-    rows = updates if dimension is None else dimension.unionByName(updates)
-    cols = [c for c in rows.columns if c != key]
-    best = F.max_by(F.struct(*cols), F.col(order))
-    return rows.groupBy(key).agg(best.alias("_r")).select(key, "_r.*")
+def latest_attributes(months: DataFrame) -> DataFrame:
+    """One row per employee from their latest month, which becomes ``last_period``."""
+    values = [c for c in months.columns if c not in ("employee_id", "period")]
+    latest = F.max_by(F.struct(F.col("period").alias("last_period"), *values), "period").alias("_r")
+    return months.groupBy("employee_id").agg(latest).select("employee_id", "_r.*")

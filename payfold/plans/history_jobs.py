@@ -1,46 +1,37 @@
-"""Jobs over months: population changes, cost changes, restatements, the stored type-2
-attribute history and the stored current-attribute dimension."""
+"""Jobs over months: population changes, cost changes, restatements, and the type-2 history and
+current attributes of employees over stored roster months."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from payfold.operators.analytics import approx_distinct
-from payfold.operators.history import (PLACEHOLDER_ID, merge_history, month_over_month,
-                                       population_changes, restatement_diff, upsert_latest)
+from payfold.operators.history import (PLACEHOLDER_ID, attribute_versions, last_two_uploads,
+                                       latest_attributes, month_over_month, population_changes,
+                                       restatement_diff)
 from payfold.operators.populations import (last_rows, pay_rows, resolve_precedence,
                                            retainer_ids, roster_first_rows)
 from payfold.operators.ranking import top_row
-from payfold.schemas import PAY_FEEDS
+from payfold.schemas import FEED_SCHEMAS, PAY_FEEDS, REPORT_MONTHS
 from payfold.session import work_dir
 from payfold.sources.tables import FeedSet, read_table
+from payfold.sources.upload_log import newest_uploads, store_uploads, stored_uploads
 
 
-def joiners_and_leavers(spark: SparkSession, root: str, first: str | None = None,
-                        last: str | None = None) -> DataFrame:
+def joiners_and_leavers(spark: SparkSession, root: str, first: str = REPORT_MONTHS[0],
+                        last: str = REPORT_MONTHS[1]) -> DataFrame:
     """Employees joining or leaving the consolidated population month over month.
 
-    The months run from ``first`` to ``last``; by default from the earliest to the latest
-    period with current pay rows, read from the upload index rather than the rows.
+    The months run from ``first`` to ``last``. One without pay rows has an empty population:
+    everyone leaves in it, and those who return join in the month after.
     """
     fs = FeedSet(spark, root)
     fs.resolve(PAY_FEEDS)
-    win = resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
-    pop = win.select("period", "employee_id")
-    if first is None or last is None:
-        try:
-            periods = sorted({p for n in PAY_FEEDS for p in fs.latest(n)})
-            lo, hi = (periods[0], periods[-1]) if periods else (None, None)
-        except ValueError:  # more periods than the in-memory index holds
-            lo, hi = pop.agg(F.min("period"), F.max("period")).first()
-        first, last = first or lo, last or hi
-    if first is None:
-        return pop.select("period", "employee_id", F.lit(None).cast("string").alias("change")) \
-            .where(F.lit(False))
+    winners = resolve_precedence(pay_rows({n: fs.current(n) for n in PAY_FEEDS}))
     # Precedence keeps one row per employee and month, so members are already unique.
-    return population_changes(pop, first, last, unique=True)
+    return population_changes(winners.select("period", "employee_id"), first, last, unique=True)
 
 
 def ctc_month_over_month(spark: SparkSession, root: str) -> DataFrame:
@@ -55,48 +46,52 @@ def ctc_month_over_month(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
     """Employees added, removed or re-costed by each period's latest salary correction."""
-    salary = read_table(spark, root, "salary_feed").where(F.col("employee_id").isNotNull())
-    per_upload = top_row(salary, ["period", "uploaded_at", "employee_id"], [F.desc("row_seq")])
-    return restatement_diff(per_upload.select("period", "uploaded_at", "employee_id", "ctc"))
+    salary = last_two_uploads(read_table(spark, root, "salary_feed"))
+    rows = top_row(salary.where(F.col("employee_id").isNotNull()),
+                   ["period", "upload", "employee_id"], [F.desc("row_seq")])
+    return restatement_diff(rows.select("period", "upload", "employee_id", "ctc"))
 
 
-def _roster_snapshots(spark: SparkSession, root: str) -> DataFrame:
+ROSTER_MONTH = StructType([f for f in FEED_SCHEMAS["roster"] if f.name in (
+    "employee_id", "period", "uploaded_at", "work_site", "grade", "bu_code", "country", "experience")])
+
+
+def store_roster_months(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Add the current roster months of ``root`` to the stored ones; return all stored months.
+
+    Each month keeps the values of its newest upload, whichever came first: a correction
+    replaces the month's values and removes people that it no longer lists, and a month that is
+    applied again changes nothing.
+    """
     first = roster_first_rows(FeedSet(spark, root).current("roster"))
-    return first.where(F.col("employee_id").isNotNull()
-                       & (F.col("employee_id") != F.lit(PLACEHOLDER_ID)))
+    months = (first.where(F.col("employee_id").isNotNull() & (F.col("employee_id") != F.lit(PLACEHOLDER_ID)))
+              .select(*ROSTER_MONTH.names))
+    stored = stored_uploads(spark, path, ROSTER_MONTH)
+    if stored is not None:
+        applied = stored.select("period", "uploaded_at").distinct()
+        months = months.join(F.broadcast(applied), ["period", "uploaded_at"], "left_anti")
+    store_uploads(months, path)
+    return newest_uploads(spark, path, ROSTER_MONTH)
+
+
+def employee_attribute_history(spark: SparkSession, root: str, months_path: str | None = None) -> DataFrame:
+    """Type-2 history of grade, BU code and country over all stored roster months.
+
+    The roster months of ``root`` are first merged into those at ``months_path`` (a new folder
+    under the shared folder when omitted).
+    """
+    path = months_path or work_dir(spark, "employee_attribute_history")
+    return attribute_versions(store_roster_months(spark, root, path))
 
 
-def employee_attribute_history(spark: SparkSession, root: str,
-                               history_path: str | None = None) -> DataFrame:
-    """Type-2 history of grade, BU code and country, merged into a stored table.
+def employee_current_attributes(spark: SparkSession, root: str, months_path: str | None = None) -> DataFrame:
+    """One row per employee with attributes from their latest stored roster month.
 
-    The stored history at ``history_path`` (a new folder under the shared folder when
-    omitted) is read if present, the roster months are merged in, and the result is written
-    as a new version beside it; the returned DataFrame reads that version.
+    Months are merged as in ``employee_attribute_history``, which may share the folder.
     """
-    path = history_path or work_dir(spark, "employee_attribute_history")
-    stored = _read_optional(spark, f"{path}/current")
-    merged = merge_history(stored, _roster_snapshots(spark, root))
-    version = f"{path}/v-{_stamp()}"
-    merged.write.mode("errorifexists").parquet(version)
-    _point(spark, path, version)
-    return spark.read.parquet(version)
-
-
-def employee_current_attributes(spark: SparkSession, root: str,
-                                dimension_path: str | None = None) -> DataFrame:
-    """One row per employee with attributes from their latest roster period, upserted
-    into a stored dimension."""
-    path = dimension_path or work_dir(spark, "employee_current_attributes")
-    snaps = _roster_snapshots(spark, root).select(
-        "employee_id", F.col("period").alias("last_period"), "work_site", "grade", "bu_code",
-        "country", "experience")
-    stored = _read_optional(spark, f"{path}/current")
-    merged = upsert_latest(stored, snaps)
-    version = f"{path}/v-{_stamp()}"
-    merged.write.mode("errorifexists").parquet(version)
-    _point(spark, path, version)
-    return spark.read.parquet(version)
+    path = months_path or work_dir(spark, "employee_current_attributes")
+    return latest_attributes(store_roster_months(spark, root, path).select(
+        "employee_id", "period", "work_site", "grade", "bu_code", "country", "experience"))
 
 
 def approx_distinct_employees(spark: SparkSession, root: str) -> DataFrame:
@@ -109,25 +104,3 @@ def approx_distinct_employees(spark: SparkSession, root: str) -> DataFrame:
     for d in ids[1:]:
         out = out.unionByName(d)
     return approx_distinct(out, ["period"], "employee_id", "employees")
-
-
-def _stamp() -> str:
-    import time
-    import uuid
-    return f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-
-
-def _read_optional(spark: SparkSession, pointer: str) -> DataFrame | None:
-    """The table version a pointer file names, or None when nothing is stored yet."""
-    try:
-        row = spark.read.text(pointer).first()
-    except AnalysisException:  # no pointer yet: nothing stored
-        return None
-    return spark.read.parquet(row.value) if row else None
-
-
-def _point(spark: SparkSession, path: str, version: str) -> None:
-    """Make ``version`` the stored table: rewrite the one-line pointer after the data is
-    complete, so readers see the old version or the new one, never a partial write."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/current")

@@ -19,6 +19,7 @@ from payfold.operators.analytics import (approx_median, approx_quantiles,
                                          usd_kpis, usd_median)
 from payfold.operators.enrich import convert_currency
 from payfold.plans.inputs import load_rates
+from payfold.schemas import REPORT_MONTHS
 from payfold.sources.tables import FeedSet
 
 
@@ -107,9 +108,14 @@ def rollup_job(spark: SparkSession, root: str) -> DataFrame:
     return df.select("period", "level", "country", "company_code", "grade", "rows", "sum_ctc")
 
 
-def kpi_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and total US-dollar cost per month with the change from the month before."""
-    k = usd_kpis(salaried_summary_job(spark, root)).select("period", "avg_usd", "sum_usd")
+def kpi_trend_job(spark: SparkSession, root: str, first: str = REPORT_MONTHS[0],
+                  last: str = REPORT_MONTHS[1]) -> DataFrame:
+    """Mean and total US-dollar cost per month with the change from the month before.
+
+    Months outside ``first`` to ``last`` are neither reported nor compared with.
+    """
+    rows = salaried_summary_job(spark, root).where(F.col("period").between(first, last))
+    k = usd_kpis(rows).select("period", "avg_usd", "sum_usd")
     prev = k.select(shift_period("period", 1).alias("period"),
                     F.col("avg_usd").alias("prev_avg_usd"))
     out = k.join(prev, "period", "left")

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# First and last month of the month-by-month reports.
+REPORT_MONTHS = ("2025-01", "2025-12")
+
 MONEY = T.DecimalType(18, 4)
 RATE = T.DecimalType(19, 10)
 USD = T.DecimalType(38, 14)

@@ -1,18 +1,13 @@
 """Structured Streaming jobs that apply salary uploads as they arrive.
 
-Uploads land as Parquet files in a folder. Each micro-batch may hold any mix of uploads,
-in any arrival order, late corrections included. The stream keeps a partitioned table of
-current rows: for each period in the batch, the batch's newest upload replaces the stored
-period only when it is newer than what is stored; an older upload arriving late changes
-nothing. The replacement is a dynamic partition overwrite, so re-running a batch after a
-stop writes the same rows again: with the checkpointed offsets, no row is lost or repeated.
-
-An upload is expected to arrive as one file (as the feeds are delivered), or with all its
-files in the same micro-batch; the stream does not merge one upload split over batches.
-
-The live headcount job recomputes the per-period figures for the periods a batch touched,
-from the maintained current rows, so a correction retracts the replaced upload's
-contribution by construction.
+Uploads land as Parquet files in a folder. Each micro-batch may hold any mix of uploads, in
+any arrival order, late corrections and single files of an upload included. Its rows are added
+to an upload table under the batch's number, so a batch that runs again after a stop replaces
+its own rows only. The current rows are those of each period's newest upload: with the
+checkpointed offsets, none is lost or repeated.
+
+The live headcount job recomputes the figures of every period in a batch from the current
+rows, so a correction retracts the replaced upload's contribution by construction.
 """
 
 from __future__ import annotations
@@ -20,51 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from payfold.schemas import FEED_SCHEMAS
 from payfold.session import work_dir
 from payfold.sources.store import write_partitioned
+from payfold.sources.upload_log import newest_uploads, store_uploads
 
 
-def _stored_uploads(spark: SparkSession, path: str, periods: list[str]) -> dict[str, int]:
-    try:
-        stored = spark.read.schema(FEED_SCHEMAS["salary_feed"]).parquet(path)
-    except AnalysisException:
-        return {}
-    rows = (stored.where(F.col("period").isin(periods)).groupBy("period")
-            .agg(F.max(F.unix_micros("uploaded_at")).alias("us")).collect())
-    return {r.period: r.us for r in rows}
+def apply_upload_batch(batch: DataFrame, batch_id: int, path: str) -> list[str]:
+    """Store one batch of upload rows and return its periods (a few values)."""
+    periods = sorted(r.period for r in batch.select("period").distinct().collect() if r.period)
+    if periods:
+        store_uploads(batch, path, f"batch-{batch_id}")
+    return periods
 
 
-def apply_upload_batch(batch: DataFrame, current_path: str) -> list[str]:
-    """Apply one batch of upload rows to the current-rows table; return periods replaced.
-
-    The per-period decision reads one upload instant per period (a few values), never the
-    rows themselves.
-    """
-    spark = batch.sparkSession
-    newest = batch.groupBy("period").agg(F.max(F.unix_micros("uploaded_at")).alias("us"))
-    incoming = {r.period: r.us for r in newest.collect() if r.period is not None}
-    if not incoming:
-        return []
-    stored = _stored_uploads(spark, current_path, list(incoming))
-    replace = {p: us for p, us in incoming.items() if us > stored.get(p, -(2**63))}
-    if not replace:
-        return []
-    keep = F.lit(False)
-    for p, us in replace.items():
-        keep = keep | ((F.col("period") == p)
-                       & (F.unix_micros("uploaded_at") == F.lit(us)))
-    write_partitioned(batch.where(keep), current_path)
-    return sorted(replace)
+def current_salary_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of each period's newest salary upload in the table at ``path``."""
+    return newest_uploads(spark, path, FEED_SCHEMAS["salary_feed"])
 
 
 def start_upload_resolution(spark: SparkSession, source: str, current_path: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             on_periods=None, every: str | None = None) -> StreamingQuery:
     """Stream salary uploads from ``source`` (a folder or glob of Parquet files) into the
-    current-rows table at ``current_path``.
+    upload table at ``current_path``, which ``current_salary_rows`` reads.
 
     By default the stream processes what has arrived and stops (a scheduled run); with
     ``every`` (such as ``"5 minutes"``) it keeps running and polls at that interval.
@@ -75,7 +50,7 @@ def start_upload_resolution(spark: SparkSession, source: str, current_path: str,
     stream = reader.parquet(source)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        periods = apply_upload_batch(batch, current_path)
+        periods = apply_upload_batch(batch, batch_id, current_path)
         if on_periods is not None and periods:
             on_periods(batch.sparkSession, periods)
 
@@ -99,9 +74,8 @@ def start_live_headcount(spark: SparkSession, source: str, current_path: str,
                          every: str | None = None) -> StreamingQuery:
     """Maintain current rows and the per-period headcount table together."""
     def refresh(session: SparkSession, periods: list[str]) -> None:
-        cur = session.read.schema(FEED_SCHEMAS["salary_feed"]).parquet(current_path) \
-            .where(F.col("period").isin(periods))
-        write_partitioned(headcount(cur), headcount_path)
+        rows = current_salary_rows(session, current_path).where(F.col("period").isin(periods))
+        write_partitioned(headcount(rows), headcount_path)
 
     return start_upload_resolution(spark, source, current_path, checkpoint,
                                    max_files_per_trigger, refresh, every)
@@ -118,8 +92,7 @@ def stream_upload_resolution(spark: SparkSession, root: str) -> DataFrame:
     q = start_upload_resolution(spark, _salary_glob(root), f"{base}/current",
                                 f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(FEED_SCHEMAS["salary_feed"]).parquet(f"{base}/current") \
-        .select("period", "row_seq", "uploaded_at")
+    return current_salary_rows(spark, f"{base}/current").select("period", "row_seq", "uploaded_at")
 
 
 def stream_headcount_by_period(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from payfold.operators.history import merge_history, upsert_latest
+from payfold.operators.history import attribute_versions, last_two_uploads, restatement_diff
+from payfold.plans.history_jobs import employee_attribute_history, employee_current_attributes
 from payfold.sources.store import read_period, write_partitioned
-from payfold.streaming.uploads import headcount, start_live_headcount, start_upload_resolution
+from payfold.streaming import uploads
+from payfold.streaming.uploads import (apply_upload_batch, current_salary_rows, headcount,
+                                       start_live_headcount, start_upload_resolution)
 from tests.rows import feed
 
 
@@ -72,7 +75,7 @@ def test_stream_applies_uploads_in_any_order_and_resumes(spark):
     shutil.copytree(staged[1], f"{landing}/b")
     shutil.copytree(staged[2], f"{landing}/c")
     start_upload_resolution(spark, f"{landing}/*/*.parquet", current, ck, 1).awaitTermination()
-    got = spark.read.parquet(current)
+    got = current_salary_rows(spark, current)
     assert sorted((r.period, r.employee_id) for r in got.collect()) == [
         ("2025-01", 1), ("2025-01", 2), ("2025-01", 3), ("2025-02", 5), ("2025-02", 6)]
 
@@ -90,41 +93,98 @@ def test_live_headcount_retracts_replaced_upload(spark):
     got = {r.period: (r.rows, r.employees, float(r.sum_ctc))
            for r in spark.read.parquet(f"{base}/headcount").collect()}
     assert got == {"2025-01": (3, 3, 600.0), "2025-02": (2, 2, 1100.0)}
-    direct = {r.period: r.rows for r in headcount(spark.read.parquet(f"{base}/current")).collect()}
+    direct = {r.period: r.rows for r in headcount(current_salary_rows(spark, f"{base}/current")).collect()}
     assert direct == {"2025-01": 3, "2025-02": 2}
 
 
-def _snapshots(spark, rows):
-    return spark.createDataFrame(rows, "employee_id bigint, period string, grade string, "
-                                       "bu_code string, country string")
+def _split_upload(spark, landing):
+    """One January upload of four rows in two files."""
+    for i, ids in enumerate([[1, 2], [3, 4]]):
+        rows = [dict(row_seq=10 * i + e, employee_id=e, ctc=100 * e) for e in ids]
+        feed(spark, "salary_feed", rows, "2025-01").coalesce(1).write.parquet(f"{landing}/{i}")
 
 
-def test_history_merges_month_by_month_like_one_batch(spark):
+def test_an_upload_split_over_batches_is_kept_whole(spark):
+    base = fresh()
+    _split_upload(spark, f"{base}/landing")
+    start_live_headcount(spark, f"{base}/landing/*/*.parquet", f"{base}/current", f"{base}/headcount",
+                         f"{base}/ck", 1).awaitTermination()
+    assert sorted(r.employee_id for r in current_salary_rows(spark, f"{base}/current").collect()) == [1, 2, 3, 4]
+    assert [(r.period, r.rows) for r in spark.read.parquet(f"{base}/headcount").collect()] == [("2025-01", 4)]
+
+
+def test_a_stop_between_the_two_writes_is_made_up_for(spark, monkeypatch):
+    base = fresh()
+    _split_upload(spark, f"{base}/landing")
+    start = lambda: start_live_headcount(spark, f"{base}/landing/*/*.parquet", f"{base}/current",
+                                         f"{base}/headcount", f"{base}/ck")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the headcount was written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(uploads, "headcount", stop)
+        with pytest.raises(Exception, match="stopped before"):
+            start().awaitTermination()
+    start().awaitTermination()
+    assert current_salary_rows(spark, f"{base}/current").count() == 4
+    assert [(r.period, r.rows) for r in spark.read.parquet(f"{base}/headcount").collect()] == [("2025-01", 4)]
+
+
+def test_a_batch_applied_twice_is_stored_once(spark):
+    path = f"{fresh()}/current"
+    batch = feed(spark, "salary_feed", [dict(row_seq=1, employee_id=1)], "2025-01")
+    for _ in range(2):
+        assert apply_upload_batch(batch, 7, path) == ["2025-01"]
+    assert current_salary_rows(spark, path).count() == 1
+
+
+def test_versions_are_runs_of_equal_months(spark):
     rows = [(1, "2025-01", "G1", "B1", "IN"), (1, "2025-02", "G1", "B1", "IN"),
             (1, "2025-03", "G2", "B1", "IN"), (1, "2025-05", "G2", "B1", "IN"),
             (2, "2025-02", None, "B2", "GB"), (2, "2025-03", None, "B2", "GB")]
-    whole = merge_history(None, _snapshots(spark, rows))
-    step = None
-    for p in ["2025-03", "2025-01", "2025-05", "2025-02"]:   # any arrival order
-        step = merge_history(step, _snapshots(spark, [r for r in rows if r[1] == p]))
-        step = spark.createDataFrame(step.collect(), step.schema)
-    again = merge_history(step, _snapshots(spark, [r for r in rows if r[1] == "2025-02"]))
-    def key(df):
-        return sorted(tuple(r) for r in df.collect())
-    assert key(whole) == key(step) == key(again)
-    assert key(whole) == [(1, "2025-01", "2025-02", "G1", "B1", "IN", False),
-                          (1, "2025-03", "2025-03", "G2", "B1", "IN", False),
-                          (1, "2025-05", "2025-05", "G2", "B1", "IN", True),
-                          (2, "2025-02", "2025-03", None, "B2", "GB", True)]
-
-
-def test_dimension_upsert_is_order_free(spark):
-    a = spark.createDataFrame([(1, "2025-01", "G1"), (2, "2025-01", "G5")],
-                              "employee_id bigint, last_period string, grade string")
-    b = spark.createDataFrame([(1, "2025-03", "G2")], a.schema)
-    one = sorted(tuple(r) for r in upsert_latest(upsert_latest(None, a), b).collect())
-    two = sorted(tuple(r) for r in upsert_latest(upsert_latest(None, b), a).collect())
-    assert one == two == [(1, "2025-03", "G2"), (2, "2025-01", "G5")]
+    months = spark.createDataFrame(rows, "employee_id bigint, period string, grade string, "
+                                         "bu_code string, country string")
+    assert sorted(tuple(r) for r in attribute_versions(months).collect()) == [
+        (1, "2025-01", "2025-02", "G1", "B1", "IN", False),
+        (1, "2025-03", "2025-03", "G2", "B1", "IN", False),
+        (1, "2025-05", "2025-05", "G2", "B1", "IN", True),
+        (2, "2025-02", "2025-03", None, "B2", "GB", True)]
+
+
+def _rosters(spark):
+    """Folders with one roster upload each: January, its correction, and February."""
+    t = dt.datetime
+    ups = {"january": ("2025-01", t(2025, 2, 5), [(1, "G1"), (2, "G1"), (3, "G1")]),
+           "corrected": ("2025-01", t(2025, 3, 1), [(1, "G2"), (2, "G1")]),
+           "february": ("2025-02", t(2025, 3, 5), [(1, "G2")])}
+    base = fresh()
+    for name, (period, at, people) in ups.items():
+        rows = [dict(row_seq=i, employee_id=e, grade=g) for i, (e, g) in enumerate(people)]
+        feed(spark, "roster", rows, period, at).write.parquet(f"{base}/{name}/roster.parquet")
+    return base
+
+
+@pytest.mark.parametrize("order", [["january", "corrected", "february"], ["february", "corrected", "january"],
+                                   ["corrected", "january", "corrected", "february"]])
+def test_corrections_reach_the_stored_history_in_any_order(spark, order):
+    root, months = _rosters(spark), f"{fresh()}/months"
+    for name in order:
+        history = employee_attribute_history(spark, f"{root}/{name}", months)
+    assert sorted((r.employee_id, r.valid_from, r.valid_to, r.grade, r.is_current) for r in history.collect()) == [
+        (1, "2025-01", "2025-02", "G2", True), (2, "2025-01", "2025-01", "G1", True)]
+    latest = employee_current_attributes(spark, f"{root}/{order[0]}", months)
+    assert sorted((r.employee_id, r.last_period, r.grade) for r in latest.collect()) == [
+        (1, "2025-02", "G2"), (2, "2025-01", "G1")]
+
+
+def test_an_upload_without_ids_counts_as_the_one_before(spark):
+    t = dt.datetime
+    ups = [feed(spark, "salary_feed", [dict(employee_id=e, ctc=c)], "2025-01", at)
+           for e, c, at in [(1, 100, t(2025, 2, 1)), (None, 100, t(2025, 2, 2)), (1, 200, t(2025, 2, 3))]]
+    rows = last_two_uploads(ups[0].unionByName(ups[1]).unionByName(ups[2])).where("employee_id is not null")
+    got = restatement_diff(rows.select("period", "upload", "employee_id", "ctc")).collect()
+    assert [(r.employee_id, r.change) for r in got] == [(1, "added")]
 
 
 def test_rebuild_rewrites_ready_changed_periods_then_records_the_run(spark, data_root):
