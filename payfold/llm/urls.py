@@ -59,7 +59,10 @@ def _branches(rows: DataFrame) -> DataFrame:
 
 
 def template_tree(labelled: DataFrame, url: str = "url", good: str = "good") -> DataFrame:
-    """``(host, branch, depth, purity)`` of the branches that stand for themselves."""
+    """``(host, branch, purity)`` of the branches that stand for themselves.
+
+    A branch is judged by the pages that belong to no deeper one of these.
+    """
     host, path = url_parts(labelled[url])
     rows = (labelled.where(labelled[good].isNotNull())
             .select(host.alias("host"), template(path).alias("template"), labelled[good].cast("int").alias("good"))
@@ -73,12 +76,21 @@ def template_tree(labelled: DataFrame, url: str = "url", good: str = "good") ->
     share = (F.col("all_good") + 1) / (F.col("all_n") + 2)
     apart = F.abs(F.col("good") / F.col("n") - (F.col("all_good") - F.col("good")) / F.nullif(rest, F.lit(0)))
     error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / F.nullif(rest, F.lit(0))))
+    own = (nodes.join(above, ["host", "parent"], "left")
+           .where((F.col("depth") == 0) | (apart > CLEARLY * error)).select("host", "branch"))
+    pooled = (_deepest(rows, own).groupBy("host", "branch")
+              .agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
     # The overall share is a single row.
-    return (nodes.join(above, ["host", "parent"], "left")
-            .where((F.col("depth") == 0) | (apart > CLEARLY * error))
-            .join(F.broadcast(overall))
-            .select("host", "branch", "depth", ((F.col("good") + SMOOTHING * F.col("share"))
-                                                / (F.col("n") + SMOOTHING)).alias("purity")))
+    return (own.join(pooled, ["host", "branch"], "left").fillna(0, ["n", "good"]).join(F.broadcast(overall))
+            .select("host", "branch", ((F.col("good") + SMOOTHING * F.col("share"))
+                                       / (F.col("n") + SMOOTHING)).alias("purity")))
+
+
+def _deepest(rows: DataFrame, own: DataFrame) -> DataFrame:
+    """``rows``, one per host and template, with the deepest ``branch`` in ``own`` above each."""
+    found = (_branches(rows.select("host", "template")).join(own.select("host", "branch"), ["host", "branch"])
+             .groupBy("host", "template").agg(F.max_by("branch", "depth").alias("branch")))
+    return rows.join(found, ["host", "template"])
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, allow: Sequence[str], block: Sequence[str],
@@ -94,10 +106,9 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, allow: Sequence[str], bloc
     rows = pages.select(pages[id_col].alias(id_col), host.alias("host"), path.alias("path"),
                         template(path).alias("template"))
     tree = template_tree(labelled, url)
-    seen = _branches(rows.select("host", "template").distinct())
-    rejected = (seen.join(tree.select("host", "branch", "purity"), ["host", "branch"])
-                .groupBy("host", "template").agg(F.max_by("purity", "depth").alias("purity"))
-                .where(F.col("purity") < LEAST_GOOD).select("host", "template", F.lit(True).alias("rejected")))
+    bad = tree.where(F.col("purity") < LEAST_GOOD).select("host", "branch")
+    rejected = (_deepest(rows.select("host", "template").distinct(), tree).join(bad, ["host", "branch"])
+                .select("host", "template", F.lit(True).alias("rejected")))
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
     return (rows.join(rejected, ["host", "template"], "left").withColumn("rule", rule)
             .select(id_col, "host", "path", "rule",
