@@ -22,14 +22,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from payfold.llm.lexicon import LONGEST, Lexicon, compile_lexicon
 from payfold.llm.words import mix, powers, slices
 
 FREQUENT_WORDS = 1 << 15
 PIECE_CHARS = 1 << 21
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 17
 SPACE, LETTER, DIGIT, SIGN = range(4)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -40,17 +41,29 @@ def vocabulary_file() -> str:
 
 @cache
 def char_kinds() -> np.ndarray:
-    """The kind of every code point: white space, letter, digit (any number) or other sign."""
+    """The kind of every code point: white space, letter, digit (any number) or other sign.
+
+    The tokenizers library knows fewer of the latest characters than ``regex`` does, and takes
+    those that it does not know for signs.
+    """
     kinds = np.full(0x110000, SIGN, np.uint8)
     every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(0x110000))
     for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for m in regex.finditer(pattern, every):
             kinds[m.start():m.end()] = kind
+    split = Split(Regex(r"[\p{L}\p{N}]"), "isolated")
+    latest = [c for c in np.flatnonzero((kinds == LETTER) | (kinds == DIGIT)).tolist()
+              if unicodedata.category(chr(c)) == "Cn"]
+    known = {a for _, (a, _) in split.pre_tokenize_str("." + "".join(f"{chr(c)}." for c in latest))}
+    kinds[[c for i, c in enumerate(latest) if 2 * i + 1 not in known]] = SIGN
     return kinds
 
 
 def normalized(text: str) -> str:
-    """NFC and lower case, character by character (so a final capital sigma is no exception)."""
+    """NFC and lower case, character by character (so a final capital sigma is no exception).
+
+    Capitals that are newer than Python's Unicode tables keep their case.
+    """
     if not text.isascii():
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
     return text.lower()
