@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from payfold.llm.words import WordHasher, mix, slices, text_bytes, windows
 
 # Most labelled documents that the classifier is fitted on, chosen by a hash of their ids.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 FEATURE_BITS = 16
 CHAR_WIDTHS = (2, 4)
 WORD_WIDTHS = (1, 2)
