@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         if not (a.out and a.state and a.since):
             p.error("rebuild needs --out, --state and --since")
         since = dt.datetime.fromisoformat(a.since).replace(tzinfo=dt.timezone.utc)
-        done = rebuild_changed_periods(spark, a.root, a.out, a.state, since)
+        done = rebuild_changed_periods(spark, a.root, a.out, a.state, since, a.drop_quarantined,
+                                       a.promotions, a.null_ids)
         print("rewritten periods:", ", ".join(done) or "none")
     return 0
 

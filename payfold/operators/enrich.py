@@ -13,15 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payfold.functions import employee_key, serial_to_date
+from payfold.functions.ids import NULL_ID_KEY
 from payfold.operators.populations import KEY, first_rows, last_rows
 from payfold.operators.ranking import top_row
 from payfold.schemas import ROSTER_ATTRIBUTES
 
 
+# Parts into which the rows without an employee number are dealt where they are paired.
+NULL_ID_PARTS = 32
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df if "_ek" in df.columns else df.withColumn("_ek", employee_key())
 
@@ -81,17 +86,31 @@ def with_promotion_date(promotions: DataFrame) -> DataFrame:
     return promotions.withColumn("promotion_date", serial_to_date("promotion_serial"))
 
 
+def _part(row: str = "row_seq") -> Column:
+    """Part of the rows without an employee number to which a row belongs; others have part 0."""
+    return F.when(F.col("_ek") == NULL_ID_KEY, F.pmod(F.xxhash64(row), F.lit(NULL_ID_PARTS))).otherwise(0).cast("int")
+
+
+def _every_part(condition: Column) -> Column:
+    """Repeats a row for every part where ``condition`` holds; the others are for part 0."""
+    parts = F.sequence(F.lit(0), F.lit(NULL_ID_PARTS - 1))
+    return F.explode(F.when(condition, parts).otherwise(F.array(F.lit(0))))
+
+
 def fill_promotion_grade(promotions_current: DataFrame, salary_current: DataFrame) -> DataFrame:
     """Pair each promotion with every salary row of the same period and employee.
 
     A promotion grade that is null or exactly empty takes the paired salary row's grade.
     The salary feed is used raw: not roster-filled and not deduplicated, so p promotions
-    and s salary rows give p x s pairs; an unpaired promotion stays once.
+    and s salary rows give p x s pairs; an unpaired promotion stays once. Rows without an
+    employee number count as one employee, whose pairs are many: its promotions are dealt
+    into parts, which different tasks pair with a copy of its salary rows.
     """
-    p = _keyed(with_promotion_date(promotions_current))
+    p = _keyed(with_promotion_date(promotions_current)).withColumn("_part", _part())
     s = _keyed(salary_current).select(*KEY, F.col("row_seq").alias("salary_row_seq"),
-                                      F.col("grade").alias("_salary_grade"))
-    paired = p.join(s, KEY, "left")
+                                      F.col("grade").alias("_salary_grade"),
+                                      _every_part(F.col("_ek") == NULL_ID_KEY).alias("_part"))
+    paired = p.join(s, [*KEY, "_part"], "left").drop("_part")
     blank = F.col("promotion_grade").isNull() | (F.col("promotion_grade") == "")
     return paired.withColumn(
         "promotion_grade",
@@ -103,14 +122,20 @@ def attach_promotions(df: DataFrame, promotions: DataFrame,
                       columns: Sequence[str] = ("promotion_row_seq", "promotion_date")) -> DataFrame:
     """One output row per record and matching promotion row (same period and employee).
 
-    A record without promotions is kept once with null promotion columns. Promotions are
-    typically a small history per employee; the null-ID group may pair many rows, which
-    the adaptive skew-join handling splits across tasks.
+    A record without promotions is kept once with null promotion columns. The record that
+    stands for all rows without an employee number may match very many promotions, so these
+    are dealt into parts that different tasks attach.
     """
     p = _keyed(promotions)
     if "promotion_row_seq" not in p.columns:
         p = p.withColumn("promotion_row_seq", F.col("row_seq"))
-    return _keyed(df).join(p.select(*KEY, *columns), KEY, "left")
+    p = p.withColumn("_part", _part("promotion_row_seq"))
+    # One row per period and part with such promotions.
+    found = (p.where(F.col("_ek") == NULL_ID_KEY).groupBy("period").agg(F.collect_set("_part").alias("_parts")))
+    parts = F.when((F.col("_ek") == NULL_ID_KEY) & F.col("_parts").isNotNull(), F.col("_parts"))
+    records = (_keyed(df).join(F.broadcast(found), "period", "left")
+               .withColumn("_part", F.explode(F.coalesce(parts, F.array(F.lit(0))))).drop("_parts"))
+    return records.join(p.select(*KEY, "_part", *columns), [*KEY, "_part"], "left").drop("_part")
 
 
 def latest_promotion(promotions_current: DataFrame, salary_current: DataFrame) -> DataFrame:

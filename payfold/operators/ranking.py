@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from payfold.session import ensure_checkpoint_dir
 
-# Largest table a join broadcasts after counting it.
-BROADCAST_ROWS = 1_000_000
-
 
 def top_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row per ``keys`` under ``order``; nulls in ``keys`` form one group."""
@@ -31,15 +28,6 @@ def top_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting that it has at most ``max_rows``.
-
-    Beyond the limit the table is returned unchanged, so the join shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                          name: str = "position", count_name: str | None = None,
                          few_groups: bool = False) -> DataFrame:
@@ -54,7 +42,7 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     ``order`` must be a total order within a group (add a unique column to break ties) for
     the numbering to be reproducible. With ``count_name`` each row also gets its group size.
     ``few_groups`` declares that the groups are few by nature (periods, facets), so the
-    offsets table is broadcast without counting it first.
+    offsets table is broadcast; otherwise the planner chooses the join.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
@@ -73,10 +61,9 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     if count_name:
         offsets = offsets.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*groups)))
         carried.append(count_name)
-    # One row per (partition, group): small for periods or facets, but a caller may pass
-    # fine-grained groups, so unless declared few it is broadcast only after counting it.
     offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in ["_part", *groups, *carried]])
-    offsets = F.broadcast(offsets) if few_groups else broadcast_if_small(offsets)
+    if few_groups:
+        offsets = F.broadcast(offsets)
     cond = [tagged["_part"] == offsets["_o_part"]] + \
         [tagged[g].eqNullSafe(offsets[f"_o{g}"]) for g in groups]
     out = tagged.join(offsets, cond).withColumn(

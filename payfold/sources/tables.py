@@ -1,13 +1,12 @@
 """Reading the monthly feeds and resolving uploads.
 
 A period may be uploaded several times; the newest upload of a period replaces the older
-ones whole. ``current_rows`` keeps only rows of each period's newest upload.
+ones whole.
 
-How current rows are found at scale: the upload index (one row per period: its newest
-``uploaded_at``) is an aggregate over two columns, tiny whatever the feed size. It is
-collected behind a size check and turned into a literal filter, so the feed scan prunes
-old uploads by Parquet statistics and no join or shuffle is needed. Should a feed ever hold
-more periods than ``MAX_INDEX_PERIODS``, the same result comes from a left-semi join.
+How current rows are found at scale: the upload index (one row per month: its newest
+``uploaded_at``) is an aggregate over two columns, tiny whatever the feed size. It becomes a
+literal filter, so the feed scan prunes old uploads by Parquet statistics and no join or
+shuffle is needed.
 """
 
 from __future__ import annotations
@@ -21,10 +20,6 @@ from pyspark.sql.utils import AnalysisException
 
 from payfold.schemas import FEED_SCHEMAS, LOOKUP_SCHEMAS
 
-# Largest upload index turned into a literal filter. A month key bounds it in practice: a
-# century of monthly feeds is 1,200 periods.
-MAX_INDEX_PERIODS = 20_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -48,11 +43,6 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return True
 
 
-def latest_uploads(feed: DataFrame) -> DataFrame:
-    """One row per period with its newest ``uploaded_at``."""
-    return feed.groupBy("period").agg(F.max("uploaded_at").alias("uploaded_at"))
-
-
 def _sql_text(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -81,7 +71,7 @@ class FeedSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._index: dict[str, dict[str, int] | None] = {}
+        self._index: dict[str, dict[str, int]] = {}
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -125,22 +115,18 @@ class FeedSet:
             table = F.regexp_extract("file", f"^.*/({names_re})\\.parquet(/|$)", 1)
             index = per_file.groupBy(table.alias("feed"), "period") \
                 .agg(F.unix_micros(F.max("uploaded_at")).alias("us"))
-        rows = index.limit(MAX_INDEX_PERIODS * len(todo) + 1).collect()
+        rows = index.collect()  # one row per feed and month
         found: dict[str, dict[str, int]] = {n: {} for n in todo}
         for r in rows:
             if r.period is not None and r.feed in found:
                 found[r.feed][r.period] = r.us
-        too_big = len(rows) > MAX_INDEX_PERIODS * len(todo)
-        for n in todo:
-            self._index[n] = None if too_big or len(found[n]) > MAX_INDEX_PERIODS else found[n]
+        self._index.update(found)
 
     def current(self, name: str) -> DataFrame:
         """Rows of ``name`` that belong to their period's newest upload."""
         self.resolve([name])
         latest = self._index[name]
         df = self.raw(name)
-        if latest is None:
-            return current_rows_by_join(df)
         if not latest:
             return df.where(F.lit(False))
         return df.where(_index_filter(latest))
@@ -148,17 +134,4 @@ class FeedSet:
     def latest(self, name: str) -> dict[str, int]:
         """Newest upload instant (epoch microseconds) per period of ``name``."""
         self.resolve([name])
-        idx = self._index[name]
-        if idx is None:
-            raise ValueError(f"{name} has too many periods for an in-memory index")
-        return dict(idx)
-
-
-def current_rows_by_join(feed: DataFrame) -> DataFrame:
-    """Current rows through a left-semi join with the upload index (no size limit)."""
-    return feed.join(latest_uploads(feed), ["period", "uploaded_at"], "left_semi")
-
-
-def current_rows(feed: DataFrame) -> DataFrame:
-    """Rows of each period's newest upload, for a feed DataFrame of any origin."""
-    return current_rows_by_join(feed)
+        return dict(self._index[name])

@@ -99,3 +99,27 @@ def test_median_and_positions_match_plain_computation(spark, values):
     want = sorted((g, v, i) for g, vs in groups.items()
                   for i, v in enumerate(sorted(set(vs)), 1))
     assert got == want
+
+
+def test_pairs_of_rows_without_ids_spread_over_tasks(spark):
+    """Promotions and salary rows without an employee number pair up completely, in many tasks."""
+    from payfold.operators.enrich import attach_promotions, fill_promotion_grade
+    promotions = feed(spark, "promotions", [dict(row_seq=i, employee_id=None if i < 60 else 5) for i in range(61)])
+    salary = feed(spark, "salary_feed", [dict(row_seq=i, employee_id=None, grade="G") for i in range(40)])
+    pairs = fill_promotion_grade(promotions, salary).withColumn("promotion_row_seq", F.col("row_seq"))
+    records = spark.createDataFrame([("2025-01", None), ("2025-01", 5), ("2025-01", 6), ("2025-02", None)],
+                                    "period string, employee_id bigint")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = attach_promotions(records, pairs, ["promotion_row_seq", "salary_row_seq"]).select(
+            "period", "employee_id", "promotion_row_seq", "salary_row_seq", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    got = sorted(tuple(-1 if v is None else v for v in r[:4]) for r in rows)
+    assert got == sorted([("2025-01", -1, p, s) for p in range(60) for s in range(40)]
+                         + [("2025-01", 5, 60, -1), ("2025-01", 6, -1, -1), ("2025-02", -1, -1, -1)])
+    share = {t: sum(r.task == t for r in rows) for t in {r.task for r in rows}}
+    assert len(share) >= 6 and max(share.values()) < len(rows) / 2
