@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.functions import NULL_ID_KEY
+from payfold.functions import NULL_ID_KEY, shift_period
 from payfold.operators.analytics import avg_ctc_by_source
 from payfold.operators.enrich import (attach_increment, attach_level, attach_promotions,
                                       convert_currency, enrich_from_roster,
                                       fill_promotion_grade, latest_increment,
                                       latest_promotion, with_promotion_date)
+from payfold.operators.history import month_range
 from payfold.operators.populations import (KEY, first_rows, pay_rows, resolve_precedence,
                                            retainer_first_rows, roster_first_rows, with_fee)
 from payfold.plans.inputs import PayInputs, load_inputs, load_rates
 from payfold.plans.summary import build_summary, consolidated, summary_frame
-from payfold.schemas import PAY_FEEDS
+from payfold.schemas import PAY_FEEDS, REPORT_MONTHS, USD
 from payfold.sources.tables import FeedSet, read_table
 
 
@@ -248,3 +249,33 @@ def usd_cost_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("employees"),
         F.coalesce(F.sum("ctc_usd"), F.lit(0)).cast("double").alias("sum_usd"),
         F.avg("ctc_usd").cast("double").alias("avg_usd"))
+
+
+def usd_cost_bridge(spark: SparkSession, root: str, first: str = REPORT_MONTHS[0],
+                    last: str = REPORT_MONTHS[1]) -> DataFrame:
+    """What changed each month's US-dollar pay cost against the month before.
+
+    Every employee's change falls into one column: joined, left, a cost missing in one of the
+    months (``gap``), another population (``moved``) or another amount (``changed``). So the
+    opening cost plus the five columns is the closing cost.
+    """
+    pay = (consolidated_pay(spark, root).where("employee_id is not null")
+           .select("period", "employee_id", "source", "ctc_usd"))
+    months = month_range(first, last)[1:]
+    side = lambda df, p: df.where(F.col("period").isin(months)).select(
+        "period", "employee_id", F.col("source").alias(f"{p}_source"), F.col("ctc_usd").alias(f"{p}_usd"))
+    both = side(pay, "new").join(side(pay.withColumn("period", shift_period("period", 1)), "old"),
+                                 ["period", "employee_id"], "full")
+    new, old = (F.coalesce(c, F.lit(0).cast(USD)) for c in ("new_usd", "old_usd"))
+    cause = (F.when(F.col("old_source").isNull(), "joined").when(F.col("new_source").isNull(), "left")
+             .when(F.col("new_usd").isNull() != F.col("old_usd").isNull(), "gap")
+             .when(F.col("new_source") != F.col("old_source"), "moved").otherwise("changed"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(USD)
+    sums = both.withColumn("cause", cause).groupBy("period").agg(
+        total(old).alias("opening_usd"),
+        *[total(F.when(F.col("cause") == c, new - old)).alias(f"{c}_usd")
+          for c in ("joined", "left", "gap", "moved", "changed")], total(new).alias("closing_usd"))
+    every = spark.createDataFrame([(m,) for m in months], "period string")
+    zero = F.lit(0).cast(USD)
+    return every.join(sums, "period", "left").select(
+        "period", *[F.coalesce(c, zero).alias(c) for c in sums.columns if c != "period"])

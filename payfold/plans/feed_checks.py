@@ -17,7 +17,6 @@ from payfold.operators.quality import (duplicate_ids, feed_quality, grade_level_
 from payfold.plans.inputs import load_rates
 from payfold.schemas import ALL_FEEDS, PAY_FEEDS, REQUIRED_FEEDS
 from payfold.session import work_dir
-from payfold.sources.store import write_partitioned
 from payfold.sources.tables import FeedSet, read_table
 
 READINESS_LABELS = {"salary_feed": "salary", "roster": "roster", "host_feed": "host",
@@ -72,26 +71,19 @@ def missing_fx_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_salary_rows(spark: SparkSession, root: str,
                            quarantine_path: str | None = None) -> DataFrame:
-    """Flag current salary rows that cannot enter the summary cleanly, and store the checks.
+    """Flag current salary rows that cannot enter the summary cleanly, and store these.
 
-    Every checked row is written with its reasons and ``quarantined`` flag to
-    ``quarantine_path`` (a new folder under the shared folder when omitted), partitioned by
-    period. Rewriting a period replaces its checks whole, so a rerun neither duplicates
-    quarantined rows nor keeps rows that have since become clean; the quarantine is
-    ``where quarantined``. Returns every row with its reasons.
+    The flagged rows with their reasons replace the table at ``quarantine_path`` (a new folder
+    under the shared folder when omitted), so a rerun neither repeats rows nor keeps rows that
+    have since become clean. Returns every row with its reasons.
     """
-    flagged = quarantine_reasons(FeedSet(spark, root).current("salary_feed"),
-                                 load_rates(spark, root))
-    path = quarantine_path or work_dir(spark, "salary_quarantine")
-    write_partitioned(flagged, path, allow_empty=True)
+    flagged = quarantine_reasons(FeedSet(spark, root).current("salary_feed"), load_rates(spark, root))
+    (flagged.where("quarantined").drop("quarantined").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("period")
+     .parquet(quarantine_path or work_dir(spark, "salary_quarantine")))
     return flagged.select("row_seq", "period", "reasons", "quarantined")
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined rows of a stored checks table, with their reasons."""
-    return spark.read.parquet(path).where("quarantined")
-
-
 def clean_salary_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current salary rows with no quarantine reason, the ones a summary should use."""
     flagged = quarantine_reasons(FeedSet(spark, root).current("salary_feed"),

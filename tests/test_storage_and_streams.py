@@ -236,11 +236,57 @@ def test_summary_without_optional_tables(spark, data_root):
         load_inputs(spark, other)
 
 
-def test_quarantine_rerun_replaces_period_checks(spark, data_root):
-    from payfold.plans.feed_checks import quarantine_salary_rows, read_quarantine
+def test_quarantine_holds_only_quarantined_rows_and_forgets_clean_ones(spark):
+    from payfold.plans.feed_checks import quarantine_salary_rows
+    base = fresh()
+    for name, cost in (("bad", None), ("good", 100)):
+        rows = [dict(employee_id=1, ctc=cost, currency="USD"), dict(employee_id=None, ctc=5, currency="USD")]
+        feed(spark, "salary_feed", rows[:1], "2025-01").unionByName(feed(spark, "salary_feed", [
+            dict(row_seq=9, **rows[1])], "2025-02")).write.parquet(f"{base}/{name}/salary_feed.parquet")
+        spark.createDataFrame([(1, "From\tTo"), (2, "USD\tx\tUSD\tx\tx\t1.0")], "line_no bigint, line string") \
+            .write.parquet(f"{base}/{name}/fx_lines.parquet")
+    path = f"{base}/quarantine"
+    stored = lambda: sorted((r.period, r.row_seq, r.reasons) for r in spark.read.parquet(path).collect())
+    for _ in range(2):
+        assert quarantine_salary_rows(spark, f"{base}/bad", path).count() == 2
+        assert stored() == [("2025-01", 1, ["null_ctc"]), ("2025-02", 9, ["null_id"])]
+    quarantine_salary_rows(spark, f"{base}/good", path)
+    assert stored() == [("2025-02", 9, ["null_id"])]
+
+
+def test_monthly_close_totals_match_its_tables(spark, data_root):
+    from payfold.plans.feed_checks import quarantine_salary_rows
+    from payfold.plans.monthly import monthly_close
+    root, base = f"{data_root}/sf0.001", fresh()
+    first, again = (sorted(monthly_close(spark, root, base).collect()) for _ in range(2))
+    assert first == again and first
+    checked = quarantine_salary_rows(spark, root).groupBy("period").agg(
+        F.count("*").alias("n"), F.count_if("quarantined").alias("q")).collect()
+    assert {r.period: (r.n, r.q) for r in checked} == {r.period: (r.salary_rows, r.quarantined_rows) for r in first}
+    stored = spark.read.parquet(f"{base}/summary")
+    assert stored.where("source = 'Active' and (employee_id is null or ctc_usd is null)").count() == 0
+    sums = {r.period: (r.n, r.usd) for r in stored.groupBy("period").agg(
+        F.count("*").alias("n"), F.sum("ctc_usd").alias("usd")).collect()}
+    assert sums == {r.period: (r.summary_rows, r.sum_usd) for r in first}
+    assert all(0 < r.employees <= r.summary_rows for r in first)
+
+
+def test_cost_bridge_explains_every_change(spark, data_root):
+    from payfold.plans.consolidation import consolidated_pay, usd_cost_bridge
     root = f"{data_root}/sf0.001"
-    path = f"{fresh()}/checks"
-    first = quarantine_salary_rows(spark, root, path).where("quarantined").count()
-    quarantine_salary_rows(spark, root, path)
-    assert read_quarantine(spark, path).count() == first > 0
-    assert spark.read.parquet(path).count() == quarantine_salary_rows(spark, root, path).count()
+    months = {f"2025-{m:02d}": {} for m in range(1, 13)}
+    for r in consolidated_pay(spark, root).where("employee_id is not null").collect():
+        months[r.period][r.employee_id] = (r.source, r.ctc_usd)
+    names, found = list(months), {r.period: r.asDict() for r in usd_cost_bridge(spark, root).collect()}
+    assert sorted(found) == names[1:]
+    for before, month in zip(names, names[1:]):
+        old, new = months[before], months[month]
+        sums = dict.fromkeys(["joined", "left", "gap", "moved", "changed"], 0)
+        for e in old.keys() | new.keys():
+            a, b = old.get(e), new.get(e)
+            cause = ("joined" if not a else "left" if not b else "gap" if (a[1] is None) != (b[1] is None)
+                     else "moved" if a[0] != b[0] else "changed")
+            sums[cause] += (b and b[1] or 0) - (a and a[1] or 0)
+        row = found[month]
+        assert {c: row[f"{c}_usd"] for c in sums} == sums
+        assert row["opening_usd"] + sum(sums.values()) == row["closing_usd"]
