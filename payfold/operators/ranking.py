@@ -45,13 +45,15 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     offsets table is broadcast; otherwise the planner chooses the join.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
+    # The random last key spreads rows that tie in all others over several partitions.
+    df = df.withColumn("_tie", F.rand(7))
+    keys = [F.col(g).asc_nulls_last() for g in groups] + list(order) + [F.col("_tie")]
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n_parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .drop("_tie").checkpoint(eager=True))
     stats = tagged.groupBy("_part", *groups).agg(F.min("_row").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(

@@ -123,3 +123,11 @@ def test_pairs_of_rows_without_ids_spread_over_tasks(spark):
                          + [("2025-01", 5, 60, -1), ("2025-01", 6, -1, -1), ("2025-02", -1, -1, -1)])
     share = {t: sum(r.task == t for r in rows) for t in {r.task for r in rows}}
     assert len(share) >= 6 and max(share.values()) < len(rows) / 2
+
+
+def test_tied_values_are_numbered_by_several_tasks(spark):
+    rows = spark.range(4000).select(F.lit("2025-01").alias("period"), F.lit(5).alias("v"))
+    got = number_within_groups(rows, ["period"], [F.col("v").asc()], few_groups=True).select(
+        "position", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.position for r in got) == list(range(1, 4001))
+    assert len({r.task for r in got}) > 4
