@@ -33,7 +33,7 @@ COUNTER_BITS = 20
 EXTRA_SHARED = 4
 # Smallest shingles by hash that bring close copies together, and how many of them must agree.
 FIRST_SHINGLES, FIRST_SHARED = 6, 3
-HUBS = 4
+HUBS = 8
 _COMBINE = np.array([0xD6E8FEB86659FD93, 0xA3B195354A39B70D, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -279,7 +279,8 @@ def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], per
     """Links between set keys that join the same groups as all links would.
 
     Close copies are first brought together by their smallest shingles, so the entries that they
-    all share need no attention later. Hubs of the whole index join most of what remains. At last every pair of sets that share enough entries and are still in
+    all share need no attention later. Two turns of hubs over the whole index join most
+    of what remains. At last every pair of sets that share enough entries and are still in
     different groups is compared.
     """
     traits = ["set_key", "size", "need", "bits", "group"]
@@ -287,8 +288,9 @@ def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], per
              .select(*traits, F.explode("first").alias("entry")).distinct().checkpoint())
     links = hub_links(first, sets_of, percent, 0)
     postings = shared_entries(_with_groups(indexed, links)).checkpoint()
-    links = links.union(hub_links(postings, sets_of, percent, 1))
-    postings = _with_groups(postings, links).checkpoint()
+    for turn in (1, 2):
+        links = links.union(hub_links(postings, sets_of, percent, turn))
+        postings = _with_groups(postings, links).checkpoint()
     pairs = (postings.select("entry", *_side("a")).join(postings.select("entry", *_side("b")), "entry")
              .where("a < b").where(_could_link(percent)).groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a_need", "b_need")).alias("need"))
