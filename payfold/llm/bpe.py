@@ -216,7 +216,8 @@ def frequent_words(docs: DataFrame, text: str, vocabulary: str, n: int = FREQUEN
                  pa.array(times, pa.int64())], ["word", "n"])
 
     counted = docs.select(text).mapInArrow(counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
+    # An iterator has the tasks' lists merged by a task; collect() would send each to the driver.
+    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(n).toLocalIterator()]
 
 
 def _mapped(docs: DataFrame, id_col: str, text: str, path: str | None, fields: str,
