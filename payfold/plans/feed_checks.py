@@ -92,8 +92,9 @@ def clean_salary_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The upload index of all seven feeds (every upload, not just current ones)."""
-    return upload_index({n: read_table(spark, root, n) for n in ALL_FEEDS})
+    """The upload index of the feeds that ``root`` holds (every upload, not just current ones)."""
+    feeds = FeedSet(spark, root)
+    return upload_index({n: read_table(spark, root, n) for n in ALL_FEEDS if feeds.has(n)})
 
 
 def late_uploads(spark: SparkSession, root: str) -> DataFrame:
