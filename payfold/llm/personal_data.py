@@ -13,7 +13,6 @@ per combination is gathered; the candidates themselves stay where they are.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
