@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from payfold.functions import (annualize_fee, employee_key, fee_frequency, host_pay,
                                normalize_id, overseas_pay, parse_decimal_text, salaried_pay)
 from payfold.operators.ranking import top_row
-from payfold.schemas import SOURCE_OF_FEED
 
 KEY = ["period", "_ek"]
 
@@ -109,10 +108,6 @@ def pay_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_populations(*parts)
 
 
-def tag_source(df: DataFrame, source: str) -> DataFrame:
-    return df.withColumn("source", F.lit(source))
-
-
 def union_populations(*dfs: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns missing from a population are null."""
     out = dfs[0]
@@ -166,7 +161,3 @@ def retainer_first_rows(retainers: DataFrame) -> DataFrame:
     """First retainer row per normalised employee number and period."""
     r = retainers if "employee_id" in retainers.columns else retainer_ids(retainers)
     return first_rows(r)
-
-
-def feed_source(name: str) -> str:
-    return SOURCE_OF_FEED[name]

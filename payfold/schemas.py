@@ -76,14 +76,8 @@ LOOKUP_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# The four pay feeds and the population label each one carries in the summary.
+# The four pay feeds.
 PAY_FEEDS = ("salary_feed", "host_feed", "overseas_feed", "retainer_feed")
-SOURCE_OF_FEED = {
-    "salary_feed": "Active",
-    "host_feed": "HostCountry",
-    "overseas_feed": "OverseasCompensation",
-    "retainer_feed": "Retainers",
-}
 # Feeds a summary cannot be built without, and every uploaded feed.
 REQUIRED_FEEDS = ("salary_feed", "roster", "host_feed", "overseas_feed")
 ALL_FEEDS = ("salary_feed", "roster", "host_feed", "overseas_feed", "retainer_feed",

@@ -32,17 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether the table ``name`` is present under ``root`` (a file listing, no data read)."""
-    try:
-        spark.read.schema("period string").parquet(table_path(root, name))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-    return True
-
-
 def _sql_text(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
