@@ -20,6 +20,7 @@ from payfold.llm.words import WordHasher, mix, slices, text_bytes, windows
 
 # Most labelled documents that the classifier is fitted on, chosen by a hash of their ids.
 TRAINING_ROWS = 4000
+BLOCK_FEATURES = 1 << 19
 FEATURE_BITS = 16
 CHAR_WIDTHS = (2, 4)
 WORD_WIDTHS = (1, 2)
@@ -82,18 +83,37 @@ class Grams:
         return total
 
 
-def _gradient_steps(rows, shares, features, labels, weight, size, steps=60):
-    """Logistic regression by full-batch steps scaled per feature, with a small penalty."""
-    weights, bias, seen, seen_bias = np.zeros(size), 0.0, np.full(size, 1e-12), 1e-12
-    for _ in range(steps):
-        scores = np.bincount(rows, shares * weights[features], len(labels)) + bias
-        error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - labels) * weight
-        slope = np.bincount(features, shares * error[rows], size) + 1e-7 * weights
-        seen += slope ** 2
-        seen_bias += error.sum() ** 2
-        weights -= 2.0 * slope / np.sqrt(seen)
-        bias -= 0.2 * error.sum() / np.sqrt(seen_bias)
-    return weights, bias
+class Sample:
+    """Features of the training documents, worked on in blocks to keep the arrays small."""
+
+    def __init__(self, features: list[np.ndarray], shares: list[np.ndarray]):
+        self.blocks = []
+        ends = np.cumsum([0, *map(len, features)])
+        lo = 0
+        while lo < len(features):
+            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + BLOCK_FEATURES, "right")) - 1)
+            row = np.repeat(np.arange(hi - lo, dtype=np.int32), np.diff(ends[lo:hi + 1]))
+            self.blocks.append((lo, hi, row, np.concatenate(features[lo:hi]), np.concatenate(shares[lo:hi])))
+            lo = hi
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(row, share * weights[feature], hi - lo)
+                               for lo, hi, row, feature, share in self.blocks])
+
+    def fit(self, labels: np.ndarray, weight: np.ndarray, size: int, steps: int = 60) -> tuple[np.ndarray, float]:
+        """Logistic regression by full-batch steps scaled per feature, with a small penalty."""
+        weights, bias, seen, seen_bias = np.zeros(size), 0.0, np.full(size, 1e-12), 1e-12
+        for _ in range(steps):
+            scores = self.scores(weights) + bias
+            error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - labels) * weight
+            slope = 1e-7 * weights
+            for lo, hi, row, feature, share in self.blocks:
+                slope += np.bincount(feature, share * error[lo:hi][row], size)
+            seen += slope ** 2
+            seen_bias += error.sum() ** 2
+            weights -= 2.0 * slope / np.sqrt(seen)
+            bias -= 0.2 * error.sum() / np.sqrt(seen_bias)
+        return weights, bias
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -126,15 +146,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
     good = sample.column("good").to_numpy()
     if len(np.unique(good)) < 2:
         return None
-    features = [np.frombuffer(x.as_buffer(), np.int32) for x in sample.column("features")]
-    rows = np.repeat(np.arange(len(good)), [len(f) for f in features])
-    features = np.concatenate(features)
-    shares = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in sample.column("shares")])
+    rows = Sample([np.frombuffer(x.as_buffer(), np.int32) for x in sample.column("features")],
+                  [np.frombuffer(x.as_buffer(), np.float32) for x in sample.column("shares")])
+    del sample
     held = np.arange(len(good)) % 5 == 4
     balance = np.where(good == 1, 0.5 / max(1, good.sum()), 0.5 / max(1, (1 - good).sum()))
     size = (len(WORD_WIDTHS) + len(CHAR_WIDTHS)) << FEATURE_BITS
-    weights, bias = _gradient_steps(rows, shares, features, good, np.where(held, 0, balance), size)
-    scores = np.bincount(rows, shares * weights[features], len(good)) + bias
+    weights, bias = rows.fit(good, np.where(held, 0, balance), size)
+    scores = rows.scores(weights) + bias
     if len(np.unique(good[held])) < 2:
         return Model(weights, 1.0, float(bias))
     slope, offset = _calibrated(scores[held], good[held])
