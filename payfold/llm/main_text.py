@@ -9,8 +9,10 @@ main text begins where the sums surge and ends where they dive.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,81 +26,140 @@ SURGE = 80
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"']+)*)>?""",
                   re.DOTALL)
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+_HINTS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 # Elements whose content is not text.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select"}
 # Elements around the main text.
-AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+AROUND = {"nav", "footer", "aside", "menu", "dialog", "button"}
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Words in class, id or role that name something other than the main text.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|"
-    r"newsletter|subscribe|comments?|replies|disqus|sidebar|side-bar|complementary|nav\w*|menu\w*|breadcrumbs?|"
-    r"footer|header|masthead|contentinfo|search|share|sharing|social|related|login|signup)(?:$|[\s_-])", re.IGNORECASE)
-
-
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The page's blocks as lines, and which of them lie in an article or main element.
+# Elements that end an open paragraph.
+ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt",
+          "fieldset", "figcaption", "figure", "footer", "form", "header", "hr", "li", "main", "menu", "nav", "ol",
+          "p", "pre", "section", "table", "ul", *HEADINGS}
+CELLS = ("td", "th")
+ROWS = {"tr", "tbody", "thead", "tfoot", *CELLS}
+# Elements that end at the next of their kind, and the elements that they do not end across.
+SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+            "td": (CELLS, ("table",)), "th": (CELLS, ("table",)), "tr": (("tr",), ("table",))}
+# Words that name something other than the main text. A class, id or role counts if it consists of them.
+_WORD = (r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
+         r"subscribe|comments?|replies|disqus|sidebar|side-bar|complementary|nav[^\W_]*|menu[^\W_]*|"
+         r"breadcrumbs?|footer|header|masthead|contentinfo|search|share|sharing|social|related|login|signup)")
+NAMES = re.compile(rf"{_WORD}(?:[_-]+{_WORD})*", re.IGNORECASE)
+# Names of elements whose articles are not the page's own, such as readers' comments.
+OTHERS = re.compile(r"comment|replies|disqus|side-?bar|complementary|related|nav|footer|contentinfo", re.IGNORECASE)
+# Where a line lies: outside of articles, in one of the page's own, or in one among comments or the like.
+OUTSIDE, OWN, OTHER = range(3)
+
+
+class State(NamedTuple):
+    """What holds for the text at one place of a page."""
+
+    place: int = OUTSIDE
+    noise: bool = False
+    others: bool = False
+
+
+class Elements:
+    """The open elements of a page; those without an end tag end as browsers end them."""
+
+    def __init__(self):
+        self.state = State()
+        self.open: list[tuple[str, State]] = []
+        self.at: dict[str, list[int]] = defaultdict(list)
+
+    def _last(self, names: Iterable[str]) -> int:
+        return max((self.at[n][-1] for n in names if self.at[n]), default=-1)
+
+    def start(self, name: str, state: State) -> None:
+        self.at[name].append(len(self.open))
+        self.open.append((name, self.state))
+        self.state = state
+
+    def end(self, names: Iterable[str], within: Iterable[str]) -> None:
+        """End the last open element of ``names`` and all in it, unless one of ``within`` is opened in it."""
+        last = self._last(names)
+        if last >= 0 and last >= self._last(within):
+            while len(self.open) > last:
+                name, self.state = self.open.pop()
+                self.at[name].pop()
+
+    def end_tag(self, name: str) -> None:
+        self.end((name,), ("table",) if name in ROWS or name == "table" else ("table", *CELLS))
+
+    def end_before(self, name: str) -> None:
+        """End what the start of an element ends."""
+        if name in ENDS_P:
+            self.end(("p",), ("table", "button", *CELLS))
+        if name in SIBLINGS:
+            self.end(*SIBLINGS[name])
+
+
+def page_lines(html: str) -> tuple[list[str], list[int]]:
+    """The page's blocks as lines, and where each lies: OUTSIDE, OWN or OTHER.
 
     Text that is not main text leaves an empty line.
     """
-    lines, inside, text = [], [], []
-    main = skipped = 0
-    skip, at = "", 0
+    lines, places, text = [], [], []
+    elements, at = Elements(), 0
 
     def end_line() -> None:
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
-            lines.append(line)
-            inside.append(main > 0)
+            lines.append("" if elements.state.noise else line)
+            places.append(elements.state.place)
 
     while m := _TAG.search(html, at):
-        if not skip:
-            text.append(html[at:m.start()])
+        text.append(html[at:m.start()])
         at = m.end()
         closing, name = m[1], (m[2] or "").lower()
         if not name:
             continue
-        if skip:
-            if name == skip:
-                skipped += -1 if closing else 1
-                if not skipped:
-                    skip = ""
-            elif name in RAW and not closing:
-                at = _after(html, name, at)
-            continue
-        if name in INLINE and not _names_noise(name, m[3]):
-            if name == "br":
-                text.append(" ")
-            continue
         if name not in INLINE:
             end_line()
-        if closing:
-            main -= name in MAIN and main > 0
-        elif name in RAW:
-            at = _after(html, name, at)
-        elif name not in VOID and (name in AROUND or name == "header" and not main or _names_noise(name, m[3])):
-            end_line()
-            lines.append("")
-            inside.append(main > 0)
-            skip, skipped = name, 1
-        elif name in MAIN:
-            main += 1
-    if not skip:
-        text.append(html[at:])
+        if name in RAW:
+            at = at if closing else _after(html, name, at)
+        elif name in VOID:
+            if name == "br":
+                text.append(" ")
+            elif name == "hr":
+                elements.end_before(name)
+        elif closing:
+            if elements.state.noise:
+                end_line()
+            elements.end_tag(name)
+        elif name not in ROWS or elements.at["table"]:
+            elements.end_before(name)
+            state = _state(name, m[3], elements.state)
+            if state != elements.state:
+                end_line()
+            elements.start(name, state)
+    text.append(html[at:])
     end_line()
-    return lines, inside
+    return lines, places
 
 
-def _names_noise(name: str, attributes: str) -> bool:
-    return name not in ("html", "body", "main") and "=" in attributes and any(
-        NAMES.search(a or b or c) for a, b, c in _HINTS.findall(attributes))
+def _state(name: str, attributes: str, around: State) -> State:
+    """What holds in an element. Articles are never noise, whatever they or the elements around them are called."""
+    if name in MAIN:
+        return State(OTHER if around.others else OWN)._replace(others=around.others)
+    if name in ("html", "body"):
+        return around
+    names = [x for hint in _HINTS.findall(attributes) for x in "".join(hint).split()
+             if NAMES.fullmatch(x)] if "=" in attributes else []
+    if around.place or name in HEADINGS:
+        # Articles have headers of their own.
+        names = [x for x in names if x.lower() != "header"]
+    noise = bool(names) or name in AROUND or name == ("form" if around.place else "header")
+    others = name in ("nav", "footer", "aside") or any(map(OTHERS.search, names))
+    return State(around.place, around.noise or noise, around.others or others)
 
 
 def _after(html: str, name: str, at: int) -> int:
@@ -109,10 +170,13 @@ def _after(html: str, name: str, at: int) -> int:
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty if there is none."""
-    lines, inside = page_lines(html or "")
-    surge = SURGE
-    if any(inside):
-        lines, surge = [x if i else "" for x, i in zip(lines, inside)], 1
+    lines, places = page_lines(html or "")
+    surge, found = SURGE, {p for x, p in zip(lines, places) if x}
+    outside = sum(len(x) for x, p in zip(lines, places) if p == OUTSIDE)
+    place = OWN if OWN in found else OTHER if OTHER in found and outside < SURGE else OUTSIDE
+    lines = [x if p == place else "" for x, p in zip(lines, places)]
+    if place:
+        surge = 1
     length = np.array([len(x) for x in lines], np.int64)
     if not length.any():
         return ""

@@ -34,6 +34,16 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article class="has-sidebar"><h2 class="section-header">Head</h2><p>Text</article>', "Head\nText"),
+    ('<article><p class="notice">Note<p>One</p><p>Two</p></article>', "One\nTwo"),
+    ('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><ul><li class="ad">Buy</ul><p>Two</article>', "One\nTwo"),
+    ('<form><div class="banner"><main>a <b>b</b> c</main></div></form>', "a b c"),
+    ('<div class="sidebar"><article>The only one</article></div>', "The only one")])
+def test_elements_around_articles_and_without_end_tags(html, text):
+    assert main_text(html) == text
+
+
 def test_extraction_keeps_every_page(spark):
     pages = page_table(spark, [(1, "u", "<article><p>é\n a"), (2, None, None), (2, None, None)])
     assert sorted(map(tuple, extract(pages).collect()), key=str) == [(1, "u", "é a", 3), (2, None, "", 0), (2, None, "", 0)]
