@@ -2,16 +2,19 @@
 
 Markup is stripped so that every block of the page becomes a line. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments leave empty lines, as do blocks outside
-the article if the page marks one. Text lengths are summed over sliding windows of lines: the
-main text begins where the sums surge and ends where they dive.
+the article if the page marks one. The characters outside links are summed over sliding windows
+of lines: the main text begins where the sums surge and ends where they dive. Short lines beside
+it stay if they share its box (a div or a table cell) or read on from it, such as a heading or a
+last sentence; boxes of other short lines fall out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from payfold.llm.words import slices
 
 WINDOW = 4
-# Characters in a window at which text surges, on pages that mark no article.
+# Characters in a window at which text surges.
 SURGE = 80
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"']+)*)>?""",
@@ -48,12 +51,16 @@ ROWS = {"tr", "tbody", "thead", "tfoot", *CELLS}
 SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
             "td": (CELLS, ("table",)), "th": (CELLS, ("table",)), "tr": (("tr",), ("table",))}
 # Words that name something other than the main text. A class, id or role counts if it consists of them.
-_WORD = (r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
-         r"subscribe|comments?|replies|disqus|sidebar|side-bar|complementary|nav[^\W_]*|menu[^\W_]*|"
+_WORD = (r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|cookies?|consent|notices?|alert|popup|modal|"
+         r"newsletter|subscribe|comments?|replies|disqus|sidebar|side-bar|complementary|nav[^\W_]*|menu[^\W_]*|"
          r"breadcrumbs?|footer|header|masthead|contentinfo|search|share|sharing|social|related|login|signup)")
 NAMES = re.compile(rf"{_WORD}(?:[_-]+{_WORD})*", re.IGNORECASE)
 # Names of elements whose articles are not the page's own, such as readers' comments.
 OTHERS = re.compile(r"comment|replies|disqus|side-?bar|complementary|related|nav|footer|contentinfo", re.IGNORECASE)
+# Elements that set parts of a page apart.
+BOXES = {"div", "table", "form", "fieldset", "center", *CELLS}
+_SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*\Z""")
+_OWNER = re.compile(r"©|\(c\)", re.IGNORECASE)
 # Where a line lies: outside of articles, in one of the page's own, or in one among comments or the like.
 OUTSIDE, OWN, OTHER = range(3)
 
@@ -64,6 +71,26 @@ class State(NamedTuple):
     place: int = OUTSIDE
     noise: bool = False
     others: bool = False
+    link: bool = False
+    box: int = 0
+
+
+class Line(NamedTuple):
+    """A block of a page: its text, the characters outside links, and the elements it lies in."""
+
+    text: str
+    free: int
+    place: int
+    box: int
+    heading: str
+
+
+class Box(NamedTuple):
+    """An element that sets a part of the page apart, with the number of lines before it."""
+
+    name: str
+    parent: int
+    start: int
 
 
 class Elements:
@@ -101,23 +128,32 @@ class Elements:
             self.end(*SIBLINGS[name])
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """The page's blocks as lines, and where each lies: OUTSIDE, OWN or OTHER.
+def page_lines(html: str) -> tuple[list[Line], list[Box]]:
+    """The page's blocks as lines, and its boxes; the first box is the page.
 
     Text that is not main text leaves an empty line.
     """
-    lines, places, text = [], [], []
+    lines, boxes, text, free = [], [Box("", 0, 0)], [], []
     elements, at = Elements(), 0
 
+    def add(part: str) -> None:
+        text.append(part)
+        if not elements.state.link:
+            free.append(part)
+
     def end_line() -> None:
         line = " ".join(unescape("".join(text)).split())
+        own = line if len(free) == len(text) else " ".join(unescape("".join(free)).split())
         text.clear()
+        free.clear()
         if line:
-            lines.append("" if elements.state.noise else line)
-            places.append(elements.state.place)
+            state = elements.state
+            heading = next((n for n, _ in reversed(elements.open[-3:]) if n in HEADINGS), "")
+            lines.append(Line("", 0, state.place, state.box, "") if state.noise else
+                         Line(line, len(own), state.place, state.box, heading))
 
     while m := _TAG.search(html, at):
-        text.append(html[at:m.start()])
+        add(html[at:m.start()])
         at = m.end()
         closing, name = m[1], (m[2] or "").lower()
         if not name:
@@ -128,7 +164,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
             at = at if closing else _after(html, name, at)
         elif name in VOID:
             if name == "br":
-                text.append(" ")
+                add(" ")
             elif name == "hr":
                 elements.end_before(name)
         elif closing:
@@ -138,18 +174,21 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         elif name not in ROWS or elements.at["table"]:
             elements.end_before(name)
             state = _state(name, m[3], elements.state)
-            if state != elements.state:
+            if state[:2] != elements.state[:2]:
                 end_line()
+            if name in BOXES:
+                boxes.append(Box(name, state.box, len(lines)))
+                state = state._replace(box=len(boxes) - 1)
             elements.start(name, state)
-    text.append(html[at:])
+    add(html[at:])
     end_line()
-    return lines, places
+    return lines, boxes
 
 
 def _state(name: str, attributes: str, around: State) -> State:
     """What holds in an element. Articles are never noise, whatever they or the elements around them are called."""
     if name in MAIN:
-        return State(OTHER if around.others else OWN)._replace(others=around.others)
+        return around._replace(place=OTHER if around.others else OWN, noise=False)
     if name in ("html", "body"):
         return around
     names = [x for hint in _HINTS.findall(attributes) for x in "".join(hint).split()
@@ -159,7 +198,8 @@ def _state(name: str, attributes: str, around: State) -> State:
         names = [x for x in names if x.lower() != "header"]
     noise = bool(names) or name in AROUND or name == ("form" if around.place else "header")
     others = name in ("nav", "footer", "aside") or any(map(OTHERS.search, names))
-    return State(around.place, around.noise or noise, around.others or others)
+    return around._replace(noise=around.noise or noise, others=around.others or others,
+                           link=around.link or name == "a" and "href" in attributes.lower())
 
 
 def _after(html: str, name: str, at: int) -> int:
@@ -170,25 +210,56 @@ def _after(html: str, name: str, at: int) -> int:
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty if there is none."""
-    lines, places = page_lines(html or "")
-    surge, found = SURGE, {p for x, p in zip(lines, places) if x}
-    outside = sum(len(x) for x, p in zip(lines, places) if p == OUTSIDE)
+    lines, boxes = page_lines(html or "")
+    found = {x.place for x in lines if x.text}
+    outside = sum(len(x.text) for x in lines if x.place == OUTSIDE)
     place = OWN if OWN in found else OTHER if OTHER in found and outside < SURGE else OUTSIDE
-    lines = [x if p == place else "" for x, p in zip(lines, places)]
-    if place:
-        surge = 1
-    length = np.array([len(x) for x in lines], np.int64)
-    if not length.any():
-        return ""
-    sums = np.convolve(length, np.ones(WINDOW, np.int64))
-    most = sums.max()
-    keep = np.zeros(len(lines), dtype=bool)
-    high = sums >= min(surge, most)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], sums > 0, [False]])))
-    for start, dive in zip(edges[::2], edges[1::2]):
-        if high[start:dive].any():
-            keep[start:dive] = True
-    return "\n".join(x for x, k in zip(lines, keep) if x and k)
+    lines = [x if x.place == place else x._replace(text="", free=0) for x in lines]
+    sums = np.convolve([x.free for x in lines] or [0], np.ones(WINDOW, np.int64))
+    # A line lies between a surge and a dive if the windows that end and begin with it are full.
+    full = (sums[:len(lines)] >= SURGE) & (sums[WINDOW - 1:][:len(lines)] >= SURGE)
+    full &= np.array([bool(x.text) for x in lines], dtype=bool)
+    keep = _with_short_lines(lines, boxes, full.tolist()) if full.any() else [True] * len(lines)
+    return "\n".join(x.text for x, k in zip(lines, keep) if x.text and k)
+
+
+def _with_short_lines(lines: list[Line], boxes: list[Box], full: list[bool]) -> list[bool]:
+    """``full``, the lines between surges and dives, with the short lines that belong to them."""
+    size = Counter(x.box for x in lines if x.text)
+    first, last = {}, {}
+    for i, line in enumerate(lines):
+        if full[i]:
+            # A div with a single line is a paragraph of the box around it.
+            single = boxes[line.box].name == "div" and size[line.box] == 1
+            for box in {line.box, boxes[line.box].parent} if single else {line.box}:
+                first.setdefault(box, i)
+                last[box] = i
+    holds = {line.box for line, f in zip(lines, full) if f}
+    around = set(holds)
+    for i in range(len(boxes) - 1, 0, -1):
+        if i in around:
+            around.add(boxes[i].parent)
+    # Boxes amid the text of a box around them, and tables without text, which are part of the box around them.
+    amid, home = [False], [0]
+    for i, (name, parent, start) in enumerate(boxes[1:], 1):
+        amid.append(amid[parent] or first.get(parent, start) < start <= last[parent])
+        data = name == "table" and i not in around or name in CELLS and home[parent] != parent
+        home.append(home[parent] if data and home[parent] in holds else i)
+    keep = [f or home[x.box] in holds or amid[x.box] or x.box in around and x.free > 0 for x, f in zip(lines, full)]
+
+    runs = [list(run) for _, run in groupby((i for i, x in enumerate(lines) if x.text), lambda i: home[lines[i].box])]
+    for order in (runs, runs[::-1]):
+        beside = False
+        for run in order:
+            own = [lines[i] for i in run]
+            reads_on = any(x.free and _SENTENCE.search(x.text) for x in own) and not any(
+                _OWNER.search(x.text) for x in own)
+            leads = order is not runs and (own[-1].heading or any(x.heading == "h1" for x in own))
+            if beside and (reads_on or leads):
+                for i in run:
+                    keep[i] = True
+            beside = keep[run[0 if order is not runs else -1]]
+    return keep
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", html: str = "html", url: str = "url") -> DataFrame:

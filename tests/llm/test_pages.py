@@ -44,6 +44,21 @@ def test_elements_around_articles_and_without_end_tags(html, text):
     assert main_text(html) == text
 
 
+LONG = ("Long text. " * 20).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<div>Home</div><div>News</div><div><h1>Title</h1><p>{LONG}<p>Short<p>{LONG}<p>The end</div><div>Imprint</div>",
+     f"Title\n{LONG}\nShort\n{LONG}\nThe end"),
+    (f"<table><tr><td>Home<br>News<td>{LONG}<p>So it ends<td>Weather<p>12 degrees</table>", f"{LONG}\nSo it ends"),
+    (f"<div>{'<a href=x>A link of many words</a> ' * 9}</div><div><h1>Title</h1></div><div>{LONG}</div><div>End.</div>",
+     f"Title\n{LONG}\nEnd."),
+    (f"<article><div><ul><li>Share<li>Print</ul></div><h1>Title</h1><p>{LONG}<ul><li>a<li>b</ul></article>",
+     f"Title\n{LONG}\na\nb")])
+def test_short_lines_beside_the_text_fall_out(html, text):
+    assert main_text(html) == text
+
+
 def test_extraction_keeps_every_page(spark):
     pages = page_table(spark, [(1, "u", "<article><p>é\n a"), (2, None, None), (2, None, None)])
     assert sorted(map(tuple, extract(pages).collect()), key=str) == [(1, "u", "é a", 3), (2, None, "", 0), (2, None, "", 0)]
