@@ -37,8 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Candidates: (kind, pattern); the span is the group "span".
 _CANDIDATES = (
-    ("secret", re.compile(r"(?<![A-Za-z0-9_])(?P<name>[A-Za-z][A-Za-z0-9_-]{0,40})[ \t]{0,3}[=:][ \t]{0,3}"
-                          r"[\"']?(?P<span>[A-Za-z0-9][A-Za-z0-9+/_.-]{11,511})(?![A-Za-z0-9+/_.-])")),
+    # Names are looked for once in each run of their characters, which keeps long runs linear.
+    ("secret", re.compile(r"(?<![A-Za-z0-9_-])(?:[0-9_][A-Za-z0-9_]*+|-)*+(?P<name>[A-Za-z][A-Za-z0-9_-]*+)"
+                          r"[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?P<span>[A-Za-z0-9][A-Za-z0-9+/_.-]{11,}+)")),
     ("local_phone", re.compile(r"(?<![0-9+.-])(?P<span>\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9.-])")),
     ("national_id", re.compile(r"(?<![0-9-])(?P<span>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")),
 )
@@ -102,7 +103,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
             k = np.searchsorted(starts, b) if taken else 0
             if k and any(e > a for _, _, e in taken[max(0, k - 4):k]):
                 continue
-            span, before = m["span"], text[max(0, m.start() - NEAR):a]
+            span, before = m["span"], text[max(0, m.start(1) - NEAR):a]
             mixed = any(c.isdigit() for c in span) and any(c.isalpha() for c in span)
             if kind == "secret":
                 form = mixed and len(span) >= 16 and len(set(span)) >= 8

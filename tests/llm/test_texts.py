@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from payfold.llm import personal_data, quality
 from tests.llm.documents import SCHEMA, odd_documents
@@ -78,6 +79,15 @@ def test_base_spans_match_the_plain_patterns():
     assert personal_data.base_spans("a" * 300_000 + "1" * 300_000 + "+" * 1000) == []
 
 
+@pytest.mark.parametrize("name, length", [
+    ("token", 512), ("token", 513), ("--token", 5000), ("PRODUCTION_SERVICE_ACCOUNT_SECRET_ACCESS_KEY", 40), ("k" * 999, 12)])
+def test_secrets_and_their_names_have_any_length(name, length):
+    value = ("aB3dE5" * length)[:length]  # made up for the test
+    found = personal_data.candidates(f"{name}={value} end", [])
+    assert [(a, personal_data.KINDS[k], b) for a, k, b, _ in found] == [
+        (len(name) + 1, "secret", len(name) + 1 + length)]
+
+
 def test_secrets_are_added_and_plain_text_is_left_alone(spark):
     r = random.Random(8)
     key = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
