@@ -12,6 +12,7 @@ A payload that several pages share is stored once, with the largest page id; the
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -53,13 +54,20 @@ def page_record(page_id, url: str | None, payload: bytes, digest: str, refers_to
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and payload of each record in an unpacked frame."""
+    """Header fields and payload of each record in an unpacked frame.
+
+    A response whose payload differs from its header in length or SHA-1 is an error.
+    """
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         fields = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
         block = data[end + 4:end + 4 + int(fields["Content-Length"])]
-        yield fields, block[block.index(b"\r\n\r\n") + 4:]
+        payload = block[block.index(b"\r\n\r\n") + 4:]
+        found = str(len(payload)), f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+        if fields["WARC-Type"] == "response" and found != (fields["X-Payload-Length"], fields["WARC-Payload-Digest"]):
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
+        yield fields, payload
         at = end + 8 + len(block)
 
 
@@ -174,7 +182,8 @@ def read_archive(spark: SparkSession, index: DataFrame) -> DataFrame:
     """All records of the bundles that the index names, read frame by frame.
 
     ``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)``; the size
-    and digest are those of the full payload, which a revisit itself leaves out.
+    and digest are those of the full payload, which a revisit itself leaves out. A damaged payload
+    is an error.
     """
     kind = index.schema["page_id"].dataType.simpleString()
     bundles = index.select("bundle").distinct().checkpoint()

@@ -85,6 +85,15 @@ def test_archives_hold_every_page(spark, monkeypatch):
     assert warc.read_archive(spark, none).count() == 0
 
 
+@pytest.mark.parametrize("part, damaged", [
+    (b"a page", b"a pale"), (b"Content-Length: 65", b"Content-Length: 64"), (b"X-Payload-Length: 6", b"X-Payload-Length: 7")])
+def test_damaged_payloads_are_found(part, damaged):
+    record = warc.page_record(1, None, b"a page", hashlib.sha1(b"a page").hexdigest())
+    assert [payload for _, payload in warc.parse_records(record)] == [b"a page"] and part in record
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.parse_records(record.replace(part, damaged)))  # deliberately damaged for the test
+
+
 def test_frames_are_split_and_found(monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 1000)
     bundle = warc.BundleWriter(tempfile.mkdtemp(prefix="payfold-test-"))
