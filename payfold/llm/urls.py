@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Segments of a template; what follows them in a longer path is one wildcard.
-DEPTH = 6
 LONGEST_SEGMENT = 32
 # Standard errors between a branch and the rest of its parent from which it is kept apart.
 CLEARLY = 3.0
@@ -44,11 +42,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def template(path: Column) -> Column:
-    """The path's generalised segments, at most DEPTH and a wildcard for the rest."""
-    parts = F.filter(F.split(path, "/", DEPTH + 2), lambda s: s != "")
-    general = F.transform(parts, lambda s: F.when(
-        s.rlike("[0-9/]") | (F.length(s) > LONGEST_SEGMENT), F.lit("*")).otherwise(s))
-    return F.slice(general, 1, DEPTH + 1)
+    """The path's generalised segments."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(
+        s.rlike("[0-9]") | (F.length(s) > LONGEST_SEGMENT), F.lit("*")).otherwise(s))
 
 
 def _branches(rows: DataFrame) -> DataFrame:

@@ -126,3 +126,11 @@ def test_bad_branches_are_rejected(spark):
     pages = page_table(spark, [(i, u, None) for i, u in enumerate(addresses)])
     verdicts = {r.page_id: r.verdict for r in urls.judge_urls(pages, labelled, [], []).collect()}
     assert verdicts == {0: "allow", 1: "block", 2: "allow", 3: "allow"}
+
+
+def test_branches_differ_at_any_depth(spark):
+    start = "http://h.org/a/b/c/d/e/f/g/h"
+    rows = [(f"{start}/{part}/{i}", good) for part, good in (("news", 1), ("spam", 0)) for i in range(60)]
+    pages = page_table(spark, [(1, f"{start}/news/999", None), (2, f"{start}/spam/999", None)])
+    found = urls.judge_urls(pages, spark.createDataFrame(rows, "url string, good int"), [], []).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "block"}
