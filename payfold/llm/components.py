@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payfold.session import ensure_checkpoint_dir
+from payfold.llm.storage import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -16,18 +16,17 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     logarithm of a chain's length. Links with a null end and self-links join nothing. Links
     and labels stay in DataFrames; the driver only learns whether a round changed a label.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
-    both = edges.union(edges.select("b", "a")).distinct().checkpoint()
-    labels = (both.groupBy("a").agg(F.min("b").alias("_m"))
-              .select(F.col("a").alias("node"), F.least("a", "_m").alias("component"))).checkpoint()
+    both = stored(edges.union(edges.select("b", "a")).distinct())
+    labels = stored(both.groupBy("a").agg(F.min("b").alias("_m"))
+                    .select(F.col("a").alias("node"), F.least("a", "_m").alias("component")))
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("_near")))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("_jump"))
-        moved = (labels.join(near, "node").join(jump, "component")
-                 .select("node", F.least("component", "_near", "_jump").alias("_new"),
-                         F.col("component").alias("_old"))).checkpoint()
+        moved = stored(labels.join(near, "node").join(jump, "component")
+                       .select("node", F.least("component", "_near", "_jump").alias("_new"),
+                               F.col("component").alias("_old")))
         labels = moved.select("node", F.col("_new").alias("component"))
         if moved.where("_new <> _old").isEmpty():
             return labels

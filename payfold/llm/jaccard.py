@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from payfold.llm.bitmap import bitmap_of, marked
 from payfold.llm.components import connected_components
+from payfold.llm.storage import stored
 from payfold.llm.words import WordHasher, mix, shingle_set, slices
-from payfold.session import ensure_checkpoint_dir
 
 COUNTER_BITS = 20
 EXTRA_SHARED = 4
@@ -193,9 +193,9 @@ def shared_entries(indexed: DataFrame) -> DataFrame:
     Nearly all entries belong to one set or group alone. A bitmap of the shared ones removes
     those before the entries are joined with their sets.
     """
-    shared = (indexed.select("group", F.explode("entries").alias("entry"))
-              .groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
-              .where("_a <> _b").select("entry").checkpoint())
+    shared = stored(indexed.select("group", F.explode("entries").alias("entry"))
+                    .groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
+                    .where("_a <> _b").select("entry"))
     bitmap = bitmap_of(shared)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,12 +230,12 @@ def similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent
                 keep.append(100 * shared >= percent * (len(p) + len(q) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = pairs.select("a", "b").checkpoint()
-    sets = sets_of(pairs.select("a").union(pairs.select("b")).distinct()).checkpoint()
+    pairs = stored(pairs.select("a", "b"))
+    sets = stored(sets_of(pairs.select("a").union(pairs.select("b")).distinct()))
     x = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-            .mapInArrow(linked, "a bigint, b bigint").checkpoint())
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+                  .mapInArrow(linked, "a bigint, b bigint"))
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -284,13 +284,13 @@ def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], per
     different groups is compared.
     """
     traits = ["set_key", "size", "need", "bits", "group"]
-    first = (indexed.withColumn("need", F.least(F.lit(FIRST_SHARED), F.size("first")))
-             .select(*traits, F.explode("first").alias("entry")).distinct().checkpoint())
+    first = stored(indexed.withColumn("need", F.least(F.lit(FIRST_SHARED), F.size("first")))
+                   .select(*traits, F.explode("first").alias("entry")).distinct())
     links = hub_links(first, sets_of, percent, 0)
-    postings = shared_entries(_with_groups(indexed, links)).checkpoint()
+    postings = stored(shared_entries(_with_groups(indexed, links)))
     for turn in (1, 2):
         links = links.union(hub_links(postings, sets_of, percent, turn))
-        postings = _with_groups(postings, links).checkpoint()
+        postings = stored(_with_groups(postings, links))
     pairs = (postings.select("entry", *_side("a")).join(postings.select("entry", *_side("b")), "entry")
              .where("a < b").where(_could_link(percent)).groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a_need", "b_need")).alias("need"))
@@ -311,8 +311,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must lie over 50 and at most at 100")
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = shingled(docs, id_col, text, width, percent).checkpoint()
+    found = stored(shingled(docs, id_col, text, width, percent))
     indexed = found.where("entries is not null").select(
         "set_key", F.col("n_shingles").alias("size"), "need", "bits", F.col("set_key").alias("group"), "first", "entries")
 
