@@ -107,7 +107,7 @@ class WordTokenizer:
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in self.library.get_vocab().items()}
         self.numerals = {i: str(i) for i in self.tokens}
-        self.bytes = {b: c for b, c in zip(range(256), _byte_letters())}
+        self.bytes = {b: c for b, c in zip(range(256), byte_letters())}
         self.lexicon = None if lexicon is None else Lexicon(lexicon)
         self.memo: dict[int, np.ndarray] = {}
         self.up = self.down = np.empty(0, np.uint64)
@@ -177,7 +177,7 @@ class WordTokenizer:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else the next from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     spare = iter(range(0x100, 0x200))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.llm import (bpe, exact_dedup, jaccard, main_text, mixing, personal_data, quality, sharding,
-                         urls, warc)
+from payfold.llm import (alignment, bpe, exact_dedup, jaccard, main_text, mixing, order_sketch, personal_data,
+                         quality, search, sharding, urls, warc)
 from payfold.session import work_dir
 
 
@@ -76,3 +76,18 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return bpe.round_trip_digests(_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return alignment.alignment_report(_table(spark, root, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return order_sketch.edit_report(_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match the text of each benchmark item."""
+    return search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -73,12 +73,14 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 class WordHasher:
     """Finds and hashes the words of a batch; keeps the power tables between batches.
 
-    ``fold_case`` treats A-Z as a-z. The bytes are taken in pieces that end at a word's
-    end, so working memory does not grow with the length of a text.
+    ``fold_case`` treats A-Z as a-z. ``apart`` says for each byte whether it lies between words,
+    by default the white space; it may hold ASCII characters only. The bytes are taken in pieces
+    that end at a word's end, so working memory does not grow with the length of a text.
     """
 
-    def __init__(self, fold_case: bool = True):
+    def __init__(self, fold_case: bool = True, apart: np.ndarray = _SPACE):
         self.value = _LOWER_VALUE if fold_case else _BYTE_VALUE
+        self.apart = apart
         self.up = self.down = np.empty(0, np.uint64)
 
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,8 +106,8 @@ class WordHasher:
         lo = 0
         while lo < len(raw):
             hi = min(lo + PIECE_BYTES, len(raw))
-            while hi < len(raw) and not _SPACE[raw[hi]] and not _at(ends, hi):
-                later = np.flatnonzero(_SPACE[raw[hi:hi + 4096]])
+            while hi < len(raw) and not self.apart[raw[hi]] and not _at(ends, hi):
+                later = np.flatnonzero(self.apart[raw[hi:hi + 4096]])
                 cut = ends[np.searchsorted(ends, hi)]
                 hi = min(hi + (int(later[0]) if len(later) else 4096), int(cut), len(raw))
             yield lo, hi
@@ -117,7 +119,7 @@ class WordHasher:
             self.up, self.down = powers(_BASE, n + 1), powers(_BASE_INVERSE, n + 1)
         inside = np.empty(n + 2, dtype=bool)
         inside[0] = inside[-1] = False
-        np.logical_not(_SPACE[raw], out=inside[1:-1])
+        np.logical_not(self.apart[raw], out=inside[1:-1])
         begins = inside[1:-1] & ~inside[:-2]
         stops = inside[1:-1] & ~inside[2:]
         cuts = ends[np.searchsorted(ends, lo, "right"):np.searchsorted(ends, lo + n)] - lo
