@@ -14,8 +14,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,9 @@ from payfold.llm.storage import stored
 from payfold.llm.words import slices
 
 # Distinct parts of texts, in characters, that a task remembers at a time.
-MEMO_CHARS = 1 << 22
+MEMO_CHARS = 1 << 21
+# Parts encoded at a time; the tokenizers' results are far larger than the parts.
+BATCH_PARTS = 1 << 12
 # Linked id pairs whose counts every task holds; the counts of rarer pairs are joined.
 COMMON_PAIRS = 1 << 18
 
@@ -64,9 +67,9 @@ class Aligner:
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.chars = 0
-        self.sizes: list[tuple[int, int, int, int]] = []
+        self.sizes = array("q")
         self.groups: list[str] = []
-        self.links: list[list[int]] = []
+        self.links = array("q")
 
     def _align(self, part: str, encoding, spans) -> tuple[tuple[int, int, int, int], str, list[int]]:
         """Sizes (both token counts, groups, links), groups as text and links of one part.
@@ -101,15 +104,17 @@ class Aligner:
 
     def learn(self, found: set[str]) -> None:
         """Align the parts not seen before."""
-        new = [p for p in found if p not in self.known]
-        encodings = self.left.encode_batch([f" {p}" for p in new], add_special_tokens=False)
-        for part, encoding, spans in zip(new, encodings, self.right.encode(new, num_threads=1, return_type="proto")):
-            size, groups, links = self._align(part, encoding, spans)
-            self.known[part] = len(self.sizes)
-            self.sizes.append(size)
-            self.groups.append(groups)
-            self.links.append(links)
-            self.chars += len(part)
+        new = iter([p for p in found if p not in self.known])
+        while batch := list(islice(new, BATCH_PARTS)):
+            encodings = self.left.encode_batch([f" {p}" for p in batch], add_special_tokens=False)
+            spans = self.right.encode(batch, num_threads=1, return_type="proto")
+            for part, *results in zip(batch, encodings, spans):
+                size, groups, links = self._align(part, *results)
+                self.known[part] = len(self.groups)
+                self.sizes.extend(size)
+                self.groups.append(groups)
+                self.links.extend(links)
+                self.chars += len(part)
 
     def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """Sizes, groups as text and links of each text, all zero or empty for one without tokens."""
@@ -117,16 +122,19 @@ class Aligner:
             self.clear()
         divided = [parts(t) if t else [] for t in texts]
         self.learn(set().union(*divided))
-        sizes = np.array(self.sizes, np.int64).reshape(-1, 4)
+        sizes = np.array(self.sizes).reshape(-1, 4)
+        ends = np.cumsum(np.maximum(sizes[:, 3], 0))
+        links = np.array(self.links)
         none = np.zeros(4, np.int64), "", np.empty(0, np.int64)
         for own in divided:
             places = list(map(self.known.__getitem__, own))
             size = sizes[places]
             if not places or size[:, 0].min() < 0:
                 yield none
-            else:
-                yield (size.sum(axis=0), ";".join(map(self.groups.__getitem__, places)),
-                       np.array([x for k in places for x in self.links[k]], np.int64))
+                continue
+            n = size[:, 3]
+            at = np.repeat(ends[places] - np.cumsum(n), n) + np.arange(n.sum())
+            yield size.sum(axis=0), ";".join(map(self.groups.__getitem__, places)), links[at]
 
 
 def aligned(docs: DataFrame, id_col: str = "doc_id", text: str = "text", folder: str | None = None,
