@@ -50,10 +50,10 @@ _STEPS = (
 def signature(text: str) -> Column:
     """The signature of the text in column ``text``: up to 64 numbers in the order of their bins.
 
-    A number holds its bin in the leading 6 of 32 bits and a hash below it. A text without words
-    has an empty signature.
+    A number is its bin in the leading 6 of 32 bits and a hash below it, less 2**31. A text without
+    words has an empty signature.
     """
-    whole = "transform(filter(tuples, t -> t is not null), t -> (t.bin << 26) | (t.h & 67108863L))"
+    whole = "transform(filter(tuples, t -> t is not null), t -> cast(((t.bin << 26) | (t.h & 67108863L)) - 2147483648L as int))"
     for name, step in reversed(_STEPS):
         whole = f"get(transform(array({step.format(text=text)}), {name} -> {whole}), 0)"
     return F.expr(whole)
@@ -61,13 +61,13 @@ def signature(text: str) -> Column:
 
 def likeness(a: str, b: str) -> Column:
     """The share of bins used by either signature in which both agree; 1 if both are empty."""
-    bins = f"size(array_union(transform({a}, x -> x >> 26), transform({b}, x -> x >> 26)))"
+    bins = f"size(array_union(transform({a}, x -> x >>> 26), transform({b}, x -> x >>> 26)))"
     return F.expr(f"if({bins} = 0, 1D, size(array_intersect({a}, {b})) / cast({bins} as double))")
 
 
 def as_text(signature: str) -> Column:
     """A signature as text: eight hexadecimal digits for each bin in use."""
-    return F.expr(f"array_join(transform({signature}, x -> lpad(lower(hex(x)), 8, '0')), '')")
+    return F.expr(f"array_join(transform({signature}, x -> lpad(lower(hex(x & 4294967295L)), 8, '0')), '')")
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -81,11 +81,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 
 def neighbours(marks: DataFrame) -> DataFrame:
-    """Each distinct ``(id, digest)`` with the columns of the one after it, in descending order.
+    """Each distinct ``(id, digest)`` with the columns of the one before it, in descending order.
 
-    The columns of the following document begin with ``next_``; the first follows the last. Null
-    ids come last. Places are counted per sorted partition and added up over the partitions, so
-    no task sees more than its part.
+    The columns of the document before begin with ``to_``; the last comes before the first. Null ids
+    come last. Places are counted per sorted partition and added up over the partitions, so no
+    task sees more than its part.
     """
     order = [F.desc_nulls_last("id"), F.asc("digest")]
     parts = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -98,9 +98,8 @@ def neighbours(marks: DataFrame) -> DataFrame:
                       F.sum("n").over(Window.partitionBy()).alias("total")))
     ranked = (placed.withColumn("part", part).join(F.broadcast(starts), "part")
               .withColumn("place", F.col("start") + within).drop("part", "start", "at"))
-    after = ranked.select(F.expr("(place + total - 1) % total").alias("place"),
-                          *(F.col(c).alias(f"next_{c}") for c in marks.columns))
-    return ranked.join(after, "place").drop("place", "total")
+    ahead = ranked.select(F.expr("(place + 1) % total").alias("place"), *(F.col(c).alias(f"to_{c}") for c in marks.columns))
+    return ranked.join(ahead, "place").drop("place", "total")
 
 
 def edit_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,20 +111,20 @@ def edit_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next)``. A null text
     counts as empty; an empty table gives an empty result.
     """
-    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text], F.lit("")).alias("whole")).select(
-        "id", F.xxhash64("whole").alias("digest"), "whole")
-    marks = stored(texts.select("id", "digest", F.length("whole").alias("n"), signature("whole").alias("signature")))
-    pairs = stored(neighbours(marks))
-    key = lambda a, b: F.expr(f"{a}id <=> {b}id and {a}digest = {b}digest")
-    # A document's beginning goes to the document before it.
-    given = (texts.join(pairs.select(F.col("id").alias("to_id"), F.col("digest").alias("to_digest"),
-                                     (F.col("n") / 3).cast("int").alias("length"), "next_id", "next_digest"),
-                        F.expr("id <=> next_id and digest = next_digest"))
-             .select("to_id", "to_digest", F.expr("left(whole, length)").alias("beginning"))
-             .dropDuplicates(["to_id", "to_digest"]))
-    known = pairs.select(F.col("id").alias("own_id"), F.col("digest").alias("own_digest"), "n", "signature",
-                         "next_signature")
-    return (texts.join(known, key("", "own_")).join(given, key("", "to_"))
+    texts = (docs.select(docs[id_col].alias("id"), F.coalesce(docs[text], F.lit("")).alias("whole"))
+             .select("id", F.xxhash64("id").alias("key"), F.xxhash64("whole").alias("digest"), "whole"))
+    marks = stored(texts.select("id", "key", "digest", F.length("whole").alias("n"), signature("whole").alias("signature")))
+    order = stored(neighbours(marks.select("id", "key", "digest", "n")))
+    signed = marks.select("key", "digest", "n", "signature").dropDuplicates(["key", "digest"])
+    # A document's beginning and signature go to the document before it. That one's id comes with
+    # them, so both joins read the same columns of the texts and share one shuffle of them.
+    texts = texts.drop("id")
+    given = (texts.join(order.select("key", "digest", "to_id", "to_key", "to_digest", "to_n"), ["key", "digest"])
+             .join(signed.select("key", "digest", F.col("signature").alias("next_signature")), ["key", "digest"])
+             .select(F.col("to_id").alias("id"), F.col("to_key").alias("key"), F.col("to_digest").alias("digest"),
+                     F.expr("left(whole, to_n div 3)").alias("beginning"), "next_signature")
+             .dropDuplicates(["key", "digest"]))
+    return (texts.join(signed, ["key", "digest"]).join(given, ["key", "digest"])
             .select("id", "n", "signature", "next_signature",
                     F.expr("concat(left(whole, n - n div 3), beginning)").alias("edited"))
             .select("*", signature("edited").alias("edited_signature"))
