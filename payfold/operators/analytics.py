@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payfold.operators.ranking import exact_median, number_within_groups
+from payfold.operators.ranking import exact_median, number_within_groups, value_counts_median
+from payfold.session import ensure_checkpoint_dir
 
 BY_PERIOD = ("period",)
 
@@ -47,7 +48,7 @@ def usd_kpis(df: DataFrame, by: Sequence[str] = BY_PERIOD, value: str = "ctc_usd
 def usd_median(df: DataFrame, by: Sequence[str] = BY_PERIOD, value: str = "ctc_usd") -> DataFrame:
     """Exact median of US-dollar cost per group; null for a group without a value."""
     groups = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    med = exact_median(df, by, value, "median_usd", few_groups=_few(by))
+    med = exact_median(df, by, value, "median_usd")
     return groups.join(med, list(by), "left").select(*by, "median_usd")
 
 
@@ -91,30 +92,24 @@ def kpi_report(df: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
     Mean, minimum, maximum and median of US-dollar cost (null without a value), and the
     sums of US-dollar cost and of local fixed and total pay (0 without a value).
 
-    The rows are ranked once by US-dollar cost (missing last) and checkpointed; the sums
-    and the median are both read from that, so the input is computed once for the ranking
-    (plus the range sample) rather than again for the sums.
+    Rows are first added up per cost, which leaves few rows for the median; the sums are read from
+    the same stored result, so the input is computed once.
     """
-    narrow = df.select(*by, "ctc_usd", "fixed_pay", "total_pay")
-    ranked = number_within_groups(narrow, by, [F.col("ctc_usd").asc_nulls_last()],
-                                  name="_pos", few_groups=_few(by))
-    kpis = ranked.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        _dbl(F.avg("ctc_usd")).alias("avg_usd"),
+    ensure_checkpoint_dir(df.sparkSession)
+    costs = df.groupBy(*by, "ctc_usd").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("ctc_usd").alias("_usd"), F.sum("fixed_pay").alias("_fixed"),
+        F.sum("total_pay").alias("_total")).checkpoint()
+    valued = F.sum(F.when(F.col("ctc_usd").isNotNull(), F.col("_n")))
+    kpis = costs.groupBy(*by).agg(
+        F.sum("_n").alias("rows"),
+        (_dbl(F.sum("_usd")) / valued).alias("avg_usd"),
         _dbl(F.min("ctc_usd")).alias("min_usd"),
         _dbl(F.max("ctc_usd")).alias("max_usd"),
-        _dbl(_sum0("ctc_usd")).alias("sum_usd"),
-        _dbl(_sum0("fixed_pay")).alias("sum_fixed"),
-        _dbl(_sum0("total_pay")).alias("sum_total"),
-        F.count("ctc_usd").alias("_n"),
+        _dbl(_sum0("_usd")).alias("sum_usd"),
+        _dbl(_sum0("_fixed")).alias("sum_fixed"),
+        _dbl(_sum0("_total")).alias("sum_total"),
     )
-    # Values come first within a group, so the middle ranks of the n values are fixed.
-    sizes = kpis.select(*by, "_n")
-    sizes = F.broadcast(sizes) if _few(by) else sizes
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    med = (ranked.join(sizes, list(by)).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-           .groupBy(*by).agg(_dbl(F.avg("ctc_usd")).alias("median_usd")))
+    med = value_counts_median(costs, by, "ctc_usd", "_n", "median_usd")
     return kpis.join(med, list(by), "left").select(
         *by, "rows", "avg_usd", "min_usd", "max_usd", "sum_usd", "median_usd",
         "sum_fixed", "sum_total")
@@ -224,29 +219,37 @@ def group_rollup(df: DataFrame, rows: Sequence[str], aggs: Sequence[Column],
     return df.groupingSets(sets, *by, *rows).agg(*aggs, level.cast("int").alias("level"))
 
 
-def pivot_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequence[str],
-                agg: Column, names: Mapping[str, str] | None = None,
-                fill: object = None) -> DataFrame:
-    """Cross-tabulate: one row per ``rows`` group, one column per known ``column`` value.
+def subtotal_pivot(df: DataFrame, rows: Sequence[str], columns: Mapping[str, Mapping[str, object]],
+                   amount: str, suffix: str, by: Sequence[str] = BY_PERIOD) -> DataFrame:
+    """Cross-tabulate row counts and sums of ``amount``, with subtotals down the ``rows``.
 
-    Listing the values keeps this to one aggregation pass. An empty cell is null unless
-    ``fill`` is given; a null row key forms its own row.
+    ``columns`` names each combination across and gives the column values that it stands for
+    (``{"active_onsite": {"source": "Active", "work_site": "Onsite"}}``). Each combination has two
+    cells, ``<name>_rows`` (0 when empty) and ``<name>_<suffix>`` (null when empty); ``all_rows`` and
+    ``all_<suffix>`` count every row, also those of no combination. Levels are those of
+    ``group_rollup``. Rows are added up per combination first, so subtotals read few rows.
     """
-    out = df.groupBy(*rows).pivot(column, list(values)).agg(agg)
-    if fill is not None:
-        out = out.fillna(fill, subset=list(values))
-    for v, n in (names or {}).items():
-        out = out.withColumnRenamed(v, n)
-    return out
+    across = list(dict.fromkeys(c for values in columns.values() for c in values))
+    cells = df.groupBy(*by, *rows, *across).agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_amount"))
+    kind = df.schema[amount].dataType
+    aggs = []
+    for name, values in [*columns.items(), ("all", {})]:
+        chosen = reduce(lambda a, b: a & b, [F.col(c) == v for c, v in values.items()], F.lit(True))
+        aggs += [F.coalesce(F.sum(F.when(chosen, F.col("_rows"))), F.lit(0)).cast("bigint").alias(f"{name}_rows"),
+                 F.sum(F.when(chosen, F.col("_amount"))).cast(kind).alias(f"{name}_{suffix}")]
+    return group_rollup(cells, rows, aggs, by)
 
 
 def sort_summary(df: DataFrame, by: Sequence[Column] | None = None,
                  groups: Sequence[str] = BY_PERIOD, name: str = "position") -> DataFrame:
     """Number rows per group in order (employee ID ascending, missing last, then file
-    order by default) and return them sorted by group and position."""
+    order by default) and return them sorted by group and position.
+
+    The sort that numbers the rows also puts them in this order, if the groups are periods.
+    """
     order = list(by) if by else [F.col("employee_id").asc_nulls_last(), F.col("row_seq").asc()]
     numbered = number_within_groups(df, groups, order, name=name, few_groups=_few(groups))
-    return numbered.orderBy(*groups, name)
+    return numbered if _few(groups) else numbered.orderBy(*groups, name)
 
 
 def approx_median(df: DataFrame, by: Sequence[str], value: str, name: str,

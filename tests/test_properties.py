@@ -126,7 +126,7 @@ def test_pairs_of_rows_without_ids_spread_over_tasks(spark):
 
 
 def test_tied_values_are_numbered_by_several_tasks(spark):
-    rows = spark.range(4000).select(F.lit("2025-01").alias("period"), F.lit(5).alias("v"))
+    rows = spark.range(4000).select("id", F.lit("2025-01").alias("period"), F.lit(5).alias("v"))
     got = number_within_groups(rows, ["period"], [F.col("v").asc()], few_groups=True).select(
         "position", F.spark_partition_id().alias("task")).collect()
     assert sorted(r.position for r in got) == list(range(1, 4001))
