@@ -27,6 +27,8 @@ KEY = ["period", "_ek"]
 # Source ranks. The record kept for an employee is the one with the largest rank, so a
 # retainer record beats an overseas one, which beats host-country, which beats salaried.
 SOURCE_RANKS = {"Active": 1, "HostCountry": 2, "OverseasCompensation": 3, "Retainers": 4}
+# Sources of which a repeated employee's first row counts; of the others the last one does.
+FIRST_ROW_SOURCES = ("Retainers",)
 OTHER_RANK = 99
 
 MONEY = "decimal(18,4)"
@@ -122,13 +124,15 @@ def source_rank(ranks: Mapping[str, int] = SOURCE_RANKS) -> Column:
 
 
 def resolve_precedence(pop: DataFrame, ranks: Mapping[str, int] = SOURCE_RANKS) -> DataFrame:
-    """One row per employee and period: largest source rank, then last row in its file.
+    """One row per employee and period: largest source rank, then its place in its file.
 
+    Of repeated retainers the first row counts, of people repeated in another feed the last.
     Null IDs form one group. Removing a losing row never changes the winner, because the
     order is total within a group (``row_seq`` is unique within a source).
     """
-    return top_row(pop.withColumn("_rank", source_rank(ranks)), KEY,
-                   [F.desc("_rank"), F.desc("row_seq")]).drop("_rank")
+    place = F.when(F.col("source").isin(*FIRST_ROW_SOURCES), -F.col("row_seq")).otherwise(F.col("row_seq"))
+    return top_row(pop.withColumn("_rank", source_rank(ranks)).withColumn("_place", place), KEY,
+                   [F.desc("_rank"), F.desc("_place")]).drop("_rank", "_place")
 
 
 def first_rows(df: DataFrame) -> DataFrame:

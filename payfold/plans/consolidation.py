@@ -267,13 +267,15 @@ def usd_cost_bridge(spark: SparkSession, root: str, first: str = REPORT_MONTHS[0
     both = side(pay, "new").join(side(pay.withColumn("period", shift_period("period", 1)), "old"),
                                  ["period", "employee_id"], "full")
     new, old = (F.coalesce(c, F.lit(0).cast(USD)) for c in ("new_usd", "old_usd"))
+    # One digit less before the point leaves room for all 14 decimals of a difference.
+    change = new.cast("decimal(37,14)") - old.cast("decimal(37,14)")
     cause = (F.when(F.col("old_source").isNull(), "joined").when(F.col("new_source").isNull(), "left")
              .when(F.col("new_usd").isNull() != F.col("old_usd").isNull(), "gap")
              .when(F.col("new_source") != F.col("old_source"), "moved").otherwise("changed"))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(USD)
     sums = both.withColumn("cause", cause).groupBy("period").agg(
         total(old).alias("opening_usd"),
-        *[total(F.when(F.col("cause") == c, new - old)).alias(f"{c}_usd")
+        *[total(F.when(F.col("cause") == c, change)).alias(f"{c}_usd")
           for c in ("joined", "left", "gap", "moved", "changed")], total(new).alias("closing_usd"))
     every = spark.createDataFrame([(m,) for m in months], "period string")
     zero = F.lit(0).cast(USD)

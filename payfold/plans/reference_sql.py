@@ -83,7 +83,7 @@ def _population(salary_extra: str = "NULL", host_extra: str = "NULL",
 win AS (
   SELECT * FROM pop
   QUALIFY row_number() OVER (PARTITION BY period, employee_id
-                             ORDER BY rnk DESC, row_seq DESC) = 1)"""
+                             ORDER BY rnk DESC, CASE WHEN rnk = 4 THEN -row_seq ELSE row_seq END DESC) = 1)"""
 
 
 POPULATION = _population()
@@ -605,3 +605,88 @@ SELECT w.period, w.source, count(*) AS employees,
        coalesce(sum(w.ctc * r.rate), 0)::DOUBLE AS sum_usd, avg(w.ctc * r.rate)::DOUBLE AS avg_usd
 FROM win w LEFT JOIN rates r ON w.currency = r.currency
 GROUP BY w.period, w.source"""
+
+_SAME = "{a}.period = {b}.period AND {a}.employee_id IS NOT DISTINCT FROM {b}.employee_id"
+
+_SUMMARY = f"""summary AS (
+  SELECT p.period, p.source, p.employee_id, a.work_site, p.currency, p.fx_rate, p.ctc_usd, a.bu_label, a.grade,
+         s.promotion_grade, s.promotion_date, i.increment_strata, s.level, a.gender, a.company_code, a.job_family,
+         a.country, a.experience, p.variable_pay, p.retention_bonus, p.retirals, p.other_benefits, p.ctc,
+         p.fixed_pay, p.total_pay
+  FROM ({SUMMARY_ROW_SET}) s
+  JOIN ({CONSOLIDATED_PAY}) p ON {_SAME.format(a='s', b='p')}
+  JOIN ({CONSOLIDATED_ATTRIBUTES}) a ON {_SAME.format(a='s', b='a')}
+  JOIN ({EMPLOYEE_INCREMENT}) i ON {_SAME.format(a='s', b='i')}
+  WHERE s.period IN (SELECT period FROM ({PERIOD_READINESS}) WHERE ready))"""
+
+READY_SUMMARY = f"WITH {_SUMMARY} SELECT * FROM summary"
+
+_SERIES = "".join(f"""
+UNION ALL SELECT period, '{figure}', {item}, avg({value})::DOUBLE FROM chosen
+WHERE {item} IS NOT NULL GROUP BY period, {item}""" for figure, item, value in (
+    ("avg_ctc_by_source", "source", "ctc"), ("avg_ctc_by_country", "country", "ctc"),
+    ("avg_usd_by_currency", "currency", "ctc_usd")))
+
+CHOSEN_EMPLOYEES_REPORT = f"""WITH {_SUMMARY},
+chosen AS (SELECT * FROM summary WHERE source IN ('Active', 'HostCountry') AND gender = 'F'
+             AND level IN ('L1', 'L2', 'L3') AND coalesce(experience, 0) BETWEEN 0 AND 15),
+heads AS (SELECT period, avg(ctc_usd)::DOUBLE AS avg_usd, min(ctc_usd)::DOUBLE AS min_usd,
+                 max(ctc_usd)::DOUBLE AS max_usd, median(ctc_usd::DOUBLE) AS median_usd,
+                 coalesce(sum(ctc_usd), 0)::DOUBLE AS sum_usd, coalesce(sum(fixed_pay), 0)::DOUBLE AS sum_fixed,
+                 coalesce(sum(total_pay), 0)::DOUBLE AS sum_total FROM chosen GROUP BY period)
+SELECT period, figure, NULL::VARCHAR AS item, value
+FROM heads UNPIVOT INCLUDE NULLS (value FOR figure IN (
+  avg_usd, min_usd, max_usd, median_usd, sum_usd, sum_fixed, sum_total)){_SERIES}"""
+
+_CELLS = "".join(f""",
+       count(*) FILTER (WHERE source = '{source}' AND work_site = '{site}') AS {name}_{site.lower()}_rows,
+       sum(ctc_usd) FILTER (WHERE source = '{source}' AND work_site = '{site}') AS {name}_{site.lower()}_usd"""
+                 for name, source in (("active", "Active"), ("host_country", "HostCountry"),
+                                      ("overseas_compensation", "OverseasCompensation"), ("retainers", "Retainers"))
+                 for site in ("Onsite", "Offshore"))
+
+COMPANY_COUNTRY_PIVOT = f"""WITH {_SUMMARY}
+SELECT period, 2 - grouping(company_code) - grouping(country) AS level, company_code, country{_CELLS},
+       count(*) AS all_rows, sum(ctc_usd) AS all_usd
+FROM summary GROUP BY GROUPING SETS ((period, company_code, country), (period, company_code), (period))"""
+
+_PAY_TABLES = (("salary_feed", "employee_id"), ("host_feed", "employee_id"), ("overseas_feed", "employee_id"),
+               ("retainer_feed", _normalized_id("raw_id")))
+
+IDS_BY_NAME = f"""WITH every AS ({' UNION ALL '.join(
+    f"SELECT {_strip('name')} AS name, {i} AS id FROM {t}" for t, i in _PAY_TABLES)}),
+known AS (SELECT name, count(DISTINCT id) AS n, min(id) AS id FROM every
+          WHERE name <> '' AND id IS NOT NULL GROUP BY name),
+lacking AS ({' UNION ALL '.join(
+    f"SELECT '{t}' AS feed, row_seq, period, {_strip('name')} AS name FROM {_current(t)} WHERE {i} IS NULL"
+    for t, i in _PAY_TABLES)})
+SELECT l.feed, l.row_seq, l.period, coalesce(k.n, 0) AS candidates, CASE WHEN k.n = 1 THEN k.id END AS employee_id
+FROM lacking l LEFT JOIN known k ON l.name = k.name"""
+
+WOMEN_TO_MEN_PAY = f"""WITH e AS (
+  SELECT p.period, a.country, a.grade, a.gender, p.ctc_usd::DOUBLE AS usd
+  FROM ({CONSOLIDATED_PAY}) p JOIN ({CONSOLIDATED_ATTRIBUTES}) a ON {_SAME.format(a='p', b='a')}
+  WHERE p.employee_id IS NOT NULL AND p.ctc_usd > 0 AND a.gender IN ('F', 'M')),
+g AS (SELECT period, country, count_if(gender = 'F') AS w,
+             avg(usd) FILTER (WHERE gender = 'F') / avg(usd) FILTER (WHERE gender = 'M') AS ratio
+      FROM e WHERE grade IS NOT NULL GROUP BY period, country, grade),
+l AS (SELECT period, country, sum(w * ratio) / sum(w) AS ratio FROM g WHERE ratio IS NOT NULL GROUP BY period, country)
+SELECT e.period, e.country, count_if(gender = 'F') AS women, count_if(gender = 'M') AS men,
+       avg(usd) FILTER (WHERE gender = 'F') / avg(usd) FILTER (WHERE gender = 'M') AS mean_ratio,
+       median(usd) FILTER (WHERE gender = 'F') / median(usd) FILTER (WHERE gender = 'M') AS median_ratio,
+       any_value(l.ratio) AS like_for_like_ratio
+FROM e LEFT JOIN l ON e.period = l.period AND e.country IS NOT DISTINCT FROM l.country
+GROUP BY e.period, e.country"""
+
+PAY_ROW_FATES = f"""WITH {POPULATION},
+up AS ({' UNION ALL '.join(f"SELECT period, '{s}' AS source FROM {t}" for s, t in (
+    ('Active', 'salary_feed'), ('HostCountry', 'host_feed'), ('OverseasCompensation', 'overseas_feed'),
+    ('Retainers', 'retainer_feed')))}),
+f AS (SELECT p.period, p.source, p.source = w.source AND p.row_seq = w.row_seq AS kept, p.source = w.source AS same
+      FROM pop p JOIN win w ON {_SAME.format(a='p', b='w')}),
+c AS (SELECT period, source, count(*) AS n, count_if(same AND NOT kept) AS repeated,
+             count_if(NOT same) AS outranked, count_if(kept) AS kept FROM f GROUP BY period, source)
+SELECT u.period, u.source, u.n AS uploaded, u.n - coalesce(c.n, 0) AS replaced, coalesce(c.repeated, 0) AS repeated,
+       coalesce(c.outranked, 0) AS outranked, coalesce(c.kept, 0) AS kept
+FROM (SELECT period, source, count(*) AS n FROM up GROUP BY period, source) u
+LEFT JOIN c ON u.period = c.period AND u.source = c.source"""

@@ -11,6 +11,7 @@ shuffle is needed.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Iterable
 
@@ -54,12 +55,15 @@ class FeedSet:
     """The feeds under one root folder, with their upload indexes resolved once.
 
     ``current(name)`` returns the rows of each period's newest upload. Indexes of several
-    feeds are computed together in one small job.
+    feeds are computed together in one small job. Only uploads later than ``after`` and not later
+    than ``until`` count, if given.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, after: dt.datetime | None = None,
+                 until: dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.after, self.until = after, until
         self._index: dict[str, dict[str, int]] = {}
         self._raw: dict[str, DataFrame] = {}
 
@@ -94,6 +98,10 @@ class FeedSet:
             return
         paths = [table_path(self.root, n) for n in todo]
         stamps = self.spark.read.schema("period string, uploaded_at timestamp").parquet(*paths)
+        if self.after is not None:
+            stamps = stamps.where(F.col("uploaded_at") > F.lit(self.after))
+        if self.until is not None:
+            stamps = stamps.where(F.col("uploaded_at") <= F.lit(self.until))
         if len(todo) == 1:
             index = stamps.groupBy("period").agg(
                 F.lit(todo[0]).alias("feed"), F.unix_micros(F.max("uploaded_at")).alias("us"))

@@ -230,10 +230,10 @@ def test_summary_without_optional_tables(spark, data_root):
                    | F.col("promotion_date").isNotNull() | (F.col("source") == "Retainers")
                    ).count() == 0
     from payfold.plans.feed_checks import period_readiness
-    from payfold.plans.monthly import store_current_feeds
+    from payfold.sources.snapshots import apply_uploads
     ready = period_readiness(spark, root).where("ready").collect()
     assert ready and not any(r.has_retainers or r.has_promotions for r in ready)
-    assert len(store_current_feeds(spark, root, f"{root}/store")) == 4
+    assert len(apply_uploads(spark, root, f"{root}/store")) == 4
     other = fresh()
     for name in ("salary_feed", "host_feed", "overseas_feed"):
         read_table(spark, src, name).write.parquet(f"{other}/{name}.parquet")

@@ -85,8 +85,8 @@ def test_summary_rows(inputs):
          80_000.0, 100_000.0, 8_000.0, None, 72_000.0, 88_000.0),
         (3, "OverseasCompensation", "B1 / Alpha", "G4", "L3", None, None, None,
          120_000.0, 120_000.0, None, None, 100_000.0, None),
-        # Two retainer rows normalise to ID 4; the later row wins (fee 1, annual).
-        (4, "Retainers", " / ", None, None, None, None, None, 1.0, 1.0, None, None, None, None),
+        # Two retainer rows normalise to ID 4; the first row wins (1000 a week, 48 weeks).
+        (4, "Retainers", " / ", None, None, None, None, None, 48_000.0, 48_000.0, None, None, None, None),
         (5, "Active", " / ", None, None, None, None, None,
          50_000.0, None, 0.0, 0.0, 50_000.0, 50_000.0),
     ]
@@ -98,8 +98,8 @@ def test_kpis_after_default_experience_filter(inputs):
     assert sorted(r.employee_id for r in kept.collect()) == [1, 1, 2, 4, 5]
     k = kpi_report(kept).collect()[0]
     assert k.rows == 5
-    assert (k.avg_usd, k.min_usd, k.max_usd, k.sum_usd) == (31_000.25, 1.0, 100_000.0, 124_001.0)
-    assert k.median_usd == 12_000.0
+    assert (k.avg_usd, k.min_usd, k.max_usd, k.sum_usd) == (43_000.0, 12_000.0, 100_000.0, 172_000.0)
+    assert k.median_usd == 30_000.0
     assert (k.sum_fixed, k.sum_total) == (1_722_000.0, 2_058_000.0)
 
 
