@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
 from payfold.llm.lexicon import LONGEST, Lexicon, compile_lexicon
@@ -59,13 +60,21 @@ def char_kinds() -> np.ndarray:
     return kinds
 
 
-def normalized(text: str) -> str:
-    """NFC and lower case, character by character (so a final capital sigma is no exception).
+@cache
+def latest_capitals() -> tuple[re.Pattern, dict[str, str]]:
+    """Capitals that are newer than Python's Unicode tables, with the library's lower case."""
+    new = [chr(c) for c in range(0x20000) if unicodedata.category(chr(c)) == "Cn"]
+    lower = Lowercase().normalize_str("\n".join(new)).split("\n")
+    found = {a: b for a, b in zip(new, lower) if a != b}
+    return re.compile(f"[{''.join(found)}]" if found else r"(?!)"), found
 
-    Capitals that are newer than Python's Unicode tables keep their case.
-    """
+
+def normalized(text: str) -> str:
+    """NFC and lower case, character by character (so a final capital sigma is no exception)."""
     if not text.isascii():
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        capitals, lower = latest_capitals()
+        text = capitals.sub(lambda m: lower[m[0]], text)
     return text.lower()
 
 

@@ -50,11 +50,16 @@ ROWS = {"tr", "tbody", "thead", "tfoot", *CELLS}
 # Elements that end at the next of their kind, and the elements that they do not end across.
 SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
             "td": (CELLS, ("table",)), "th": (CELLS, ("table",)), "tr": (("tr",), ("table",))}
-# Words that name something other than the main text. A class, id or role counts if it consists of them.
+# Words that name something other than the main text. A class, id or role counts if it has one of them
+# and no others than these and words for the place or shape of a part.
 _WORD = (r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|cookies?|consent|notices?|alert|popup|modal|"
          r"newsletter|subscribe|comments?|replies|disqus|sidebar|side-bar|complementary|nav[^\W_]*|menu[^\W_]*|"
          r"breadcrumbs?|footer|header|masthead|contentinfo|search|share|sharing|social|related|login|signup)")
-NAMES = re.compile(rf"{_WORD}(?:[_-]+{_WORD})*", re.IGNORECASE)
+_SHAPE = (r"(?:site|page|global|main|user|top|bottom|left|right|list|items?|slot|container|wrapper|wrap|box|bar|block|"
+          r"area|unit|widget|panel|inner|outer|group|links?|[0-9]+)")
+NAMES = re.compile(rf"(?:{_SHAPE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_SHAPE}))*", re.IGNORECASE)
+# Names that tell what a part holds. Others only tell its place, and a page may misuse them for its text.
+TELLING = re.compile(r"comment|replies|disqus|\bads?\b|advert|sponsor|promo|cookie|consent|subscribe|newsletter", re.IGNORECASE)
 # Names of elements whose articles are not the page's own, such as readers' comments.
 OTHERS = re.compile(r"comment|replies|disqus|side-?bar|complementary|related|nav|footer|contentinfo", re.IGNORECASE)
 # Elements that set parts of a page apart.
@@ -73,6 +78,7 @@ class State(NamedTuple):
     others: bool = False
     link: bool = False
     box: int = 0
+    named: int = 0
 
 
 class Line(NamedTuple):
@@ -128,12 +134,34 @@ class Elements:
             self.end(*SIBLINGS[name])
 
 
+class Named(NamedTuple):
+    """An element that is noise by its name alone: where it starts in the page, and the one around it."""
+
+    at: int
+    parent: int
+
+
 def page_lines(html: str) -> tuple[list[Line], list[Box]]:
     """The page's blocks as lines, and its boxes; the first box is the page.
 
-    Text that is not main text leaves an empty line.
+    Text that is not main text leaves an empty line. If next to nothing remains, elements that hold
+    most of the page's text are no longer taken for noise by names such as ``related`` or ``search``.
     """
+    lines, boxes, named, held = _lines(html, frozenset())
+    if len(named) > 1 and sum(x.free for x in lines) < SURGE:
+        for k in range(len(named) - 1, 0, -1):
+            held[named[k].parent] += held[k]
+        spared = frozenset(named[k].at for k in range(1, len(named)) if 2 * held[k] > held[0] and held[k] >= SURGE)
+        if spared:
+            return _lines(html, spared)[:2]
+    return lines, boxes
+
+
+def _lines(html: str, spared: frozenset[int]) -> tuple[list[Line], list[Box], list[Named], Counter]:
+    """Lines and boxes of a page, the elements that are noise by name, and the characters outside
+    links in each of these alone (the first stands for the page)."""
     lines, boxes, text, free = [], [Box("", 0, 0)], [], []
+    named, held = [Named(0, 0)], Counter()
     elements, at = Elements(), 0
 
     def add(part: str) -> None:
@@ -148,6 +176,7 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
         free.clear()
         if line:
             state = elements.state
+            held[state.named] += len(own)
             heading = next((n for n, _ in reversed(elements.open[-3:]) if n in HEADINGS), "")
             lines.append(Line("", 0, state.place, state.box, "") if state.noise else
                          Line(line, len(own), state.place, state.box, heading))
@@ -173,7 +202,13 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
             elements.end_tag(name)
         elif name not in ROWS or elements.at["table"]:
             elements.end_before(name)
-            state = _state(name, m[3], elements.state)
+            names = _noise_names(name, m[3], elements.state) if m.start() not in spared else []
+            state = _state(name, m[3], elements.state, bool(names))
+            if names and not any(map(TELLING.search, names)):
+                named.append(Named(m.start(), state.named))
+                state = state._replace(named=len(named) - 1)
+            if any(map(OTHERS.search, names)):
+                state = state._replace(others=True)
             if state[:2] != elements.state[:2]:
                 end_line()
             if name in BOXES:
@@ -182,22 +217,28 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
             elements.start(name, state)
     add(html[at:])
     end_line()
-    return lines, boxes
+    return lines, boxes, named, held
 
 
-def _state(name: str, attributes: str, around: State) -> State:
+def _noise_names(name: str, attributes: str, around: State) -> list[str]:
+    """The names of an element that stand for something other than the main text."""
+    if "=" not in attributes or name in MAIN or name in ("html", "body"):
+        return []
+    names = [x for hint in _HINTS.findall(attributes) for x in "".join(hint).split() if NAMES.fullmatch(x)]
+    if around.place or name in HEADINGS:
+        # Articles have headers of their own.
+        names = [x for x in names if x.lower() != "header"]
+    return names
+
+
+def _state(name: str, attributes: str, around: State, named: bool) -> State:
     """What holds in an element. Articles are never noise, whatever they or the elements around them are called."""
     if name in MAIN:
         return around._replace(place=OTHER if around.others else OWN, noise=False)
     if name in ("html", "body"):
         return around
-    names = [x for hint in _HINTS.findall(attributes) for x in "".join(hint).split()
-             if NAMES.fullmatch(x)] if "=" in attributes else []
-    if around.place or name in HEADINGS:
-        # Articles have headers of their own.
-        names = [x for x in names if x.lower() != "header"]
-    noise = bool(names) or name in AROUND or name == ("form" if around.place else "header")
-    others = name in ("nav", "footer", "aside") or any(map(OTHERS.search, names))
+    noise = named or name in AROUND or name == ("form" if around.place else "header")
+    others = name in ("nav", "footer", "aside")
     return around._replace(noise=around.noise or noise, others=around.others or others,
                            link=around.link or name == "a" and "href" in attributes.lower())
 

@@ -14,7 +14,9 @@ per combination is gathered; the candidates themselves stay where they are.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +82,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of the four kinds with exact patterns; kinds as in KINDS."""
     found = [(a, 0, b) for a, b in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -97,11 +99,12 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     The lowest N_VOTES bits of ``signs`` are the labelers' votes, higher bits further features.
     """
     found, starts = [], [s for s, _, _ in taken]
+    reach = list(accumulate((e for _, _, e in taken), max))
     for kind, pattern in _CANDIDATES:
         for m in pattern.finditer(text):
             a, b = m.span("span")
-            k = np.searchsorted(starts, b) if taken else 0
-            if k and any(e > a for _, _, e in taken[max(0, k - 4):k]):
+            k = bisect_left(starts, b)
+            if k and reach[k - 1] > a:
                 continue
             span, before = m["span"], text[max(0, m.start(1) - NEAR):a]
             mixed = any(c.isdigit() for c in span) and any(c.isalpha() for c in span)

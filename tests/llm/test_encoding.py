@@ -51,6 +51,13 @@ def test_random_characters_are_encoded_like_the_library(library):
         assert tokenizer.decode(ids.tolist()) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_every_letter_is_lower_cased_like_in_the_library(library):
+    letters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000 and not chr(c).isspace()]
+    text = "|".join(letters)
+    whole, own = library.normalizer.normalize_str(text).split("|"), bpe.normalized(text).split("|")
+    assert len(whole) == len(own) and {(a, b) for a, b in zip(whole, own) if a != b} == set()
+
+
 def test_long_texts_are_encoded_in_pieces(library, monkeypatch):
     monkeypatch.setattr(bpe, "PIECE_CHARS", 50)
     text = "it's a long text\twith 12 words " * 30 + "x" * 200

@@ -47,6 +47,21 @@ def test_elements_around_articles_and_without_end_tags(html, text):
 LONG = ("Long text. " * 20).strip()
 
 
+@pytest.mark.parametrize("name", ["ad-slot", "ad-container", "comment-list", "user-comments", "cookie-bar", "site-footer"])
+def test_parts_with_telling_names_fall_out(name):
+    assert main_text(f"<article><p>{LONG}</p><div class='{name}'><p>{LONG}</p></div><p>End.</article>") == f"{LONG}\nEnd."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<article><section class='search'><p>{LONG}</section></article>", LONG),
+    (f"<div id='related'><div class='sidebar'>{LONG}</div><div class='menu'>Home</div></div>", LONG),
+    (f"<div class='comments'>{LONG}</div>", "")])
+def test_names_do_not_hide_a_page_s_only_text(html, text):
+    assert main_text(html) == text
+
+
+
+
 @pytest.mark.parametrize("html, text", [
     (f"<div>Home</div><div>News</div><div><h1>Title</h1><p>{LONG}<p>Short<p>{LONG}<p>The end</div><div>Imprint</div>",
      f"Title\n{LONG}\nShort\n{LONG}\nThe end"),

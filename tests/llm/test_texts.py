@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -79,6 +80,23 @@ def test_base_spans_match_the_plain_patterns():
     assert personal_data.base_spans("a" * 300_000 + "1" * 300_000 + "+" * 1000) == []
 
 
+def test_long_numbers_and_overlaps():
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}1.0.0.0 x") == [(0, 1, 5007)]
+    # An e-mail address that holds five IP addresses and, made up for the test, an identity number.
+    text = "1.1.1.1+" * 5 + "%123-45-6789%@mail.example.org"
+    base = personal_data.base_spans(text)
+    assert len(base) == 6 and personal_data.candidates(text, base) == []
+
+
+def test_base_digest_lists_the_plain_patterns(spark):
+    texts = ["a@b.co 10.0.0.1 +1 (415) 555-0100", "é 4111 1111 1111 1111 x@y.org", "", None]
+    rows = {r.doc_id: r for r in personal_data.span_report(odd_documents(spark, enumerate(texts))).collect()}
+    for i, text in enumerate(texts):
+        listed = ",".join(f"{('email', 'ip', 'card', 'phone')[k]}:{a}:{b}" for a, k, b in expected(text or ""))
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("name, length", [
     ("token", 512), ("token", 513), ("--token", 5000), ("PRODUCTION_SERVICE_ACCOUNT_SECRET_ACCESS_KEY", 40), ("k" * 999, 12)])
 def test_secrets_and_their_names_have_any_length(name, length):
