@@ -31,7 +31,7 @@ from payfold.llm.storage import stored
 from payfold.llm.words import slices
 
 # Distinct parts of texts, in characters, that a task remembers at a time.
-MEMO_CHARS = 1 << 21
+MEMO_CHARS = 1 << 22
 # Parts encoded at a time; the tokenizers' results are far larger than the parts.
 BATCH_PARTS = 1 << 12
 # Linked id pairs whose counts every task holds; the counts of rarer pairs are joined.
@@ -77,7 +77,8 @@ class Aligner:
         The sizes are -1 if a tokenizer's bytes differ from the part's.
         """
         whole = f" {part}"
-        left, right = encoding.ids, [p.id for p in spans.pieces]
+        pieces = [(p.id, p.end) for p in spans.pieces]
+        left, right = encoding.ids, [i for i, _ in pieces]
         raw = whole.encode()
         if b"".join(map(self.left_bytes.__getitem__, left)) != raw or b"".join(
                 map(self.right_bytes.__getitem__, right)) != raw:
@@ -89,16 +90,22 @@ class Aligner:
             last = at[end] if after >= end else last + len(self.left_bytes[i])
             ends_left.append(last)
         last = 0
-        for i, p in zip(right, spans.pieces):
-            last = last + 1 if self.single[i] else p.end + 1
+        for i, end in pieces:
+            last = last + 1 if self.single[i] else end + 1
             ends_right.append(last)
         groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(left):
-            links.append(left[i] * len(self.single) + right[j])
+        width, n = len(self.single), len(left)
+        while i < n:
+            links.append(left[i] * width + right[j])
             a, b = ends_left[i], ends_right[j]
-            i, j = i + (a <= b), j + (b <= a)
-            if a == b:
-                groups.append(f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
+            if a < b:
+                i += 1
+            elif b < a:
+                j += 1
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{left[first_i]}|{right[first_j]}" if i - first_i == j - first_j == 1 else
+                              f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
                 first_i, first_j = i, j
         return (len(left), len(right), len(groups), len(links)), ";".join(groups), links
 
