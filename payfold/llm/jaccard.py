@@ -34,6 +34,8 @@ EXTRA_SHARED = 4
 # Smallest shingles by hash that bring close copies together, and how many of them must agree.
 FIRST_SHINGLES, FIRST_SHARED = 6, 3
 HUBS = 8
+# Smallest entries of a set that tell where it has met another set before.
+HEADS = 8
 _COMBINE = np.array([0xD6E8FEB86659FD93, 0xA3B195354A39B70D, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -191,7 +193,8 @@ def shared_entries(indexed: DataFrame) -> DataFrame:
     """The index entries in which sets of different groups meet, a row per entry and set.
 
     Nearly all entries belong to one set or group alone. A bitmap of the shared ones removes
-    those before the entries are joined with their sets.
+    those before the entries are joined with their sets. ``heads`` holds the smallest entries left
+    to a set, in ascending order.
     """
     shared = stored(indexed.select("group", F.explode("entries").alias("entry"))
                     .groupBy("entry").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
@@ -205,12 +208,15 @@ def shared_entries(indexed: DataFrame) -> DataFrame:
             keep = marked(bitmap.value, values)
             row = np.repeat(np.arange(len(batch)), entries.value_lengths().to_numpy())[keep]
             rest = batch.select([0, 1, 2, 3, 4]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(values[keep])],
-                                             ["set_key", "size", "need", "bits", "group", "entry"])
+            left = values[keep]
+            ends = np.searchsorted(row, np.arange(len(batch) + 1))
+            heads = pa.array([np.sort(left[lo:hi])[:HEADS] for lo, hi in zip(ends, ends[1:])], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(left), heads.take(pa.array(row))],
+                                             ["set_key", "size", "need", "bits", "group", "entry", "heads"])
 
     return (indexed.select("set_key", "size", "need", "bits", "group", "entries")
             .mapInArrow(rows, "set_key bigint, size bigint, need int, bits array<bigint>, "
-              "group bigint, entry bigint")
+              "group bigint, entry bigint, heads array<bigint>")
             .join(shared, "entry", "left_semi").distinct())
 
 
@@ -291,8 +297,10 @@ def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], per
     for turn in (1, 2):
         links = links.union(hub_links(postings, sets_of, percent, turn))
         postings = stored(_with_groups(postings, links))
-    pairs = (postings.select("entry", *_side("a")).join(postings.select("entry", *_side("b")), "entry")
-             .where("a < b").where(_could_link(percent)).groupBy("a", "b")
+    # Two sets may share a thousand entries. Those after as many common heads as are needed add nothing.
+    met_before = F.expr("coalesce(get(array_intersect(a_heads, b_heads), least(a_need, b_need) - 1) < entry, false)")
+    a, b = (postings.select("entry", *_side(side), F.col("heads").alias(f"{side}_heads")) for side in "ab")
+    pairs = (a.join(b, "entry").where("a < b").where(_could_link(percent)).where(~met_before).groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a_need", "b_need")).alias("need"))
              .where("n >= need"))
     return links.union(similar(pairs, sets_of, percent))
