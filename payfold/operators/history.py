@@ -158,15 +158,19 @@ def _values_equal(cols: Sequence[str], a: str, b: str) -> Column:
     return eq
 
 
-def attribute_versions(months: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
+def attribute_versions(months: DataFrame, columns: Sequence[str] = VERSION_COLUMNS,
+                       current: DataFrame | None = None) -> DataFrame:
     """Type-2 history of monthly attributes.
 
     ``months`` holds one row per (employee_id, period) with ``columns``. A version is a maximal
     run of consecutive months with equal values (null-safe); an absent month or a change starts
-    a new one.
+    a new one. ``current`` holds employees' newest versions from before these months, which go on
+    or end here.
     """
     runs = months.select("employee_id", F.col("period").alias("valid_from"),
                          F.col("period").alias("valid_to"), *columns)
+    if current is not None:
+        runs = runs.unionByName(current.select(*runs.columns))
     w = Window.partitionBy("employee_id").orderBy("valid_from")
     prev = {f"_p_{c}": F.lag(c).over(w) for c in ("valid_to", *columns)}
     runs = runs.withColumns(prev)

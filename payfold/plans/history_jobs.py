@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from payfold.operators.analytics import approx_distinct
 from payfold.operators.history import (PLACEHOLDER_ID, attribute_versions, last_two_uploads,
@@ -16,8 +16,9 @@ from payfold.operators.populations import (last_rows, pay_rows, resolve_preceden
 from payfold.operators.ranking import top_row
 from payfold.schemas import FEED_SCHEMAS, PAY_FEEDS, REPORT_MONTHS
 from payfold.session import work_dir
+from payfold.sources.month_merges import merge_months
 from payfold.sources.tables import FeedSet, read_table
-from payfold.sources.upload_log import newest_uploads, store_uploads, stored_uploads
+from payfold.sources.upload_log import store_uploads, stored_uploads
 
 
 def joiners_and_leavers(spark: SparkSession, root: str, first: str = REPORT_MONTHS[0],
@@ -54,10 +55,14 @@ def upload_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
 
 ROSTER_MONTH = StructType([f for f in FEED_SCHEMAS["roster"] if f.name in (
     "employee_id", "period", "uploaded_at", "work_site", "grade", "bu_code", "country", "experience")])
+VERSION = StructType([ROSTER_MONTH["employee_id"], *(StructField(c, StringType()) for c in (
+    "valid_from", "valid_to", "grade", "bu_code", "country"))])
+ATTRIBUTES = StructType([ROSTER_MONTH["employee_id"], StructField("last_period", StringType()),
+                         *(ROSTER_MONTH[c] for c in ("work_site", "grade", "bu_code", "country", "experience"))])
 
 
-def store_roster_months(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Add the current roster months of ``root`` to the stored ones; return all stored months.
+def store_roster_months(spark: SparkSession, root: str, path: str) -> None:
+    """Add the current roster months of ``root`` to the upload log at ``path``.
 
     Each month keeps the values of its newest upload, whichever came first: a correction
     replaces the month's values and removes people that it no longer lists, and a month that is
@@ -71,27 +76,37 @@ def store_roster_months(spark: SparkSession, root: str, path: str) -> DataFrame:
         applied = stored.select("period", "uploaded_at").distinct()
         months = months.join(F.broadcast(applied), ["period", "uploaded_at"], "left_anti")
     store_uploads(months, path)
-    return newest_uploads(spark, path, ROSTER_MONTH)
 
 
-def employee_attribute_history(spark: SparkSession, root: str, months_path: str | None = None) -> DataFrame:
-    """Type-2 history of grade, BU code and country over all stored roster months.
+def employee_attribute_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Type-2 history of grade, BU code and country, kept under ``store``.
 
-    The roster months of ``root`` are first merged into those at ``months_path`` (a new folder
-    under the shared folder when omitted).
+    The roster months of ``root`` are merged into the stored history (in a new folder under the
+    shared one when ``store`` is omitted). A new month extends or closes employees' newest versions;
+    closed ones are neither read for it nor written again. A correction, or a month that arrives
+    late, repeats the merges from that month on.
     """
-    path = months_path or work_dir(spark, "employee_attribute_history")
-    return attribute_versions(store_roster_months(spark, root, path))
+    store = store or work_dir(spark, "employee_attribute_history")
+    store_roster_months(spark, root, f"{store}/months")
+    return merge_months(spark, f"{store}/months", ROSTER_MONTH, f"{store}/versions", VERSION,
+                        lambda current, months: attribute_versions(months, current=current))
 
 
-def employee_current_attributes(spark: SparkSession, root: str, months_path: str | None = None) -> DataFrame:
-    """One row per employee with attributes from their latest stored roster month.
+def employee_current_attributes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One row per employee with attributes from their latest roster month, kept under ``store``.
 
     Months are merged as in ``employee_attribute_history``, which may share the folder.
     """
-    path = months_path or work_dir(spark, "employee_current_attributes")
-    return latest_attributes(store_roster_months(spark, root, path).select(
-        "employee_id", "period", "work_site", "grade", "bu_code", "country", "experience"))
+    def upsert(current: DataFrame | None, months: DataFrame) -> DataFrame:
+        rows = months.select("employee_id", "period", *ATTRIBUTES.names[2:])
+        if current is not None:
+            rows = rows.unionByName(current.withColumnRenamed("last_period", "period"))
+        return latest_attributes(rows).withColumn("is_current", F.lit(True))
+
+    store = store or work_dir(spark, "employee_current_attributes")
+    store_roster_months(spark, root, f"{store}/months")
+    return merge_months(spark, f"{store}/months", ROSTER_MONTH, f"{store}/attributes", ATTRIBUTES,
+                        upsert).drop("is_current")
 
 
 def approx_distinct_employees(spark: SparkSession, root: str) -> DataFrame:

@@ -178,6 +178,28 @@ def test_corrections_reach_the_stored_history_in_any_order(spark, order):
         (1, "2025-02", "G2"), (2, "2025-01", "G1")]
 
 
+def test_a_new_month_leaves_closed_versions_alone(spark):
+    base, store = fresh(), f"{fresh()}/history"
+    months = {"2025-01": [(1, "G1"), (2, "G1"), (3, "G1")], "2025-02": [(1, "G2"), (2, "G1")],
+              "2025-03": [(1, "G2"), (2, "G3"), (3, "G1")]}
+    written = []
+    for number, (period, people) in enumerate(months.items(), 2):
+        rows = [dict(row_seq=i, employee_id=e, grade=g) for i, (e, g) in enumerate(people)]
+        feed(spark, "roster", rows, period, dt.datetime(2025, number, 5)).write.parquet(f"{base}/{period}/roster.parquet")
+        for _ in range(2):  # The second time nothing is new.
+            history = employee_attribute_history(spark, f"{base}/{period}", store)
+        written.append({(r.merge[:7], r.employee_id, r.valid_from, r.valid_to) for r in
+                        spark.read.parquet(f"{store}/versions/rows").where("not is_current").collect()})
+    assert written == [set(), {("2025-02", 1, "2025-01", "2025-01")},
+                       {("2025-02", 1, "2025-01", "2025-01"), ("2025-03", 2, "2025-01", "2025-02"),
+                        ("2025-03", 3, "2025-01", "2025-01")}]
+    assert spark.read.parquet(f"{store}/versions/merges").count() == 3
+    assert sorted((r.employee_id, r.valid_from, r.valid_to, r.grade, r.is_current) for r in history.collect()) == [
+        (1, "2025-01", "2025-01", "G1", False), (1, "2025-02", "2025-03", "G2", True),
+        (2, "2025-01", "2025-02", "G1", False), (2, "2025-03", "2025-03", "G3", True),
+        (3, "2025-01", "2025-01", "G1", False), (3, "2025-03", "2025-03", "G1", True)]
+
+
 def test_an_upload_without_ids_counts_as_the_one_before(spark):
     t = dt.datetime
     ups = [feed(spark, "salary_feed", [dict(employee_id=e, ctc=c)], "2025-01", at)
