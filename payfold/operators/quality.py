@@ -83,15 +83,20 @@ def feed_quality(feeds: Mapping[str, DataFrame], rates: DataFrame) -> DataFrame:
 
 def roster_gaps(feeds: Mapping[str, DataFrame], roster: DataFrame) -> DataFrame:
     """Paid employees with no roster row in the same period, per feed, with their row
-    count in the feed."""
-    on_roster = roster.where(F.col("employee_id").isNotNull()) \
-        .select("period", "employee_id").distinct()
-    parts = [df.where(F.col("employee_id").isNotNull())
-             .groupBy("period", "employee_id").agg(F.count(F.lit(1)).alias("rows"))
-             .join(on_roster, ["period", "employee_id"], "left_anti")
-             .select(F.lit(name).alias("feed"), "period", "employee_id", "rows")
-             for name, df in feeds.items()]
-    return _union(parts)
+    count in the feed.
+
+    The feeds and the roster are counted together in one aggregation, so a task holds one
+    entry per employee instead of the sorted sides of a join for each feed.
+    """
+    key = ["period", "employee_id"]
+    listed = _union([df.select(*key, F.lit(i).alias("_from")) for i, df in enumerate([roster, *feeds.values()])])
+    counts = (listed.where(F.col("employee_id").isNotNull()).groupBy(*key)
+              .agg(*[F.count_if(F.col("_from") == i).alias(f"_{i}") for i in range(len(feeds) + 1)])
+              .where("_0 = 0"))
+    per_feed = F.explode(F.array(*[F.struct(F.lit(name).alias("feed"), F.col(f"_{i}").alias("rows"))
+                                   for i, name in enumerate(feeds, 1)]))
+    return (counts.select(*key, per_feed.alias("_feed")).where("_feed.rows > 0")
+            .select("_feed.feed", *key, "_feed.rows"))
 
 
 def grade_level_gaps(employees: DataFrame, grade_levels: DataFrame) -> DataFrame:
