@@ -8,7 +8,7 @@ into probabilities on labelled documents that the training did not see.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payfold.llm.storage import stored
 from payfold.llm.words import WordHasher, mix, slices, text_bytes, windows
 
 # Most labelled documents that the classifier is fitted on, chosen by a hash of their ids.
@@ -84,21 +85,37 @@ class Grams:
 
 
 class Sample:
-    """Features of the training documents, worked on in blocks to keep the arrays small."""
+    """Features of the training documents, worked on in blocks to keep the arrays small.
 
-    def __init__(self, features: list[np.ndarray], shares: list[np.ndarray]):
+    ``rows`` gives each document's features and their shares; it is read once, block by block.
+    """
+
+    def __init__(self, rows: Iterable[tuple[np.ndarray, np.ndarray]]):
         self.blocks = []
-        ends = np.cumsum([0, *map(len, features)])
-        lo = 0
-        while lo < len(features):
-            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + BLOCK_FEATURES, "right")) - 1)
-            row = np.repeat(np.arange(hi - lo, dtype=np.int32), np.diff(ends[lo:hi + 1]))
-            self.blocks.append((lo, hi, row, np.concatenate(features[lo:hi]), np.concatenate(shares[lo:hi])))
-            lo = hi
+        lo, held, size = 0, [], 0
+        for row in rows:
+            if held and size + len(row[0]) > BLOCK_FEATURES:
+                lo, held, size = self._close(lo, held), [], 0
+            held.append(row)
+            size += len(row[0])
+        if held:
+            self._close(lo, held)
+
+    def _close(self, lo: int, held: list[tuple[np.ndarray, np.ndarray]]) -> int:
+        features, shares = zip(*held)
+        hi = lo + len(held)
+        self.blocks.append((lo, hi, np.array([len(f) for f in features]), np.concatenate(features),
+                            np.concatenate(shares)))
+        return hi
+
+    def __iter__(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(lo, hi, row, feature, share)`` per block of the documents from ``lo`` to ``hi``."""
+        for lo, hi, lengths, feature, share in self.blocks:
+            yield lo, hi, np.repeat(np.arange(hi - lo, dtype=np.int32), lengths), feature, share
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.concatenate([np.bincount(row, share * weights[feature], hi - lo)
-                               for lo, hi, row, feature, share in self.blocks])
+                               for lo, hi, row, feature, share in self])
 
     def fit(self, labels: np.ndarray, weight: np.ndarray, size: int, steps: int = 60) -> tuple[np.ndarray, float]:
         """Logistic regression by full-batch steps scaled per feature, with a small penalty."""
@@ -107,7 +124,7 @@ class Sample:
             scores = self.scores(weights) + bias
             error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - labels) * weight
             slope = 1e-7 * weights
-            for lo, hi, row, feature, share in self.blocks:
+            for lo, hi, row, feature, share in self:
                 slope += np.bincount(feature, share * error[lo:hi][row], size)
             seen += slope ** 2
             seen_bias += error.sum() ** 2
@@ -128,27 +145,34 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Grams()
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 1):
             own = [[] for _ in range(len(batch))]
-            for feature, first, end in grams.families(batch.column(0)):
+            for feature, first, end in grams.families(batch.column(1)):
                 for i, (a, b) in enumerate(zip(first, end)):
                     f, n = np.unique(feature[a:b], return_counts=True)
                     own[i].append((f.astype(np.int32), (n / max(1, b - a)).astype(np.float32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([np.concatenate([f for f, _ in x]).tobytes() for x in own]),
+                [batch.column(0), batch.column(2), pa.array([np.concatenate([f for f, _ in x]).tobytes() for x in own]),
                  pa.array([np.concatenate([s for _, s in x]).tobytes() for x in own])],
-                ["good", "features", "shares"])
+                ["id", "good", "features", "shares"])
 
     # The chosen ids are bounded by TRAINING_ROWS, so every task can hold them.
+    kind = docs.schema[id_col].dataType.simpleString()
     sample = (docs.select(docs[id_col].alias("_id"), docs[text].alias("_text"))
-              .join(F.broadcast(chosen), "_id").select("_text", "_good")
-              .mapInArrow(counted, "good int, features binary, shares binary").toArrow())
-    good = sample.column("good").to_numpy()
+              .join(F.broadcast(chosen), "_id").select("_id", "_text", "_good")
+              .mapInArrow(counted, f"id {kind}, good int, features binary, shares binary"))
+    good_rows = []
+
+    def fetched() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # An iterator holds one partition at a time here, not the whole sample.
+        for row in stored(sample).orderBy("id").toLocalIterator():
+            good_rows.append(row["good"])
+            yield np.frombuffer(row["features"], np.int32), np.frombuffer(row["shares"], np.float32)
+
+    rows = Sample(fetched())
+    good = np.array(good_rows, np.int32)
     if len(np.unique(good)) < 2:
         return None
-    rows = Sample([np.frombuffer(x.as_buffer(), np.int32) for x in sample.column("features")],
-                  [np.frombuffer(x.as_buffer(), np.float32) for x in sample.column("shares")])
-    del sample
     held = np.arange(len(good)) % 5 == 4
     balance = np.where(good == 1, 0.5 / max(1, good.sum()), 0.5 / max(1, (1 - good).sum()))
     size = (len(WORD_WIDTHS) + len(CHAR_WIDTHS)) << FEATURE_BITS

@@ -116,3 +116,12 @@ def test_secrets_are_added_and_plain_text_is_left_alone(spark):
     assert all(rows[i].spans == "" for i in range(30, 92))
     assert (rows[92].spans, rows[92].n_email) == ("email:7:14", 1)
     assert personal_data.span_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_training_does_not_depend_on_the_order_of_the_documents(spark):
+    rows = list(_texts(2, 120))
+    labels = spark.createDataFrame([(i, g) for i, _, g in rows], "doc_id bigint, quality int")
+    first, second = (quality.train(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(parts), labels)
+                     for docs, parts in (([r[:2] for r in rows], 1), ([r[:2] for r in rows[::-1]], 3)))
+    assert np.array_equal(first.weights, second.weights)
+    assert (first.slope, first.offset) == (second.slope, second.offset)
