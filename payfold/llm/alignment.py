@@ -6,7 +6,7 @@ These are coarse cuts. Where several tokens share one character, as with byte fa
 own bytes tell where each ends. Places at which tokens of both end divide a text into groups.
 
 Neither vocabulary joins a space with what stands before it, so a text is divided before its
-spaces, and each distinct part is aligned once per task.
+spaces, and a distinct part is aligned once as long as a worker remembers it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, islice
 from pathlib import Path
 
@@ -30,8 +31,10 @@ from payfold.llm.bpe import byte_letters
 from payfold.llm.storage import stored
 from payfold.llm.words import slices
 
-# Distinct parts of texts, in characters, that a task remembers at a time.
-MEMO_CHARS = 1 << 22
+# Distinct parts of texts, in characters, that a worker remembers at a time.
+MEMO_CHARS = 3 << 20
+# Text divided at a time, in bytes; its parts are far larger than the text.
+ALIGNED_BYTES = 1 << 19
 # Parts encoded at a time; the tokenizers' results are far larger than the parts.
 BATCH_PARTS = 1 << 12
 # Linked id pairs whose counts every task holds; the counts of rarer pairs are joined.
@@ -144,6 +147,14 @@ class Aligner:
             yield size.sum(axis=0), ";".join(map(self.groups.__getitem__, places)), links[at]
 
 
+@lru_cache(maxsize=1)
+def _worker_aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
+    """One aligner for all tasks of a worker, which go on with the parts known from earlier ones."""
+    # A task has one core; more threads would only take memory each.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(byte_vocabulary, piece_model)
+
+
 def aligned(docs: DataFrame, id_col: str = "doc_id", text: str = "text", folder: str | None = None,
             digests: bool = False) -> DataFrame:
     """``(id_col, n_a, n_b, n_groups, groups, links)`` for every document.
@@ -160,8 +171,8 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text: str = "text", folder:
         ((base / "byte_bpe_50k.json").read_text(encoding="utf-8"), (base / "piece_bpe_32k.model").read_bytes()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        for batch in slices(batches, 1):
+        aligner = _worker_aligner(*files.value)
+        for batch in slices(batches, 1, ALIGNED_BYTES):
             sizes, groups, links = [], [], []
             for size, listed, linked in aligner.align(batch.column(1).fill_null("").to_pylist()):
                 sizes.append(size)

@@ -49,8 +49,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most SLICE_BYTES of text, or of one longer text.
+def slices(batches: Iterator[pa.RecordBatch], text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or of one longer text.
 
     Working arrays are several times as large as the text they come from; this bounds them.
     """
@@ -58,7 +58,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBa
         _, ends = text_bytes(batch.column(text))
         lo = 0
         while lo < len(batch):
-            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE_BYTES, "right")) - 1)
+            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + size, "right")) - 1)
             yield batch.slice(lo, hi - lo)
             lo = hi
 

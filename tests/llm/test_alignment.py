@@ -78,3 +78,13 @@ def test_report_counts_links_over_all_documents(spark, aligner, monkeypatch, com
 
 def test_empty_table(spark):
     assert alignment.alignment_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tasks_of_a_worker_share_what_is_known_of_parts():
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    files = [(folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()]
+    first = alignment._worker_aligner(*files)
+    whole = [(size.tolist(), groups) for size, groups, _ in first.align(["a word", "another word"])]
+    again = alignment._worker_aligner(*files)
+    assert again is first and "word" in again.known
+    assert [(size.tolist(), groups) for size, groups, _ in again.align(["a word", "another word"])] == whole
