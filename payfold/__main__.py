@@ -19,7 +19,7 @@ from payfold.operators.analytics import kpi_report
 from payfold.plans.feed_checks import feed_quality_report
 from payfold.plans.inputs import load_inputs
 from payfold.plans.monthly import rebuild_changed_periods, write_summary
-from payfold.plans.summary import build_summary
+from payfold.plans.summary import counted_summary
 from payfold.session import build_session
 
 
@@ -38,8 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
     spark = build_session(master=a.master)
     if a.command in ("summary", "kpis"):
-        summary = build_summary(load_inputs(spark, a.root, drop_quarantined=a.drop_quarantined),
-                                a.promotions, a.null_ids)
+        summary = counted_summary(load_inputs(spark, a.root, drop_quarantined=a.drop_quarantined),
+                                  a.promotions, a.null_ids)
         if a.command == "summary":
             if not a.out:
                 p.error("summary needs --out")
