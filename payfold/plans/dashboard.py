@@ -3,7 +3,7 @@ lists, the chart series and the cross-tabulation.
 
 These read the 24-column summary (all four populations, promotions multiplying rows as the
 monthly job does), where the salaried reports read only the salaried rows. The summary is built
-once and stored; each view reads the columns that it needs from there. ``summary_path`` names a
+once and stored, equal rows once with their number; each view reads the columns that it needs. ``summary_path`` names a
 summary stored by an earlier run; when omitted, one is stored first.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from payfold.operators.analytics import (avg_ctc_by_country, avg_ctc_by_source,
                                          avg_usd_by_currency, facet_values, filter_experience,
                                          filter_facets, filtered_kpi_report, kpi_report, subtotal_pivot)
-from payfold.plans.monthly import read_summary, store_ready_summary
+from payfold.plans.monthly import read_counted_summary, store_ready_summary
 from payfold.schemas import SUMMARY_FACETS
 from payfold.session import work_dir
 
@@ -36,7 +36,7 @@ def _summary(spark: SparkSession, root: str, summary_path: str | None) -> DataFr
     if path is None:
         path = work_dir(spark, "summary_views")
         store_ready_summary(spark, root, path)
-    return read_summary(spark, path)
+    return read_counted_summary(spark, path)
 
 
 def summary_kpi_report(spark: SparkSession, root: str, summary_path: str | None = None) -> DataFrame:

@@ -6,8 +6,11 @@ from collections import Counter
 
 import pytest
 
+from payfold.operators.analytics import avg_ctc_by_country, avg_usd_by_currency, facet_values, kpi_report, subtotal_pivot
 from payfold.plans.inputs import PayInputs
+from payfold.plans.monthly import read_counted_summary, read_summary, write_summary
 from payfold.plans.summary import build_summary, counted_summary, summary_frame
+from payfold.session import work_dir
 from payfold.sources.fx import parse_rate_lines
 from tests.rows import feed, lookup
 
@@ -32,3 +35,14 @@ def test_equal_pairings_are_counted_and_none_is_lost(inputs):
     assert sum(expected.values()) == 150 * 160 + 1
     assert Counter(map(tuple, build_summary(inputs).select(*columns).collect())) == expected
     assert counted_summary(inputs).count() < 10
+
+
+def test_reports_on_a_counted_summary_equal_those_on_all_rows(spark, inputs):
+    path = work_dir(spark, "counted")
+    write_summary(counted_summary(inputs), path)
+    whole, counted = build_summary(inputs).cache(), read_counted_summary(spark, path)
+    assert Counter(read_summary(spark, path).collect()) == Counter(whole.collect())
+    pivot = lambda df: subtotal_pivot(df, ["country"], {"active": {"source": "Active"}}, "ctc_usd", "usd")
+    for report in (avg_ctc_by_country, avg_usd_by_currency, kpi_report, pivot,
+                   lambda df: facet_values(df, ["promotion_grade", "level"], by=("period",))):
+        assert sorted(report(counted).collect(), key=str) == sorted(report(whole).collect(), key=str)
