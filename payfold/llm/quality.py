@@ -154,18 +154,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([np.concatenate([f for f, _ in x]).tobytes() for x in own]),
                  pa.array([np.concatenate([s for _, s in x]).tobytes() for x in own])],
-                ["id", "good", "features", "shares"])
+                ["place", "good", "features", "shares"])
 
     # The chosen ids are bounded by TRAINING_ROWS, so every task can hold them.
-    kind = docs.schema[id_col].dataType.simpleString()
     sample = (docs.select(docs[id_col].alias("_id"), docs[text].alias("_text"))
-              .join(F.broadcast(chosen), "_id").select("_id", "_text", "_good")
-              .mapInArrow(counted, f"id {kind}, good int, features binary, shares binary"))
+              .join(F.broadcast(chosen), "_id").select(F.monotonically_increasing_id(), "_text", "_good")
+              .mapInArrow(counted, "place bigint, good int, features binary, shares binary"))
     good_rows = []
 
     def fetched() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # An iterator holds one partition at a time here, not the whole sample.
-        for row in stored(sample).orderBy("id").toLocalIterator():
+        for row in stored(sample).orderBy("place").toLocalIterator():
             good_rows.append(row["good"])
             yield np.frombuffer(row["features"], np.int32), np.frombuffer(row["shares"], np.float32)
 

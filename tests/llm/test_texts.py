@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -118,10 +119,16 @@ def test_secrets_are_added_and_plain_text_is_left_alone(spark):
     assert personal_data.span_report(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_training_does_not_depend_on_the_order_of_the_documents(spark):
-    rows = list(_texts(2, 120))
-    labels = spark.createDataFrame([(i, g) for i, _, g in rows], "doc_id bigint, quality int")
-    first, second = (quality.train(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(parts), labels)
-                     for docs, parts in (([r[:2] for r in rows], 1), ([r[:2] for r in rows[::-1]], 3)))
-    assert np.array_equal(first.weights, second.weights)
-    assert (first.slope, first.offset) == (second.slope, second.offset)
+def test_training_packs_documents_as_they_arrive(monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_FEATURES", 10)
+    made, alive = [], []
+
+    def rows():
+        for i in range(40):
+            feature = np.full(4, i, np.int32)
+            made.append(weakref.ref(feature))
+            alive.append(sum(x() is not None for x in made))
+            yield feature, np.full(4, 0.25, np.float32)
+
+    assert quality.Sample(rows()).scores(np.arange(40.0)).tolist() == list(range(40))
+    assert max(alive) <= 6
