@@ -17,7 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,7 @@ MEMO_CHARS = 3 << 20
 # Text divided at a time, in bytes; its parts are far larger than the text.
 ALIGNED_BYTES = 1 << 19
 # Parts encoded at a time; the tokenizers' results are far larger than the parts.
-BATCH_PARTS = 1 << 12
+BATCH_PARTS = 1 << 9
 # Linked id pairs whose counts every task holds; the counts of rarer pairs are joined.
 COMMON_PAIRS = 1 << 18
 
@@ -62,9 +62,14 @@ class Aligner:
         self.right = SentencePieceProcessor(model_proto=piece_model)
         value = {c: b for b, c in enumerate(byte_letters())}
         self.left_bytes = {i: bytes(value.get(c, 0) for c in t) for t, i in self.left.get_vocab().items()}
-        self.single = [self.right.is_byte(i) for i in range(self.right.get_piece_size())]
+        self.single = np.array([self.right.is_byte(i) for i in range(self.right.get_piece_size())])
         self.right_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode()
                             for i, byte in enumerate(self.single) for p in [self.right.id_to_piece(i)]]
+        n_ids = max(len(self.single), *(i + 1 for i in self.left_bytes))
+        self.left_sizes = np.array([len(self.left_bytes.get(i, b"")) for i in range(n_ids)])
+        self.right_sizes = np.array(list(map(len, self.right_bytes)))
+        # Every id followed by each of the marks that may stand behind it.
+        self.written = np.array([f"{i}{mark}" for mark in ",|;\n" for i in range(n_ids)], object)
         self.clear()
 
     def clear(self) -> None:
@@ -74,57 +79,71 @@ class Aligner:
         self.groups: list[str] = []
         self.links = array("q")
 
-    def _align(self, part: str, encoding, spans) -> tuple[tuple[int, int, int, int], str, list[int]]:
-        """Sizes (both token counts, groups, links), groups as text and links of one part.
+    def _align(self, batch: list[str]) -> None:
+        """Align parts as one text, and remember what belongs to each.
 
-        The sizes are -1 if a tokenizer's bytes differ from the part's.
+        Such a text has a tokenizer's bytes if all its parts do, else it is halved. The sizes of a part
+        (both token counts, groups, links) are -1 if its bytes differ.
         """
-        whole = f" {part}"
-        pieces = [(p.id, p.end) for p in spans.pieces]
-        left, right = encoding.ids, [i for i, _ in pieces]
+        whole = f" {' '.join(batch)}"
         raw = whole.encode()
-        if b"".join(map(self.left_bytes.__getitem__, left)) != raw or b"".join(
-                map(self.right_bytes.__getitem__, right)) != raw:
-            return (-1, -1, -1, -1), "", []
-        at = range(len(whole) + 1) if len(raw) == len(whole) else [0, *accumulate(len(c.encode()) for c in whole)]
-        ends_left, ends_right, last = [], [], 0
-        offsets = encoding.offsets
-        for i, (_, end), (after, _) in zip(left, offsets, [*offsets[1:], (len(whole), 0)]):
-            last = at[end] if after >= end else last + len(self.left_bytes[i])
-            ends_left.append(last)
-        last = 0
-        for i, end in pieces:
-            last = last + 1 if self.single[i] else end + 1
-            ends_right.append(last)
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        width, n = len(self.single), len(left)
-        while i < n:
-            links.append(left[i] * width + right[j])
-            a, b = ends_left[i], ends_right[j]
-            if a < b:
-                i += 1
-            elif b < a:
-                j += 1
+        encoding, pieces = self.left.encode(whole, add_special_tokens=False), self.right.encode(
+            whole[1:], return_type="proto").pieces
+        ids = encoding.ids, [p.id for p in pieces]
+        if b"".join(map(self.left_bytes.__getitem__, ids[0])) != raw or b"".join(
+                map(self.right_bytes.__getitem__, ids[1])) != raw:
+            if len(batch) > 1:
+                half = len(batch) // 2
+                self._align(batch[:half])
+                self._align(batch[half:])
             else:
-                i, j = i + 1, j + 1
-                groups.append(f"{left[first_i]}|{right[first_j]}" if i - first_i == j - first_j == 1 else
-                              f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
-                first_i, first_j = i, j
-        return (len(left), len(right), len(groups), len(links)), ";".join(groups), links
+                self._remember(batch, np.full((1, 4), -1), [""], np.empty(0, np.int64))
+            return
+        left, right = (np.array(i, np.int64) for i in ids)
+        at = np.flatnonzero(np.frombuffer(raw + b" ", np.uint8) & 0xC0 != 0x80)
+        start, end = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(left)).reshape(-1, 2).T
+        a = np.where(np.append(start[1:], len(whole)) >= end, at[end], np.cumsum(self.left_sizes[left]))
+        b = np.where(self.single[right], np.cumsum(self.right_sizes[right]),
+                     np.fromiter((p.end for p in pieces), np.int64, len(right)) + 1)
+        ends, cuts = np.union1d(a, b), np.intersect1d(a, b, assume_unique=True)
+        part_ends = at[np.cumsum([len(p) + 1 for p in batch])]
+        sizes = np.array([np.diff(np.searchsorted(x, part_ends, "right"), prepend=0) for x in (a, b, cuts, ends)]).T
+        links = left[np.searchsorted(a, ends)] * len(self.single) + right[np.searchsorted(b, ends)]
+        self._remember(batch, sizes, self._listed(left, right, a, b, cuts, part_ends), links)
+
+    def _listed(self, left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, cuts: np.ndarray,
+                part_ends: np.ndarray) -> list[str]:
+        """The groups of each part as text, from the ids and ends of the tokens and the ends of groups and parts."""
+        of_a, of_b = np.searchsorted(cuts, a), np.searchsorted(cuts, b)
+        marks_a = (cuts[of_a] == a).astype(np.int64)
+        marks_b = np.where(cuts[of_b] == b, 2, 0)
+        marks_b[np.searchsorted(b, part_ends)] = 3
+        written = np.empty(len(a) + len(b), np.int64)
+        # A group's tokens of the second vocabulary follow those of the first.
+        written[np.arange(len(a)) + np.searchsorted(of_b, of_a)] = marks_a * len(self.left_sizes) + left
+        written[np.arange(len(b)) + np.searchsorted(of_a, of_b, "right")] = marks_b * len(self.left_sizes) + right
+        return "".join(self.written[written].tolist()).split("\n")[:-1]
+
+    def _remember(self, batch: list[str], sizes: np.ndarray, groups: list[str], links: np.ndarray) -> None:
+        self.known.update(zip(batch, range(len(self.groups), len(self.groups) + len(batch))))
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+        self.groups += groups
+        self.links.frombytes(links.tobytes())
+        self.chars += sum(map(len, batch))
 
     def learn(self, found: set[str]) -> None:
-        """Align the parts not seen before."""
-        new = iter([p for p in found if p not in self.known])
-        while batch := list(islice(new, BATCH_PARTS)):
-            encodings = self.left.encode_batch([f" {p}" for p in batch], add_special_tokens=False)
-            spans = self.right.encode(batch, num_threads=1, return_type="proto")
-            for part, *results in zip(batch, encodings, spans):
-                size, groups, links = self._align(part, *results)
-                self.known[part] = len(self.groups)
-                self.sizes.extend(size)
-                self.groups.append(groups)
-                self.links.extend(links)
-                self.chars += len(part)
+        """Align the parts not seen before.
+
+        The tokenizers take many parts as one text faster than one by one. Only a part with white space
+        at its end may join the space behind it, so it stands alone.
+        """
+        new = [p for p in found if p not in self.known]
+        joined = [p for p in new if not p[-1].isspace()]
+        for lo in range(0, len(joined), BATCH_PARTS):
+            self._align(joined[lo:lo + BATCH_PARTS])
+        for part in new:
+            if part[-1].isspace():
+                self._align([part])
 
     def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """Sizes, groups as text and links of each text, all zero or empty for one without tokens."""

@@ -88,3 +88,21 @@ def test_tasks_of_a_worker_share_what_is_known_of_parts():
     again = alignment._worker_aligner(*files)
     assert again is first and "word" in again.known
     assert [(size.tolist(), groups) for size, groups, _ in again.align(["a word", "another word"])] == whole
+
+
+def test_many_parts_are_encoded_as_few_texts(aligner, monkeypatch):
+    encoded, left = [], aligner.left
+
+    class Counted:
+        def encode(self, whole, **options):
+            encoded.append(whole)
+            return left.encode(whole, **options)
+
+    texts = [" ".join(f"word{i}" for i in range(2000)), "changed ▁ text", "ends in a line break\n"]
+    expected = [plain(aligner, t) for t in texts]
+    monkeypatch.setattr(aligner, "left", Counted())
+    aligner.clear()
+    found = list(aligner.align(texts))
+    assert len(encoded) < 40
+    for (sizes, groups, _), (n_a, n_b, listed, pairs) in zip(found, expected):
+        assert (sizes.tolist(), groups) == ([n_a, n_b, len(listed.split(";")) if listed else 0, len(pairs)], listed)
