@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from payfold.llm.bitmap import bitmap_of, marked
 from payfold.llm.components import connected_components
-from payfold.llm.storage import stored
+from payfold.llm.storage import scratch_tables, stored
 from payfold.llm.words import WordHasher, mix, shingle_set, slices
 
 COUNTER_BITS = 20
+# Tasks that add up the counters of all others, before a last one adds up theirs.
+MERGING_TASKS = 32
 EXTRA_SHARED = 4
 # Smallest shingles by hash that bring close copies together, and how many of them must agree.
 FIRST_SHINGLES, FIRST_SHARED = 6, 3
@@ -75,13 +77,19 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
                 np.add.at(total, _cells(shingle_set(hashes[lo:hi], width)), 1)
         yield pa.RecordBatch.from_pydict({"n": [zlib.compress(total.tobytes(), 1)]})
 
-    def merged(a: bytes, b: bytes) -> bytes:
-        x, y = (np.frombuffer(zlib.decompress(c), np.int64) for c in (a, b))
-        return zlib.compress((x + y).tobytes(), 1)
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for table in batch.column(0):
+                total += np.frombuffer(zlib.decompress(table.as_buffer()), np.int64)
+        yield pa.RecordBatch.from_pydict({"n": [zlib.compress(total.tobytes(), 1)]})
 
-    parts = docs.select(text).mapInArrow(counts, "n binary").rdd.map(lambda row: bytes(row.n))
-    total = (np.frombuffer(zlib.decompress(parts.treeReduce(merged)), np.int64)
-             if parts.getNumPartitions() else np.zeros(1 << COUNTER_BITS, np.int64))
+    # Only one Python worker runs per task this way; an RDD's functions would take a second one.
+    tables = docs.select(text).mapInArrow(counts, "n binary")
+    for tasks in (MERGING_TASKS, 1):
+        tables = tables.repartition(tasks).mapInArrow(merged, "n binary")
+    found = tables.first()
+    total = np.frombuffer(zlib.decompress(found.n), np.int64) if found else np.zeros(1 << COUNTER_BITS, np.int64)
     rare = max(32.0, 2 * total.mean())
     return np.where(total < rare, 0, 1 + 4 * np.log2(np.maximum(total, rare) / rare)).astype(np.uint8)
 
@@ -306,19 +314,8 @@ def set_links(indexed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], per
     return links.union(similar(pairs, sets_of, percent))
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                   width: int = 5, percent: int = 80) -> DataFrame:
-    """Each document's shingle count and group: ``(id_col, n_shingles, component_id)``.
-
-    Words are lower-cased (A-Z only). A document's set holds its distinct ``width``-word
-    shingles, or its whole word sequence if it is shorter. Two documents are linked if
-    ``100 * shared >= percent * united`` (``percent`` over 50), and ``component_id`` is the
-    smallest id that links reach. A null or wordless text has an empty set and no links; null
-    ids belong to the group but never name it unless all its ids are null. Repeated rows give
-    repeated result rows, an empty table an empty result, and other columns are not read.
-    """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must lie over 50 and at most at 100")
+def _grouped(docs: DataFrame, id_col: str, text: str, width: int, percent: int) -> DataFrame:
+    """The rows of ``similar_groups``, still to be read from the tables of the index."""
     found = stored(shingled(docs, id_col, text, width, percent))
     indexed = found.where("entries is not null").select(
         "set_key", F.col("n_shingles").alias("size"), "need", "bits", F.col("set_key").alias("group"), "first", "entries")
@@ -336,6 +333,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         F.col("id").alias(id_col), "n_shingles", F.coalesce("_least", "id").alias("component_id"))
 
 
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                   width: int = 5, percent: int = 80) -> DataFrame:
+    """Each document's shingle count and group: ``(id_col, n_shingles, component_id)``.
+
+    Words are lower-cased (A-Z only). A document's set holds its distinct ``width``-word
+    shingles, or its whole word sequence if it is shorter. Two documents are linked if
+    ``100 * shared >= percent * united`` (``percent`` over 50), and ``component_id`` is the
+    smallest id that links reach. A null or wordless text has an empty set and no links; null
+    ids belong to the group but never name it unless all its ids are null. Repeated rows give
+    repeated result rows, an empty table an empty result, and other columns are not read.
+    """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must lie over 50 and at most at 100")
+    # The index is several times as large as the result, so it goes as soon as that is stored.
+    with scratch_tables(docs.sparkSession):
+        return stored(_grouped(docs, id_col, text, width, percent), keep=True)
+
+
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5,
                   percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id.

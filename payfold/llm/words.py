@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
-SLICE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)

@@ -110,3 +110,17 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.copy_groups(none).count() == exact_dedup.without_copies(none).count() == 0
     assert jaccard.similar_groups(none).count() == jaccard.one_per_group(none).count() == 0
+
+
+def test_near_duplicates_leave_only_their_result_behind(spark):
+    from pathlib import Path
+
+    from payfold.session import shared_dir
+
+    work = Path(shared_dir(spark).removeprefix("file:")) / "payfold-work"
+    before = set(work.glob("*"))
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "another text")], "doc_id long, text string")
+    groups = jaccard.similar_groups(docs)
+    assert len(set(work.glob("*")) - before) == 1
+    assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
