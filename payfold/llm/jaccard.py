@@ -190,11 +190,12 @@ def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int, ids: DataF
                 new = {k: x for x in own if (k := set_key(x)) not in seen}
                 seen.update(new)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(new, pa.int64()), pa.array([x.tobytes() for x in new.values()], pa.binary())],
+                    [pa.array(new, pa.int64()),
+                     pa.array([x.view(np.int64) for x in new.values()], pa.list_(pa.int64()))],
                     ["set_key", "shingles"])
 
     return (docs.select(docs[text], F.xxhash64(docs[id_col]))
-            .mapInArrow(rows, "set_key bigint, shingles binary"))
+            .mapInArrow(rows, "set_key bigint, shingles array<bigint>"))
 
 
 def shared_entries(indexed: DataFrame) -> DataFrame:
@@ -228,28 +229,25 @@ def shared_entries(indexed: DataFrame) -> DataFrame:
             .join(shared, "entry", "left_semi").distinct())
 
 
+def reach(x: str, y: str, percent: int) -> Column:
+    """Whether two columns with arrays of distinct shingles reach the similarity."""
+    # The same as 100 * shared >= percent * united, but the shared shingles are only looked for once.
+    shared = F.size(F.array_intersect(x, y)).cast("long")
+    return (100 + percent) * shared >= percent * (F.size(x).cast("long") + F.size(y))
+
+
 def similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets reach the similarity, by exact comparison.
 
-    ``sets_of`` gives the ``(set_key, shingles)`` of the keys in a one-column frame.
+    ``sets_of`` gives the ``(set_key, shingles)`` of the keys in a one-column frame. A pair holds
+    two whole sets, so pairs are compared row by row where they are joined: a batch of thousands
+    of them, as Python functions get, would take hundreds of megabytes.
     """
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = batch.column(2), batch.column(3)
-            keep = []
-            for i in range(len(batch)):
-                p, q = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (x, y))
-                shared = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(p) + len(q) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     pairs = stored(pairs.select("a", "b"))
     sets = stored(sets_of(pairs.select("a").union(pairs.select("b")).distinct()))
     x = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-                  .mapInArrow(linked, "a bigint, b bigint"))
+    return stored(pairs.join(x, "a").join(y, "b").where(reach("x", "y", percent)).select("a", "b"))
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:

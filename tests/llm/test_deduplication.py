@@ -74,6 +74,22 @@ def test_any_index_entries_find_similar_sets():
             assert len(np.intersect1d(x, y)) >= min(need_x, need_y)
 
 
+def test_whole_sets_are_compared_row_by_row(spark, monkeypatch):
+    """Pairs of sets never meet in the batches of a Python function, which hold thousands of rows."""
+    r, plans, keep = np.random.default_rng(6), [], jaccard.stored
+    whole = r.integers(-1 << 63, 1 << 63, 40)
+    sets = {i: np.sort(whole[r.random(40) > 0.08]).tolist() for i in range(30)} | {30: whole[:20].tolist()}
+    pairs = [(a, b) for a in sets for b in sets if a < b]
+    monkeypatch.setattr(jaccard, "stored", lambda rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or keep(rows))
+    found = jaccard.similar(spark.createDataFrame(pairs, "a long, b long"), lambda keys: spark.createDataFrame(
+        list(sets.items()), "set_key long, shingles array<bigint>"), 85)
+    near = {(a, b) for a, b in pairs
+            if 100 * len({*sets[a]} & {*sets[b]}) >= 85 * len({*sets[a]} | {*sets[b]})}
+    assert 0 < len(near) < len(pairs) and {(p.a, p.b) for p in found.collect()} == near
+    assert "Join" in plans[-1] and "InArrow" not in plans[-1]
+
+
 def test_words_do_not_depend_on_where_a_text_is_cut():
     import pyarrow as pa
     long = "a" * (PIECE_BYTES - 2) + "bcdef ghi"
