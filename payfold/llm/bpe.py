@@ -32,6 +32,8 @@ from payfold.llm.words import mix, powers, slices
 FREQUENT_WORDS = 1 << 15
 PIECE_CHARS = 1 << 21
 MEMO_WORDS = 1 << 17
+# Working arrays take some sixty bytes for each character of the texts that are encoded at once.
+ENCODED_BYTES = 1 << 18
 SPACE, LETTER, DIGIT, SIGN = range(4)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -118,7 +120,8 @@ class WordTokenizer:
         self.numerals = {i: str(i) for i in self.tokens}
         self.bytes = {b: c for b, c in zip(range(256), byte_letters())}
         self.lexicon = None if lexicon is None else Lexicon(lexicon)
-        self.memo: dict[int, np.ndarray] = {}
+        # Ids as bytes: an array object for each word would take several times their memory.
+        self.memo: dict[int, bytes] = {}
         self.up = self.down = np.empty(0, np.uint64)
 
     def merge(self, word: str) -> np.ndarray:
@@ -153,13 +156,13 @@ class WordTokenizer:
         known = (self.lexicon.numbers([w.encode() for w in words]) if self.lexicon
                  else np.full(len(words), -1))
         for i, word, n in zip(fresh, words, known.tolist()):
-            self.memo[keys[i]] = self.lexicon.ids_of(n) if n >= 0 else self.merge(word)
+            self.memo[keys[i]] = (self.lexicon.ids_of(n) if n >= 0 else self.merge(word)).astype(np.int32).tobytes()
         own = [self.memo[k] for k in keys]
-        size = np.array([len(x) for x in own])
+        size = np.array([len(x) for x in own]) // 4
         start = np.cumsum(size) - size
         each = size[number]
         after = np.cumsum(each)
-        ids = np.concatenate(own)[np.repeat(start[number] - (after - each), each) + np.arange(after[-1])]
+        ids = np.frombuffer(b"".join(own), np.int32)[np.repeat(start[number] - (after - each), each) + np.arange(after[-1])]
         cuts = np.append(0, after)[np.searchsorted(first, ends)]
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
@@ -214,7 +217,7 @@ def frequent_words(docs: DataFrame, text: str, vocabulary: str, n: int = FREQUEN
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, ENCODED_BYTES):
             pieces = [p for t in _strings(batch.column(0)) for p in _short_pieces(normalized(t))]
             whole, _, first, end, hashes = tokenizer.words(pieces)
             _, where, times = np.unique(hashes, return_index=True, return_counts=True)
@@ -241,7 +244,7 @@ def _mapped(docs: DataFrame, id_col: str, text: str, path: str | None, fields: s
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(*shared.value)
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, ENCODED_BYTES):
             made = columns(tokenizer, tokenizer.encode(_strings(batch.column(1))))
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], [id_col, *names])
 

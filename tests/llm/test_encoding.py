@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
 
 import pytest
 from tokenizers import Tokenizer
@@ -64,6 +65,15 @@ def test_long_texts_are_encoded_in_pieces(library, monkeypatch):
     assert next(bpe.WordTokenizer(library.to_str()).encode([text])).tolist() == ids_of(library, text)
 
 
+def test_remembered_words_take_little_memory(library):
+    words = [f"{a}{b}{c}" for a in "bcdfgklm" for b in "aeiou" for c in ("rn", "st", "lt", "mp", "nd")]
+    tokenizer = bpe.WordTokenizer(library.to_str())
+    for _ in range(2):
+        assert next(tokenizer.encode([" ".join(words)])).tolist() == ids_of(library, " ".join(words))
+    assert len(tokenizer.memo) == len(words)
+    assert sum(map(sys.getsizeof, tokenizer.memo.values())) < 64 * len(words)
+
+
 def test_documents(spark, library):
     texts = dict(enumerate([None, "", " \n ", *ODD]))
     docs = odd_documents(spark, texts.items())
