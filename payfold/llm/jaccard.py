@@ -29,9 +29,9 @@ from payfold.llm.components import connected_components
 from payfold.llm.storage import scratch_tables, stored
 from payfold.llm.words import WordHasher, mix, shingle_set, slices
 
-COUNTER_BITS = 20
-# Tasks that add up the counters of all others, before a last one adds up theirs.
-MERGING_TASKS = 32
+COUNTER_BITS = 24
+# The counters are added up in this many parts, so no task adds up all of them.
+PARTS = 16
 EXTRA_SHARED = 4
 # Smallest shingles by hash that bring close copies together, and how many of them must agree.
 FIRST_SHINGLES, FIRST_SHARED = 6, 3
@@ -65,33 +65,42 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """How frequent shingles are over all documents, as a table of 2**COUNTER_BITS levels.
 
     A shingle's level is found at its leading bits: 0 for rare ones, then rising with the
-    number of documents. Shingles share counters, so a level is an upper estimate. It only
-    orders the shingles; the join is exact whatever the levels are.
+    number of documents. Shingles share counters, so a level is an estimate. It only orders the
+    shingles; the join is exact whatever the levels are. There are enough counters to tell a
+    passage that a few dozen documents quote from rare shingles in some gigabytes of text.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), np.zeros(1 << COUNTER_BITS, np.int64)
+        # A byte per counter keeps the table small. It stops at 255 within one task.
+        hasher, total = WordHasher(), np.zeros(1 << COUNTER_BITS, np.uint8)
         for batch in slices(batches, 0):
             ends, hashes, _, _ = hasher.words(batch.column(0))
             for lo, hi in zip(ends, ends[1:]):
-                np.add.at(total, _cells(shingle_set(hashes[lo:hi], width)), 1)
-        yield pa.RecordBatch.from_pydict({"n": [zlib.compress(total.tobytes(), 1)]})
+                cells = _cells(shingle_set(hashes[lo:hi], width))
+                total[cells] += total[cells] < 255
+        for part, own in enumerate(total.reshape(PARTS, -1)):
+            yield pa.RecordBatch.from_pydict({"part": [part], "n": [zlib.compress(own.tobytes(), 1)]})
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for table in batch.column(0):
-                total += np.frombuffer(zlib.decompress(table.as_buffer()), np.int64)
-        yield pa.RecordBatch.from_pydict({"n": [zlib.compress(total.tobytes(), 1)]})
+            for part, table in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = totals.setdefault(part, np.zeros((1 << COUNTER_BITS) // PARTS, np.int32))
+                total += np.frombuffer(zlib.decompress(table.as_buffer()), np.uint8)
+        for part, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"part": [part], "documents": [int(total.sum(dtype=np.int64))],
+                                              "n": [zlib.compress(total.tobytes(), 1)]})
 
     # Only one Python worker runs per task this way; an RDD's functions would take a second one.
-    tables = docs.select(text).mapInArrow(counts, "n binary")
-    for tasks in (MERGING_TASKS, 1):
-        tables = tables.repartition(tasks).mapInArrow(merged, "n binary")
-    found = tables.first()
-    total = np.frombuffer(zlib.decompress(found.n), np.int64) if found else np.zeros(1 << COUNTER_BITS, np.int64)
-    rare = max(32.0, 2 * total.mean())
-    return np.where(total < rare, 0, 1 + 4 * np.log2(np.maximum(total, rare) / rare)).astype(np.uint8)
+    found = (docs.select(text).mapInArrow(counts, "part bigint, n binary").repartition(PARTS, "part")
+             .mapInArrow(merged, "part bigint, documents bigint, n binary").collect())
+    rare = max(32.0, 2 * sum(row.documents for row in found) / (1 << COUNTER_BITS))
+    levels = np.zeros((PARTS, (1 << COUNTER_BITS) // PARTS), np.uint8)
+    for row in found:
+        total = np.frombuffer(zlib.decompress(row.n), np.int32)
+        often = total >= rare
+        levels[row.part, often] = 1 + 4 * np.log2(total[often] / rare)
+    return levels.reshape(-1)
 
 
 def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:

@@ -7,10 +7,11 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payfold.llm import exact_dedup, jaccard
-from payfold.llm.words import PIECE_BYTES, WordHasher
+from payfold.llm.words import PIECE_BYTES, WordHasher, shingle_set
 from tests.llm.documents import SCHEMA, odd_documents, random_texts
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -74,6 +75,18 @@ def test_any_index_entries_find_similar_sets():
             assert len(np.intersect1d(x, y)) >= min(need_x, need_y)
 
 
+def test_a_quoted_passage_counts_as_frequent_in_a_large_table(spark):
+    """Else each pair of documents that quote it meets, and their number grows with the square."""
+    passage = " ".join(f"quoted{i}" for i in range(20))
+    long = "array_join(transform(sequence(id * 120000, id * 120000 + 119999), x -> string(x)), ' ')"
+    docs = spark.range(0, 400, 1, 16).selectExpr(f"{long} text").union(
+        spark.range(40).selectExpr(f"concat('{passage} ', 'end', id) text"))
+    levels = jaccard.shingle_levels(docs, "text", 5)
+    hashes = WordHasher().words(pa.array([passage]))[1]
+    assert (levels[jaccard._cells(shingle_set(hashes, 5))] > 0).all()
+    assert (levels > 0).mean() < 0.001
+
+
 def test_whole_sets_are_compared_row_by_row(spark, monkeypatch):
     """Pairs of sets never meet in the batches of a Python function, which hold thousands of rows."""
     r, plans, keep = np.random.default_rng(6), [], jaccard.stored
@@ -91,7 +104,6 @@ def test_whole_sets_are_compared_row_by_row(spark, monkeypatch):
 
 
 def test_words_do_not_depend_on_where_a_text_is_cut():
-    import pyarrow as pa
     long = "a" * (PIECE_BYTES - 2) + "bcdef ghi"
     texts = ["x y", long, None, "", "bcdef", long]
     ends, hashes, _, _ = WordHasher().words(pa.array(texts))
