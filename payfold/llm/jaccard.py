@@ -67,7 +67,7 @@ def shingle_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
     A shingle's level is found at its leading bits: 0 for rare ones, then rising with the
     number of documents. Shingles share counters, so a level is an estimate. It only orders the
     shingles; the join is exact whatever the levels are. There are enough counters to tell a
-    passage that a few dozen documents quote from rare shingles in some gigabytes of text.
+    passage that a few dozen documents quote from rare shingles in a gigabyte or two of text.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
